@@ -30,7 +30,7 @@ keys keep the last value when ``spark.sql.variant.allowDuplicateKeys`` is on
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 JSON_INVALID = "json_invalid"
@@ -61,6 +61,19 @@ def strict_json(value: Column) -> Column:
     return F.when(as_array.isNotNull() & as_field.isNotNull(), F.variant_get(as_field, "$.v", "variant"))
 
 
+def with_parsed(df: DataFrame, value: str = "value") -> DataFrame:
+    """Add ``payload`` (strict VARIANT or null) and ``kind`` (top-level type), parsed once per row.
+
+    The parse is emitted by a one-row generator. Catalyst pushes filters
+    beneath projections by substituting their expressions, which would
+    re-run the parse for every reference in a pushed-down condition; it never
+    pushes a condition on generated columns beneath the generator, so
+    downstream filters stay above the single parse.
+    """
+    parsed = F.struct(strict_json(F.col(value)).alias("payload"), top_kind(F.col(value)).alias("kind"))
+    return df.select("*", F.inline(F.array(parsed)))
+
+
 def top_kind(value: Column) -> Column:
     """First non-blank character of a valid JSON text: its top-level type."""
     return F.regexp_extract(value, r"^[ \t\r\n]*(.)", 1)
@@ -97,9 +110,11 @@ def floor_div_1000(x: Column) -> Column:
     return F.call_function("div", x, F.lit(1000)) - F.when((x % 1000) < 0, 1).otherwise(0)
 
 
-def is_falsy(f: Column) -> Column:
-    """JSON null, "", 0, false, [] and {} — the values a text check rejects."""
-    kind = F.schema_of_variant(f)
+def is_falsy(f: Column, kind: Column) -> Column:
+    """JSON null, "", 0, false, [] and {} — the values a text check rejects.
+
+    ``kind`` is ``schema_of_variant(f)``, computed once by the caller.
+    """
     return (F.when(F.is_variant_null(f), True)
             .when(kind == "STRING", F.variant_get(f, "$", "string") == "")
             .when(kind == "BOOLEAN", ~F.variant_get(f, "$", "boolean"))
@@ -114,21 +129,20 @@ def python_type_name(value: Column, kind: Column) -> Column:
             .when(value.rlike(r"[.eE]"), "float").otherwise("int"))
 
 
-def check_columns(value: Column) -> dict[str, Column]:
-    """Columns describing one record: parsed payload, check, timestamps, fields.
+def with_checks(df: DataFrame, value: str = "value") -> DataFrame:
+    """Add ``payload``, ``kind``, ``texto_v``, ``check`` and ``timestamp_us`` to ``df``.
 
-    Returned keys: ``payload`` (VARIANT or null), ``kind``, ``check``,
-    ``timestamp_us`` (coerced, for ok and empty_text), ``texto_v`` (VARIANT).
-    Callers add them with ``withColumns`` in dependency order.
+    Intermediate values are separate projections so each is evaluated once
+    per row (Spark keeps expensive expressions from being inlined twice).
     """
     v = F.col("payload")
     kind = F.col("kind")
-    texto_v = field(v, "texto")
-    ts_v = field(v, "timestamp")
-    ts = coerce_long(ts_v)
-    is_obj = kind == "{"
-    is_arr = kind == "["
-    is_str = kind == '"'
+    is_obj, is_arr, is_str = kind == "{", kind == "[", kind == '"'
+    df = with_parsed(df, value)
+    df = df.withColumns({"texto_v": F.when(is_obj, field(v, "texto")),
+                         "_ts_v": F.when(is_obj, field(v, "timestamp"))})
+    texto_v, ts_v = F.col("texto_v"), F.col("_ts_v")
+    df = df.withColumns({"_ts": coerce_long(ts_v), "_texto_kind": F.schema_of_variant(texto_v)})
     arr_has = F.exists(F.try_variant_get(v, "$", "array<variant>"),
                        lambda x: F.coalesce(F.try_variant_get(x, "$", "string") == "texto", F.lit(False)))
     str_has = F.coalesce(F.instr(F.try_variant_get(v, "$", "string"), "texto") > 0, F.lit(False))
@@ -138,24 +152,12 @@ def check_columns(value: Column) -> dict[str, Column]:
              .when(is_arr & ~arr_has, MISSING_TEXTO)
              .when(is_str & ~str_has, MISSING_TEXTO)
              .when(is_obj & ts_v.isNull(), MISSING_TIMESTAMP)
-             .when(~is_obj | ts.isNull(), BAD_TIMESTAMP)
-             .when(is_falsy(texto_v), EMPTY_TEXT)
+             .when(~is_obj | F.col("_ts").isNull(), BAD_TIMESTAMP)
+             .when(is_falsy(texto_v, F.col("_texto_kind")), EMPTY_TEXT)
              .otherwise(OK))
-    return {
-        "payload": strict_json(value),
-        "kind": top_kind(value),
-        "check": check,
-        "timestamp_us": F.when(F.col("check").isin(OK, EMPTY_TEXT), ts),
-    }
-
-
-def with_checks(df, value: str = "value"):
-    """Add ``payload``, ``kind``, ``check`` and ``timestamp_us`` to ``df``."""
-    cols = check_columns(F.col(value))
-    return (df.withColumn("payload", cols["payload"])
-              .withColumn("kind", cols["kind"])
-              .withColumn("check", cols["check"])
-              .withColumn("timestamp_us", cols["timestamp_us"]))
+    df = df.withColumn("check", check)
+    df = df.withColumn("timestamp_us", F.when(F.col("check").isin(OK, EMPTY_TEXT), F.col("_ts")))
+    return df.drop("_ts", "_ts_v", "_texto_kind")
 
 
 def dead_letter_error(value: Column) -> Column:

@@ -42,7 +42,7 @@ def validated(records: DataFrame, value: str = "value") -> DataFrame:
     df = df.withColumn("status", status_of(F.col("check")))
     df = df.withColumns({
         "message_id": F.when(alive, P.string_field(v, "message_id")),
-        "texto": F.when(alive, P.as_text(P.field(v, "texto"))),
+        "texto": F.when(alive, P.as_text(F.col("texto_v"))),
         "autor": F.when(alive, P.string_field(v, "autor")),
         "autor_id": F.when(alive, P.string_field(v, "autor_id")),
         "nombre_canal": F.when(alive, P.string_field(v, "nombre_canal")),

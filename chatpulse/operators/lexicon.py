@@ -39,8 +39,9 @@ OTHERS = "others"
 IRONIC, NOT_IRONIC = "ironic", "not ironic"
 POS, NEG, NEU = "POS", "NEG", "NEU"
 
-# Largest compiled lexicon embedded in a plan; larger lexicons use the join path.
-MAX_INLINE_TERMS = 20_000
+# Largest compiled lexicon embedded in a plan (map literals are searched linearly);
+# larger lexicons use the join path.
+MAX_INLINE_TERMS = 2_000
 
 
 def normalized_lexicon(lexicon: DataFrame) -> DataFrame:
@@ -96,8 +97,8 @@ class InlineLexicon:
             F.array(*[F.lit(t) for t in terms]),
             F.array(*[F.struct(F.lit(self.emotion[t][0]).alias("rank"), F.lit(self.emotion[t][1]).alias("label"))
                       for t in terms]))
-        best = F.array_min(F.transform(F.filter(toks, lambda t: F.map_contains_key(emo_map, t)),
-                                       lambda t: F.element_at(emo_map, t)))
+        none = F.lit(None).cast("struct<rank:int,label:string>")
+        best = F.aggregate(toks, none, lambda acc, t: F.least(acc, F.element_at(emo_map, t)))
         return F.when(toks.isNotNull(), F.coalesce(best.getField("label"), F.lit(OTHERS)))
 
     def ironic_of(self, toks: Column) -> Column:
@@ -114,19 +115,23 @@ class InlineLexicon:
                                     F.array(*[F.lit(int(self.polarity[t])) for t in terms]))
         return F.aggregate(toks, F.lit(0), lambda acc, t: acc + F.coalesce(F.element_at(pol_map, t), F.lit(0)))
 
-    def cascade(self, text: Column) -> Column:
-        """struct<label, stage> of the cascade for ``text``; null text gives null fields."""
-        toks = words(text)
-        emotion = self.emotion_of(toks)
-        ironic = self.ironic_of(toks)
-        polarity = polarity_label(self.score_of(toks))
-        label = (F.when(emotion != OTHERS, emotion)
-                 .when(ironic, F.lit(IRONIC))
-                 .otherwise(polarity))
-        stage = (F.when(emotion != OTHERS, F.lit(EMOTION))
-                 .when(ironic, F.lit(IRONY))
-                 .when(emotion.isNotNull(), F.lit(POLARITY)))
-        return F.struct(label.alias("label"), stage.alias("stage"))
+    def with_cascade(self, df: DataFrame, text: Column) -> DataFrame:
+        """Add ``label`` and ``stage`` for ``text`` (null text gives nulls).
+
+        Words are extracted once per row, and each model runs only on rows the
+        earlier models left undecided: irony only after ``others``, polarity
+        only after ``not ironic``.
+        """
+        toks = F.col("_words")
+        emotion, ironic, score = F.col("_emotion"), F.col("_ironic"), F.col("_score")
+        df = df.withColumn("_words", words(text))
+        df = df.withColumn("_emotion", self.emotion_of(toks))
+        df = df.withColumn("_ironic", F.when(emotion == OTHERS, self.ironic_of(toks)))
+        df = df.withColumn("_score", F.when((emotion == OTHERS) & ~ironic, self.score_of(toks)))
+        label = F.when(emotion != OTHERS, emotion).when(ironic, F.lit(IRONIC)).otherwise(polarity_label(score))
+        stage = (F.when(emotion != OTHERS, F.lit(EMOTION)).when(ironic, F.lit(IRONY))
+                 .when(score.isNotNull(), F.lit(POLARITY)))
+        return df.withColumns({"label": label, "stage": stage}).drop("_words", "_emotion", "_ironic", "_score")
 
 
 def polarity_label(score: Column) -> Column:
@@ -182,9 +187,7 @@ class Scorer:
         """
         gate = F.lit(True) if score_when is None else score_when
         if self.inline is not None:
-            res = self.inline.cascade(F.when(gate, F.col(text)))
-            out = df.withColumn("_cascade", res)
-            out = out.withColumn("label", F.col("_cascade.label")).withColumn("stage", F.col("_cascade.stage")).drop("_cascade")
+            out = self.inline.with_cascade(df, F.when(gate, F.col(text)))
         else:
             scored_in = df.where(gate).select(*key, text)
             scored = cascade_by_join(scored_in, key, text, self.lexicon).select(*key, "label", "stage")

@@ -36,24 +36,22 @@ def latest_reply(replies: DataFrame) -> DataFrame:
             .select("message_id", *[F.col(f"r.{c}").alias(c) for c in cols]))
 
 
-def reply_label_fields(body: Column) -> dict[str, Column]:
-    """Parsed body: ``is_object``, ``has_label`` (key present) and ``raw_label`` (string or null)."""
-    v = P.strict_json(body)
-    kind = P.top_kind(body)
+def with_reply_label(df: DataFrame, body: str = "body") -> DataFrame:
+    """Add ``is_object``, ``has_label`` (key present) and ``raw_label`` (string or null) from ``body``."""
+    df = P.with_parsed(df, body)
+    v = F.col("payload")
     sent = P.field(v, "sentimiento")
-    is_obj = v.isNotNull() & (kind == "{")
-    return {
+    is_obj = v.isNotNull() & (F.col("kind") == "{")
+    return df.withColumns({
         "is_object": F.coalesce(is_obj, F.lit(False)),
         "has_label": F.coalesce(is_obj & sent.isNotNull(), F.lit(False)),
         "raw_label": F.when(is_obj & (F.schema_of_variant(sent) == "STRING"), F.variant_get(sent, "$", "string")),
-    }
+    }).drop("payload", "kind")
 
 
 def apply_replies(replies: DataFrame) -> DataFrame:
     """Each message's outcome from its chosen reply."""
-    chosen = latest_reply(replies)
-    f = reply_label_fields(F.col("body"))
-    df = chosen.withColumns(f)
+    df = with_reply_label(latest_reply(replies))
     status_code = F.col("http_status")
     status = (F.when(status_code.isNull(), DEGRADED)
               .when(status_code != 200, DEGRADED)
@@ -105,9 +103,8 @@ def reply_health(replies: DataFrame) -> DataFrame:
 
 def raw_labels(replies: DataFrame) -> DataFrame:
     """Distinct raw labels found in 200 replies whose body is a JSON object."""
-    f = reply_label_fields(F.col("body"))
-    return (replies.where(F.col("http_status") == 200).select(f["raw_label"].alias("raw_label"))
-            .where(F.col("raw_label").isNotNull()).distinct())
+    ok = with_reply_label(replies.where(F.col("http_status") == 200).select("body"))
+    return ok.select("raw_label").where(F.col("raw_label").isNotNull()).distinct()
 
 
 def translate_both(raw: DataFrame) -> DataFrame:

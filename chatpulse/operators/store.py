@@ -34,7 +34,7 @@ def parsed_feed(feed: DataFrame) -> DataFrame:
     """Processed records with ``payload``, ``kind`` and the store-row test ``is_store``."""
     v = F.col("payload")
     ts = P.field(v, "timestamp")
-    df = feed.withColumn("payload", P.strict_json(F.col("value"))).withColumn("kind", P.top_kind(F.col("value")))
+    df = P.with_parsed(feed)
     ts_ms = F.when(F.schema_of_variant(ts) == "BIGINT", F.variant_get(ts, "$", "bigint"))
     df = df.withColumn("timestamp_ms", ts_ms)
     is_store = ((F.col("kind") == "{") & P.field(v, "sentimiento").isNotNull()
@@ -135,7 +135,7 @@ def latest_rescore(rescored: DataFrame) -> DataFrame:
 def feed_outcomes(feed: DataFrame) -> DataFrame:
     """Every processed record's status (unparsed, dead_letter, degraded, ok) and error class."""
     v = F.col("payload")
-    df = feed.withColumn("payload", P.strict_json(F.col("value"))).withColumn("kind", P.top_kind(F.col("value")))
+    df = P.with_parsed(feed)
     is_obj = F.coalesce(v.isNotNull() & (F.col("kind") == "{"), F.lit(False))
     sent = P.field(v, "sentimiento")
     status = (F.when(~is_obj, "unparsed").when(sent.isNull(), "dead_letter")

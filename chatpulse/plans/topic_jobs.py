@@ -72,8 +72,7 @@ def redelivery_report(spark: SparkSession, base: str) -> DataFrame:
     """Messages delivered more than once: deliveries, distinct values, first and last publish."""
     start(spark)
     topic = read_topic(spark, base)
-    v = P.strict_json(F.col("value"))
-    ided = topic.withColumn("payload", v).where(P.top_kind(F.col("value")) == "{")
+    ided = P.with_parsed(topic).where(F.col("kind") == "{")
     ided = ided.withColumn("message_id", P.string_field(F.col("payload"), "message_id")).where(
         F.col("message_id").isNotNull())
     # count identical values first so the per-message step sees distinct values only
@@ -111,8 +110,7 @@ def topic_schema_drift(spark: SparkSession, base: str) -> DataFrame:
     """Per publish day, top-level keys beyond the six message fields and how often they appear."""
     start(spark)
     topic = read_topic(spark, base)
-    objs = topic.withColumn("payload", P.strict_json(F.col("value"))).where(
-        F.col("payload").isNotNull() & (P.top_kind(F.col("value")) == "{"))
+    objs = P.with_parsed(topic).where(F.col("payload").isNotNull() & (F.col("kind") == "{"))
     keys = F.map_keys(F.try_variant_get(F.col("payload"), "$", "map<string,variant>"))
     extra = F.filter(keys, lambda k: ~k.isin(*P.MESSAGE_KEYS))
     exploded = objs.select(F.to_date("publish_time").alias("publish_date"), F.explode(extra).alias("extra_key"))
@@ -128,7 +126,7 @@ def dead_letter_reprocess(spark: SparkSession, base: str) -> DataFrame:
     start(spark)
     feed = read_topic(spark, base, "processed_feed")
     v = F.col("payload")
-    parsed = feed.withColumn("payload", P.strict_json(F.col("value"))).where(P.top_kind(F.col("value")) == "{")
+    parsed = P.with_parsed(feed).where(F.col("payload").isNotNull() & (F.col("kind") == "{"))
     dead = parsed.where(P.field(v, "error").isNotNull() & P.field(v, "mensaje_original").isNotNull()
                         & P.field(v, "sentimiento").isNull())
     replay = dead.select("topic_partition", "topic_offset",

@@ -40,11 +40,22 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when it has fewer input splits than cores.
+
+    Parsing and scoring are CPU-bound per row. Large inputs already arrive in
+    many splits and are left alone (no extra shuffle); a small file stored as a
+    single row group would otherwise be parsed by one task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def read_topic(spark: SparkSession, base: str, name: str = "chat_topic") -> DataFrame:
     """A topic as landed records: value, topic_partition, topic_offset, publish_time."""
-    return spark.read.schema(TOPIC_SCHEMA).parquet(table_path(base, name))
+    return spread(spark.read.schema(TOPIC_SCHEMA).parquet(table_path(base, name)))
 
 
 def read_raw_chat(spark: SparkSession, base: str, name: str = "chat_raw") -> DataFrame:
     """Landed raw chat items with the declared nested schema (no inference)."""
-    return spark.read.schema(RAW_CHAT_SCHEMA).parquet(table_path(base, name))
+    return spread(spark.read.schema(RAW_CHAT_SCHEMA).parquet(table_path(base, name)))
