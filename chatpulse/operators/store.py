@@ -42,7 +42,7 @@ def parsed_feed(feed: DataFrame) -> DataFrame:
     return df.withColumn("is_store", F.coalesce(is_store, F.lit(False)))
 
 
-def _store_fields(columns: list[str]) -> dict[str, Column]:
+def store_fields(columns: list[str]) -> dict[str, Column]:
     v = F.col("payload")
     sentimiento = P.as_text(P.field(v, "sentimiento"))
     event_time = F.timestamp_millis(F.col("timestamp_ms"))
@@ -66,7 +66,7 @@ def ingest_rows(feed: DataFrame, columns: list[str] | None = None, keep: list[st
     columns = STORE_COLUMNS if columns is None else columns
     keep = ["topic_partition", "topic_offset"] if keep is None else keep
     df = parsed_feed(feed).where("is_store")
-    return df.select(*keep, *[e.alias(c) for c, e in _store_fields(columns).items()])
+    return df.select(*keep, *[e.alias(c) for c, e in store_fields(columns).items()])
 
 
 def quarantine_rows(feed: DataFrame) -> DataFrame:
