@@ -51,7 +51,12 @@ def with_reply_label(df: DataFrame, body: str = "body") -> DataFrame:
 
 def apply_replies(replies: DataFrame) -> DataFrame:
     """Each message's outcome from its chosen reply."""
-    df = with_reply_label(latest_reply(replies))
+    return reply_outcome(latest_reply(replies))
+
+
+def reply_outcome(replies: DataFrame) -> DataFrame:
+    """``status``, ``sentimiento`` and ``error`` of each reply row (other columns kept)."""
+    df = with_reply_label(replies)
     status_code = F.col("http_status")
     status = (F.when(status_code.isNull(), DEGRADED)
               .when(status_code != 200, DEGRADED)
@@ -68,8 +73,8 @@ def apply_replies(replies: DataFrame) -> DataFrame:
              .when(~F.col("is_object"), F.lit(P.ERROR_PREFIX + "reply body is not a JSON object"))
              .when(F.col("has_label") & F.col("raw_label").isNull(),
                    F.lit(P.ERROR_PREFIX + "'sentimiento' is not a string")))
-    return df.select("message_id", "texto", "raw_label", status.alias("status"), sentimiento.alias("sentimiento"),
-                     error.alias("error"))
+    return df.withColumns({"status": status, "sentimiento": sentimiento, "error": error}).drop(
+        "is_object", "has_label")
 
 
 def nearest_rank(df: DataFrame, group: str, value: str, p: float, name: str) -> DataFrame:
