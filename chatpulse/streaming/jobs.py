@@ -25,6 +25,7 @@ from chatpulse.functions import payload as P
 from chatpulse.operators import enrich as E
 from chatpulse.operators import store as S
 from chatpulse.operators.lexicon import Scorer
+from chatpulse.sources.tables import spread
 from chatpulse.streaming.sinks import write_batch
 
 
@@ -49,48 +50,46 @@ def scoring_stream(records: DataFrame, scorer: Scorer, checkpoint: str, processe
                    mode: str = labels.CORRECTED, trigger: Trigger = Trigger()) -> StreamingQuery:
     """The continuous scoring job: one processed JSON record per input record, errors included.
 
-    Each micro-batch is scored once, persisted, and written to the processed
-    sink, the optional debug sink and the optional running outcome counts.
+    Each micro-batch is spread over the cluster's cores when it arrives in
+    fewer splits, scored once, persisted, and written to the processed sink,
+    the optional debug sink and the optional running outcome counts.
     """
-    scored = E.enrich(records, scorer, mode)
-    out = scored.select("topic_partition", "topic_offset", E.processed_value().alias("value"), "status", "error")
-
     def fan_out(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        scored = E.enrich(spread(batch), scorer, mode)
+        out = scored.select("topic_partition", "topic_offset", E.processed_value().alias("value"), "status",
+                            "error").persist()
         try:
-            rows = batch.select("topic_partition", "topic_offset", "value")
+            rows = out.select("topic_partition", "topic_offset", "value")
             write_batch(rows, processed_path, batch_id)
             if debug_path:
                 write_batch(rows, debug_path, batch_id)
             if outcomes_path:
-                counts = batch.groupBy("status", P.error_class(F.col("error")).alias("error_class")).agg(
+                counts = out.groupBy("status", P.error_class(F.col("error")).alias("error_class")).agg(
                     F.count(F.lit(1)).alias("n"))
                 write_batch(counts, outcomes_path, batch_id)
         finally:
-            batch.unpersist()
+            out.unpersist()
 
-    writer = out.writeStream.foreachBatch(fan_out).option("checkpointLocation", checkpoint)
+    writer = records.writeStream.foreachBatch(fan_out).option("checkpointLocation", checkpoint)
     return trigger.apply(writer).start()
 
 
 def topic_to_store_stream(records: DataFrame, scorer: Scorer, checkpoint: str, store_path: str,
                           quarantine_path: str, trigger: Trigger = Trigger()) -> StreamingQuery:
     """Score the input topic and land typed rows by UTC event date; dead letters to quarantine."""
-    scored = E.enrich(records, scorer).withColumn("event_date", F.to_date("event_time"))
-    out = scored.select(*STORE_OUT, "mensaje_original")
-
     def land(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        scored = E.enrich(spread(batch), scorer).withColumn("event_date", F.to_date("event_time"))
+        out = scored.select(*STORE_OUT, "mensaje_original").persist()
         try:
-            write_batch(batch.where(F.col("status") != E.DEAD_LETTER).select(*STORE_OUT), store_path, batch_id,
+            write_batch(out.where(F.col("status") != E.DEAD_LETTER).select(*STORE_OUT), store_path, batch_id,
                         ["event_date"])
-            write_batch(batch.where(F.col("status") == E.DEAD_LETTER)
+            write_batch(out.where(F.col("status") == E.DEAD_LETTER)
                         .select("topic_partition", "topic_offset", "error", F.col("mensaje_original").alias("value")),
                         quarantine_path, batch_id)
         finally:
-            batch.unpersist()
+            out.unpersist()
 
-    writer = out.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint)
+    writer = records.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint)
     return trigger.apply(writer).start()
 
 
