@@ -3,7 +3,7 @@ import time
 
 import pytest
 
-from chatpulse.plans import dashboards, store_jobs
+from chatpulse.plans import dashboards, scoring_jobs, store_jobs
 from chatpulse.plans.reference_sql import available, reference_sql
 
 from oracle import assert_same
@@ -11,7 +11,8 @@ from oracle import assert_same
 os.environ["TZ"] = "UTC"
 time.tzset()
 
-JOBS = {name: getattr(dashboards, name, None) or getattr(store_jobs, name) for name in available()}
+MODULES = (dashboards, store_jobs, scoring_jobs)
+JOBS = {name: next(getattr(m, name) for m in MODULES if hasattr(m, name)) for name in available()}
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
