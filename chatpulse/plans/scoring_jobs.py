@@ -14,8 +14,9 @@ from chatpulse.operators.metrics import with_share
 from chatpulse.operators.sketches import kll_quantiles
 from chatpulse.plans.common import scorer, start
 from chatpulse.session import run_folder
-from chatpulse.sources.sinks import write_text_topic
+from chatpulse.sources.streams import raw_chat_file_stream
 from chatpulse.sources.tables import read_raw_chat, read_table
+from chatpulse.streaming.jobs import Trigger, publish_stream
 from chatpulse.functions.text import words
 
 
@@ -139,12 +140,18 @@ def model_reply_lexicon_agreement(spark: SparkSession, base: str) -> DataFrame:
             .groupBy("endpoint", "lexicon").agg(F.count(F.lit(1)).alias("n")))
 
 
-def chat_feed_publish(spark: SparkSession, base: str) -> DataFrame:
-    """Flatten landed raw chat items to six-field messages and publish them as JSON text."""
+def chat_feed_publish(spark: SparkSession, base: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Producer job: flatten landed raw chat items to six-field messages and publish them as JSON text.
+
+    Runs as a stream over the landed files until caught up; the optional
+    per-batch cap (off by default) only changes batch boundaries.
+    """
     start(spark)
-    values = FD.message_json(FD.normalize_messages(read_raw_chat(spark, base)))
-    path = write_text_topic(values, f"{run_folder(spark, 'chat_feed_publish')}/topic")
-    return spark.read.text(path)
+    run = run_folder(spark, "chat_feed_publish")
+    raw = raw_chat_file_stream(spark, base, max_files_per_trigger=max_files_per_trigger)
+    query = publish_stream(raw, f"{run}/_checkpoint", f"{run}/topic", Trigger(available_now=True))
+    query.awaitTermination()
+    return spark.read.text(f"{run}/topic")
 
 
 def feed_landing_audit(spark: SparkSession, base: str) -> DataFrame:

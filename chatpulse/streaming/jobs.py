@@ -23,6 +23,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from chatpulse.functions import labels
 from chatpulse.functions import payload as P
 from chatpulse.operators import enrich as E
+from chatpulse.operators import feeds as FD
 from chatpulse.operators import store as S
 from chatpulse.operators.lexicon import Scorer
 from chatpulse.sources.tables import spread
@@ -236,3 +237,11 @@ def dedup_stream(records: DataFrame, checkpoint: str, path: str, trigger: Trigge
     w = (dedup_records(records).writeStream.outputMode("append").format("parquet")
          .option("path", path).option("checkpointLocation", checkpoint))
     return trigger.apply(w).start()
+
+
+def publish_stream(raw: DataFrame, checkpoint: str, path: str, trigger: Trigger = Trigger()) -> StreamingQuery:
+    """Producer job: flatten landed raw chat items to six-field messages and write them as
+    UTF-8 JSON text lines to a topic folder (exactly once through the file sink's log)."""
+    values = FD.message_json(FD.normalize_messages(raw))
+    w = (values.writeStream.format("text").option("path", path).option("checkpointLocation", checkpoint))
+    return trigger.apply(w).start()
