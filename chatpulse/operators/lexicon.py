@@ -115,6 +115,13 @@ class InlineLexicon:
                                     F.array(*[F.lit(int(self.polarity[t])) for t in terms]))
         return F.aggregate(toks, F.lit(0), lambda acc, t: acc + F.coalesce(F.element_at(pol_map, t), F.lit(0)))
 
+    def hits_polarity(self, toks: Column) -> Column:
+        """True when any polarity term matches (whatever the summed score)."""
+        if not self.polarity:
+            return F.when(toks.isNotNull(), F.lit(False))
+        terms = F.array(*[F.lit(t) for t in sorted(self.polarity)])
+        return F.exists(toks, lambda t: F.array_contains(terms, t))
+
     def with_cascade(self, df: DataFrame, text: Column) -> DataFrame:
         """Add ``label`` and ``stage`` for ``text`` (null text gives nulls).
 

@@ -7,15 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatpulse.functions import labels
+from chatpulse.operators import enrich as E
 from chatpulse.operators import feeds as FD
 from chatpulse.operators import lexicon as L
 from chatpulse.operators import replies as R
 from chatpulse.operators.metrics import with_share
 from chatpulse.operators.sketches import kll_quantiles
 from chatpulse.plans.common import scorer, start
+from chatpulse.plans.topic_jobs import first_delivery
 from chatpulse.session import run_folder
 from chatpulse.sources.streams import raw_chat_file_stream
-from chatpulse.sources.tables import read_raw_chat, read_table
+from chatpulse.sources.tables import read_raw_chat, read_table, read_topic
 from chatpulse.streaming.jobs import Trigger, publish_stream
 from chatpulse.functions.text import words
 
@@ -169,3 +171,24 @@ def raw_feed_channel_sentiment(spark: SparkSession, base: str) -> DataFrame:
     label = F.when(empty, F.lit(labels.FAILED)).otherwise(F.col("sentimiento_scored"))
     counts = scored.groupBy("feed_channel", label.alias("sentimiento")).agg(F.count(F.lit(1)).alias("n"))
     return with_share(counts, ["feed_channel"])
+
+
+def lexicon_coverage(spark: SparkSession, base: str) -> DataFrame:
+    """Where the offline lexicon is blind: per channel and UTC day, how many valid messages
+    hit at least one emotion, irony or polarity term (each message once, first delivery)."""
+    start(spark)
+    lex = _models(spark, base)
+    valid = E.validated(read_topic(spark, base)).where(F.col("status") == E.OK)
+    once = first_delivery(valid.withColumn("event_date", F.to_date("event_time")),
+                          ["message_id", "nombre_canal", "event_date", "texto"])
+    toks = words(F.col("texto"))
+    flags = once.select("nombre_canal", "event_date",
+                        (lex.emotion_of(toks) != L.OTHERS).alias("emo"), lex.ironic_of(toks).alias("iro"),
+                        lex.hits_polarity(toks).alias("pol"))
+    out = flags.groupBy("nombre_canal", "event_date").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count(F.when(F.col("emo"), 1)).alias("emotion_hits"),
+        F.count(F.when(F.col("iro"), 1)).alias("irony_hits"),
+        F.count(F.when(F.col("pol"), 1)).alias("polarity_hits"),
+        F.count(F.when(F.col("emo") | F.col("iro") | F.col("pol"), 1)).alias("any_hits"))
+    return out.withColumn("coverage", F.col("any_hits") / F.col("messages"))

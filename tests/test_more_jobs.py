@@ -70,3 +70,27 @@ def test_session_gap_boundary(spark):
                  for r in C.author_chat_sessions(spark, df).collect())
     assert got == [(times[0], times[2], 3, 2), (times[3], times[3], 1, 1), (times[4], times[4], 1, 1),
                    (times[5], times[5], 1, 1)]
+
+
+def test_lexicon_coverage(spark, base):
+    import regex
+    lex_rows = _lex(spark, base)
+    norm = {(t.strip().lower(), task) for t, task, *_ in lex_rows}
+    first = {}
+    rows = spark.read.parquet(f"{base}/chat_topic.parquet").collect()
+    for r in sorted(rows, key=lambda r: (r.topic_partition, r.topic_offset)):
+        c, ts, obj = ref.check(r.value)
+        if c == "ok" and isinstance(obj.get("message_id"), str) and obj["message_id"] not in first:
+            text = obj["texto"] if isinstance(obj["texto"], str) else ref.json.dumps(obj["texto"])
+            day = dt.datetime.fromtimestamp(ts // 1000 / 1000, dt.timezone.utc).date()
+            chan = obj.get("nombre_canal") if isinstance(obj.get("nombre_canal"), str) else None
+            first[obj["message_id"]] = (chan, day, set(regex.findall(r"\p{L}+", text.lower())))
+    expected = {}
+    for chan, day, toks in first.values():
+        hit = {task for t, task in norm if t in toks}
+        m, e, i, p, a = expected.get((chan, day), (0, 0, 0, 0, 0))
+        expected[(chan, day)] = (m + 1, e + ("emotion" in hit), i + ("irony" in hit), p + ("polarity" in hit),
+                                 a + bool(hit))
+    got = {(r.nombre_canal, r.event_date): (r.messages, r.emotion_hits, r.irony_hits, r.polarity_hits, r.any_hits)
+           for r in scoring_jobs.lexicon_coverage(spark, base).collect()}
+    assert got == expected
