@@ -1,10 +1,10 @@
 """Community metrics over store rows: sessions, retention, cross-channel use, aliases.
 
 Per-author logic never gathers an author's raw rows into one task: a prolific
-author (or a bot) may write a large share of all messages. Sessions use
-Spark's session windows with sessions merged inside each input partition
-before the shuffle; retention and first-seen dates work on distinct
-(author, day) pairs, whose number per author is bounded by the calendar.
+author (or a bot) may write a large share of all messages. Sessions are built
+per (author, hour) and then merged per author; retention and first-seen dates
+work on distinct (author, day) pairs, whose number per author is bounded by
+the calendar.
 """
 
 from __future__ import annotations
@@ -14,20 +14,42 @@ from pyspark.sql import functions as F
 
 CHANNEL = "nombre_canal"
 
-# Session gap: a new session starts after more than this much silence. Session
-# windows merge events strictly closer than the gap, so one microsecond is
-# added to make a gap of exactly 30 minutes continue the session.
-SESSION_GAP = "30 minutes 1 microsecond"
+# Session gap: a new session starts after more than this much silence.
+GAP_MINUTES = 30
 
 
-def author_chat_sessions(spark: SparkSession, store: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
-    spark.conf.set("spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", "true")
+def author_chat_sessions(spark: SparkSession, store: DataFrame, gap_minutes: int = GAP_MINUTES,
+                         bucket: str = "hour") -> DataFrame:
+    """Chat sessions per author: a new session after more than ``gap_minutes`` of silence.
+
+    Two phases keep a prolific author (or a bot) from landing in one task:
+
+    1. Sessions are built within each (author, ``bucket``) group with session
+       windows; the shuffle key includes the time bucket, so one author's
+       events spread over as many tasks as buckets they are active in.
+    2. Per author, those partial sessions (at most one per bucket plus one per
+       real session) are merged in time order: a partial session starts a new
+       session only when it begins more than the gap after the latest event
+       seen so far. Within a partial session events are never more than the
+       gap apart, so this merge is exact.
+    """
+    # session windows merge events strictly closer than their gap; one extra
+    # microsecond makes a gap of exactly ``gap_minutes`` continue the session
+    window_gap = f"{gap_minutes} minutes 1 microsecond"
     rows = store.where(F.col("autor_id").isNotNull())
-    sessions = rows.groupBy("autor_id", F.session_window("event_time", gap).alias("s")).agg(
-        F.min("event_time").alias("session_start"),
-        F.max("event_time").alias("session_end"),
-        F.count(F.lit(1)).alias("messages"),
-        F.size(F.collect_set(CHANNEL)).cast("long").alias("channels"))
+    parts = (rows.groupBy("autor_id", F.date_trunc(bucket, "event_time").alias("_bucket"),
+                          F.session_window("event_time", window_gap))
+             .agg(F.min("event_time").alias("p_start"), F.max("event_time").alias("p_end"),
+                  F.count(F.lit(1)).alias("p_n"), F.collect_set(CHANNEL).alias("p_channels")))
+    by_time = Window.partitionBy("autor_id").orderBy("p_start", "p_end")
+    seen = F.max("p_end").over(by_time.rowsBetween(Window.unboundedPreceding, -1))
+    starts = F.when(seen.isNull() | (F.col("p_start") > seen + F.expr(f"INTERVAL {gap_minutes} MINUTES")), 1).otherwise(0)
+    numbered = parts.withColumn("_starts", starts).withColumn(
+        "_session", F.sum("_starts").over(by_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    sessions = numbered.groupBy("autor_id", "_session").agg(
+        F.min("p_start").alias("session_start"), F.max("p_end").alias("session_end"),
+        F.sum("p_n").alias("messages"),
+        F.size(F.array_distinct(F.flatten(F.collect_list("p_channels")))).cast("long").alias("channels"))
     return sessions.select("autor_id", "session_start", "session_end", "messages", "channels")
 
 

@@ -64,10 +64,15 @@ def test_session_gap_boundary(spark):
     t0 = dt.datetime(2026, 3, 2, 10, 0)
     times = [t0, t0, t0 + dt.timedelta(minutes=30), t0 + dt.timedelta(minutes=60, milliseconds=1),
              t0 + dt.timedelta(minutes=90, milliseconds=2), t0 + dt.timedelta(hours=5)]
-    rows = [("a", "c1" if i % 2 else "c2", t) for i, t in enumerate(times)] + [(None, "c1", t0)]
+    cross = [t0 + dt.timedelta(minutes=50), t0 + dt.timedelta(minutes=80), t0 + dt.timedelta(minutes=105),
+             t0 + dt.timedelta(minutes=136)]
+    rows = ([("a", "c1" if i % 2 else "c2", t) for i, t in enumerate(times)] + [(None, "c1", t0)]
+            + [("b", "c3", t) for t in cross])
     df = spark.createDataFrame(rows, "autor_id string, nombre_canal string, event_time timestamp")
-    got = sorted((r.session_start, r.session_end, r.messages, r.channels)
-                 for r in C.author_chat_sessions(spark, df).collect())
+    out = C.author_chat_sessions(spark, df).collect()
+    assert sorted((r.session_start, r.session_end, r.messages) for r in out if r.autor_id == "b") == [
+        (cross[0], cross[2], 3), (cross[3], cross[3], 1)]
+    got = sorted((r.session_start, r.session_end, r.messages, r.channels) for r in out if r.autor_id == "a")
     assert got == [(times[0], times[2], 3, 2), (times[3], times[3], 1, 1), (times[4], times[4], 1, 1),
                    (times[5], times[5], 1, 1)]
 
