@@ -6,8 +6,8 @@ import pytest
 from chatpulse.operators import community as C
 from chatpulse.plans import scoring_jobs
 
-import topic_reference as ref
-from test_store_and_replies import reply_reference
+import topic_rules as ref
+from test_store_and_replies import reply_rules
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -47,7 +47,7 @@ def test_reply_lexicon_agreement(spark, base):
         groups.setdefault(r.message_id, []).append(r.asDict())
     expected = {}
     for g in groups.values():
-        status, sent, _err = reply_reference(g)
+        status, sent, _err = reply_rules(g)
         chosen = max(g, key=lambda r: (r["replied_at"], r["http_status"] is not None, r["http_status"] or 0,
                                        r["body"] is not None, r["body"] or ""))
         ok, obj = ref.parse(chosen["body"])

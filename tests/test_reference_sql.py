@@ -17,6 +17,6 @@ JOBS = {name: next(getattr(m, name) for m in MODULES if hasattr(m, name)) for na
 
 @pytest.mark.parametrize("name", sorted(JOBS))
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_job_matches_reference_sql(spark, data_root, name, folder):
+def test_job_matches_rules_sql(spark, data_root, name, folder):
     base = os.path.join(data_root, folder)
     assert_same(JOBS[name](spark, base), base, reference_sql(name))

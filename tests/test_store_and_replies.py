@@ -9,7 +9,7 @@ from chatpulse.operators import replies as R
 from chatpulse.operators import store as S
 from chatpulse.plans import model_jobs, scoring_jobs, store_jobs
 
-import topic_reference as ref
+import topic_rules as ref
 
 
 def test_upsert_laws(spark, sf001):
@@ -60,7 +60,7 @@ def test_degraded_rescore(spark, sf001):
             assert (r.sentimiento, r.error) == (ref.SPANISH[label], None)
 
 
-def reply_reference(group):
+def reply_rules(group):
     """Outcome of one message's replies, written from the rules."""
     def order(r):
         return (r["replied_at"], r["http_status"] is not None, r["http_status"] or 0,
@@ -96,7 +96,7 @@ def test_reply_apply_matches_rules(spark, data_root, folder):
     got = {r.message_id: r for r in scoring_jobs.model_reply_apply(spark, base).collect()}
     assert set(got) == set(groups)
     for m, g in groups.items():
-        status, sent, err = reply_reference(g)
+        status, sent, err = reply_rules(g)
         r = got[m]
         assert (r.status, r.sentimiento) == (status, sent), g
         if err == "Error: ":

@@ -14,7 +14,7 @@ from chatpulse.sources.tables import read_topic
 from chatpulse.streaming import jobs as J
 from chatpulse.streaming.sinks import read_batches, write_batch
 
-import topic_reference as ref
+import topic_rules as ref
 
 DONE = J.Trigger(available_now=True)
 

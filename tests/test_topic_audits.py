@@ -6,7 +6,7 @@ import pytest
 
 from chatpulse.plans import scoring_jobs, topic_jobs
 
-import topic_reference as ref
+import topic_rules as ref
 
 KNOWN = {"texto", "autor", "autor_id", "message_id", "timestamp", "nombre_canal"}
 

@@ -4,7 +4,7 @@ import pytest
 
 from chatpulse.plans import topic_jobs
 
-import topic_reference as ref
+import topic_rules as ref
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -17,7 +17,7 @@ def topic(request, spark, data_root):
     return base, values, lex_rows
 
 
-def test_payload_validate_matches_reference(spark, topic):
+def test_payload_validate_matches_rules(spark, topic):
     base, values, _ = topic
     got = {(r.topic_partition, r.topic_offset): (r.check, r.timestamp_ms)
            for r in topic_jobs.topic_payload_validate(spark, base).collect()}
@@ -27,7 +27,7 @@ def test_payload_validate_matches_reference(spark, topic):
         assert got[key] == (c, None if ts is None else ts // 1000), value
 
 
-def test_batch_enrich_matches_reference(spark, topic):
+def test_batch_enrich_matches_rules(spark, topic):
     base, values, lex_rows = topic
     rows = topic_jobs.chat_batch_enrich(spark, base).collect()
     assert len(rows) == len(values)
