@@ -47,8 +47,12 @@ def spread(df: DataFrame) -> DataFrame:
     many splits and are left alone (no extra shuffle); a small file stored as a
     single row group would otherwise be parsed by one task.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect) keep the scan as planned
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def read_topic(spark: SparkSession, base: str, name: str = "chat_topic") -> DataFrame:

@@ -26,6 +26,7 @@ from chatpulse.operators import enrich as E
 from chatpulse.operators import feeds as FD
 from chatpulse.operators import store as S
 from chatpulse.operators.lexicon import Scorer
+from chatpulse.sources.sinks import write_kafka_topic
 from chatpulse.sources.tables import spread
 from chatpulse.streaming.sinks import write_batch
 
@@ -48,12 +49,15 @@ STORE_OUT = ["topic_partition", "topic_offset", "message_id", "texto", "autor",
 
 def scoring_stream(records: DataFrame, scorer: Scorer, checkpoint: str, processed_path: str,
                    debug_path: str | None = None, outcomes_path: str | None = None,
-                   mode: str = labels.CORRECTED, trigger: Trigger = Trigger()) -> StreamingQuery:
+                   mode: str = labels.CORRECTED, trigger: Trigger = Trigger(),
+                   kafka: tuple[str, str] | None = None) -> StreamingQuery:
     """The continuous scoring job: one processed JSON record per input record, errors included.
 
     Each micro-batch is spread over the cluster's cores when it arrives in
     fewer splits, scored once, persisted, and written to the processed sink,
     the optional debug sink and the optional running outcome counts.
+    ``kafka=(bootstrap_servers, topic)`` also publishes the processed records
+    to a Kafka topic (at least once; needs the Kafka connector).
     """
     def fan_out(batch: DataFrame, batch_id: int) -> None:
         scored = E.enrich(spread(batch), scorer, mode)
@@ -64,6 +68,8 @@ def scoring_stream(records: DataFrame, scorer: Scorer, checkpoint: str, processe
             write_batch(rows, processed_path, batch_id)
             if debug_path:
                 write_batch(rows, debug_path, batch_id)
+            if kafka:
+                write_kafka_topic(rows, *kafka)
             if outcomes_path:
                 counts = out.groupBy("status", P.error_class(F.col("error")).alias("error_class")).agg(
                     F.count(F.lit(1)).alias("n"))
