@@ -18,8 +18,9 @@ Two execution paths give identical results:
 
 * :class:`InlineLexicon` (the normal case): the compiled lexicon is small and
   bounded (checked against ``MAX_INLINE_TERMS``), so it is embedded in the plan
-  as literal maps and each text is scored by map lookups over its words — a
-  narrow, shuffle-free projection that streams as well as it batches.
+  as literal term arrays and each text is scored by array intersections with
+  its words — a narrow, shuffle-free, code-generated projection that streams
+  as well as it batches.
 * :func:`cascade_by_join`: for lexicons beyond the bound, words are exploded,
   joined to the lexicon on the term and aggregated back per row key.
 """
@@ -39,8 +40,8 @@ OTHERS = "others"
 IRONIC, NOT_IRONIC = "ironic", "not ironic"
 POS, NEG, NEU = "POS", "NEG", "NEU"
 
-# Largest compiled lexicon embedded in a plan (map literals are searched linearly);
-# larger lexicons use the join path.
+# Largest compiled lexicon embedded in a plan as literal arrays; larger
+# lexicons use the join path.
 MAX_INLINE_TERMS = 2_000
 
 
@@ -89,38 +90,46 @@ class InlineLexicon:
         return InlineLexicon(emotion, frozenset(irony), polarity)
 
     # --- per-model expressions over a column of distinct words -------------
+    # Built from array builtins (arrays_overlap, array_intersect), which run
+    # inside whole-stage code generation, instead of lambdas over maps.
+
+    @staticmethod
+    def _terms(terms) -> Column:
+        return F.array(*[F.lit(t) for t in sorted(terms)])
+
     def emotion_of(self, toks: Column) -> Column:
-        if not self.emotion:
-            return F.when(toks.isNotNull(), F.lit(OTHERS))
-        terms = sorted(self.emotion)
-        emo_map = F.map_from_arrays(
-            F.array(*[F.lit(t) for t in terms]),
-            F.array(*[F.struct(F.lit(self.emotion[t][0]).alias("rank"), F.lit(self.emotion[t][1]).alias("label"))
-                      for t in terms]))
-        none = F.lit(None).cast("struct<rank:int,label:string>")
-        best = F.aggregate(toks, none, lambda acc, t: F.least(acc, F.element_at(emo_map, t)))
-        return F.when(toks.isNotNull(), F.coalesce(best.getField("label"), F.lit(OTHERS)))
+        """Label of the matching emotion term with the least (rank, label); ``others`` when none."""
+        groups: dict[tuple[int, str], list[str]] = {}
+        for term, key in self.emotion.items():
+            groups.setdefault(key, []).append(term)
+        expr = None
+        for key in sorted(groups):
+            hit = F.arrays_overlap(toks, self._terms(groups[key]))
+            expr = F.when(hit, F.lit(key[1])) if expr is None else expr.when(hit, F.lit(key[1]))
+        none = F.when(toks.isNotNull(), F.lit(OTHERS))
+        return none if expr is None else F.when(toks.isNotNull(), expr.otherwise(F.lit(OTHERS)))
 
     def ironic_of(self, toks: Column) -> Column:
         if not self.irony:
             return F.when(toks.isNotNull(), F.lit(False))
-        terms = F.array(*[F.lit(t) for t in sorted(self.irony)])
-        return F.exists(toks, lambda t: F.array_contains(terms, t))
+        return F.arrays_overlap(toks, self._terms(self.irony))
 
     def score_of(self, toks: Column) -> Column:
-        if not self.polarity:
-            return F.when(toks.isNotNull(), F.lit(0))
-        terms = sorted(self.polarity)
-        pol_map = F.map_from_arrays(F.array(*[F.lit(t) for t in terms]),
-                                    F.array(*[F.lit(int(self.polarity[t])) for t in terms]))
-        return F.aggregate(toks, F.lit(0), lambda acc, t: acc + F.coalesce(F.element_at(pol_map, t), F.lit(0)))
+        """Sum of the weights of matching polarity terms (each term once per text)."""
+        by_weight: dict[int, list[str]] = {}
+        for term, weight in self.polarity.items():
+            if weight:
+                by_weight.setdefault(int(weight), []).append(term)
+        score = F.when(toks.isNotNull(), F.lit(0))
+        for weight in sorted(by_weight):
+            score = score + F.lit(weight) * F.size(F.array_intersect(toks, self._terms(by_weight[weight])))
+        return score.cast("int")
 
     def hits_polarity(self, toks: Column) -> Column:
         """True when any polarity term matches (whatever the summed score)."""
         if not self.polarity:
             return F.when(toks.isNotNull(), F.lit(False))
-        terms = F.array(*[F.lit(t) for t in sorted(self.polarity)])
-        return F.exists(toks, lambda t: F.array_contains(terms, t))
+        return F.arrays_overlap(toks, self._terms(self.polarity))
 
     def with_cascade(self, df: DataFrame, text: Column) -> DataFrame:
         """Add ``label`` and ``stage`` for ``text`` (null text gives nulls).
