@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chatpulse.operators import enrich as E
 from chatpulse.operators.lexicon import Scorer
-from chatpulse.operators.store import current_store
+from chatpulse.operators.store import current_store, ingest_rows
 from chatpulse.session import prepare
 from chatpulse.sources.tables import read_table, read_topic
 
@@ -21,3 +22,24 @@ def scorer(spark: SparkSession, base: str) -> Scorer:
 def store(spark: SparkSession, base: str, columns: list[str] | None = None) -> DataFrame:
     """The merged store (one current row per message id) built from the processed topic."""
     return current_store(read_topic(spark, base, "processed_feed"), columns)
+
+
+def register_views(spark: SparkSession, base: str, prefix: str = "") -> list[str]:
+    """Register temporary views for free-form ``spark.sql`` over the landed data.
+
+    ``<prefix>store``: the merged store (one current row per message id);
+    ``<prefix>store_records``: every store record with its topic position;
+    ``<prefix>enriched``: every input-topic record scored into a typed row.
+    Views are lazy: each query plans only the columns and rows it reads.
+    """
+    views = {
+        "store": store(spark, base),
+        "store_records": ingest_rows(read_topic(spark, base, "processed_feed"), keep=["topic_partition",
+                                                                                        "topic_offset",
+                                                                                        "publish_time"]),
+        "enriched": E.enrich(read_topic(spark, base), scorer(spark, base)).select(
+            *E.TYPED_COLUMNS, "publish_time"),
+    }
+    for name, df in views.items():
+        df.createOrReplaceTempView(prefix + name)
+    return [prefix + name for name in views]

@@ -51,3 +51,14 @@ def test_sources_read_whole_tables(spark, sf001):
     flat = stage_jobs.message_normalize(spark, sf001)
     assert flat.columns == ["texto", "autor", "autor_id", "message_id", "timestamp", "nombre_canal"]
     assert flat.count() == raw.count()
+
+
+def test_sql_views(spark, sf001):
+    from chatpulse.plans.common import register_views
+    from chatpulse.plans import dashboards
+    assert register_views(spark, sf001, prefix="t_") == ["t_store", "t_store_records", "t_enriched"]
+    via_sql = spark.sql("SELECT nombre_canal, sentimiento, count(*) AS n FROM t_store GROUP BY ALL")
+    job = dashboards.sentiment_distribution(spark, sf001).select("nombre_canal", "sentimiento", "n")
+    assert sorted(map(tuple, via_sql.collect()), key=repr) == sorted(map(tuple, job.collect()), key=repr)
+    assert spark.sql("SELECT count(*) FROM t_enriched").first()[0] == spark.read.parquet(
+        f"{sf001}/chat_topic.parquet").count()
