@@ -100,9 +100,19 @@ def coerce_long(f: Column) -> Column:
 
     Integers pass, digit strings (optional sign, surrounding blanks) are read,
     floats are truncated toward zero, booleans become 1 or 0. Anything else,
-    and anything outside the 64-bit range, is null.
+    and anything outside the 64-bit range, is null. A JSON number written with
+    a fraction or exponent is read as a double first (as JSON readers that
+    follow the double model do), so its truncation and range check see the
+    same value they would.
     """
-    return F.try_variant_get(f, "$", "bigint")
+    kind = F.schema_of_variant(f)
+    fractional = (kind.isin("DOUBLE", "FLOAT")
+                  | (kind.startswith("DECIMAL") & ~kind.endswith(",0)")))
+    as_double = F.try_variant_get(f, "$", "double")
+    # 2**63 is exact as a double; the cast alone would clamp it into range
+    in_range = (as_double >= F.lit(-(2.0 ** 63))) & (as_double < F.lit(2.0 ** 63))
+    return F.when(fractional, F.when(in_range, as_double.try_cast("long"))).otherwise(
+        F.try_variant_get(f, "$", "bigint"))
 
 
 def floor_div_1000(x: Column) -> Column:

@@ -31,6 +31,8 @@ def coerce(ts):
     if isinstance(ts, int):
         return ts if -LIMIT <= ts < LIMIT else None
     if isinstance(ts, float):
+        if ts != ts or ts in (float("inf"), float("-inf")):
+            return None
         v = int(ts)
         return v if -LIMIT <= v < LIMIT else None
     if isinstance(ts, str) and DIGITS.match(ts):
