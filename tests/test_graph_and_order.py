@@ -1,14 +1,12 @@
 import datetime as dt
-import os
 import re
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from chatpulse.operators import graph as G
 from chatpulse.operators import store as S
-from chatpulse.plans import dashboards, store_jobs
+from chatpulse.plans import store_jobs
 
 
 @pytest.fixture(scope="module")

@@ -1,10 +1,8 @@
-import unicodedata
 
 import pytest
 import regex
 from pyspark.sql import functions as F
 
-from chatpulse.functions import labels
 from chatpulse.operators import models as MD
 from chatpulse.operators.lexicon import InlineLexicon, Scorer, cascade_by_join
 

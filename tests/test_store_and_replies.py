@@ -5,7 +5,6 @@ import sys
 import pytest
 from pyspark.sql import functions as F
 
-from chatpulse.operators import replies as R
 from chatpulse.operators import store as S
 from chatpulse.plans import model_jobs, scoring_jobs, store_jobs
 

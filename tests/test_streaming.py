@@ -1,8 +1,6 @@
 import json
-import os
 
 import pyarrow.parquet as pq
-import pytest
 from pyspark.sql import functions as F
 
 from chatpulse.operators import enrich as E
