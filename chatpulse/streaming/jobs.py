@@ -251,3 +251,15 @@ def publish_stream(raw: DataFrame, checkpoint: str, path: str, trigger: Trigger
     values = FD.message_json(FD.normalize_messages(raw))
     w = (values.writeStream.format("text").option("path", path).option("checkpointLocation", checkpoint))
     return trigger.apply(w).start()
+
+
+def compact_upserted_store(log: DataFrame, store_path: str) -> str:
+    """Write the current store of an upsert log as a date-partitioned snapshot.
+
+    Run periodically (say nightly) so readers scan one row per message id
+    instead of re-merging the whole log; later batches keep appending to the
+    log and are merged on read on top of the snapshot's rows.
+    """
+    snapshot = current_upserted_store(log)
+    snapshot.write.mode("overwrite").partitionBy("event_date").parquet(store_path)
+    return store_path

@@ -117,3 +117,10 @@ def test_dedup_keeps_first_published(spark, sf001):
     kept = stream_jobs.stream_dedup_messages(spark, sf001).collect()
     assert len({r.message_id for r in kept}) == len(kept)
     assert {r.message_id: (r.topic_partition, r.topic_offset) for r in kept} == first
+
+
+def test_compacted_store_equals_merged_log(spark, sf001, tmp_path):
+    log = S.ingest_rows(spark.read.parquet(f"{sf001}/processed_feed.parquet"), keep=S.PUBLISH_ORDER)
+    path = J.compact_upserted_store(log, str(tmp_path / "store"))
+    compacted = spark.read.parquet(path).select(*S.STORE_COLUMNS)
+    assert {tuple(r) for r in compacted.collect()} == {tuple(r) for r in J.current_upserted_store(log).collect()}
