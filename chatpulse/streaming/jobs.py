@@ -258,8 +258,10 @@ def compact_upserted_store(log: DataFrame, store_path: str) -> str:
 
     Run periodically (say nightly) so readers scan one row per message id
     instead of re-merging the whole log; later batches keep appending to the
-    log and are merged on read on top of the snapshot's rows.
+    log, and ``current_upserted_store(snapshot.unionByName(newer_log_rows))``
+    merges them on top of the snapshot's rows.
     """
-    snapshot = current_upserted_store(log)
+    # the snapshot keeps each row's publish order so newer log rows can merge over it
+    snapshot = S.merge_latest(log, S.STORE_COLUMNS + S.PUBLISH_ORDER)
     snapshot.write.mode("overwrite").partitionBy("event_date").parquet(store_path)
     return store_path

@@ -124,3 +124,9 @@ def test_compacted_store_equals_merged_log(spark, sf001, tmp_path):
     path = J.compact_upserted_store(log, str(tmp_path / "store"))
     compacted = spark.read.parquet(path).select(*S.STORE_COLUMNS)
     assert {tuple(r) for r in compacted.collect()} == {tuple(r) for r in J.current_upserted_store(log).collect()}
+    cut = log.approxQuantile("topic_offset", [0.5], 0.0)[0]
+    old_path = J.compact_upserted_store(log.where(F.col("topic_offset") <= cut), str(tmp_path / "old"))
+    snapshot = spark.read.parquet(old_path).select(*S.STORE_COLUMNS, *S.PUBLISH_ORDER)
+    newer = log.where(F.col("topic_offset") > cut).select(*S.STORE_COLUMNS, *S.PUBLISH_ORDER)
+    merged = J.current_upserted_store(snapshot.unionByName(newer))
+    assert {tuple(r) for r in merged.collect()} == {tuple(r) for r in J.current_upserted_store(log).collect()}
