@@ -45,20 +45,19 @@ POS, NEG, NEU = "POS", "NEG", "NEU"
 MAX_INLINE_TERMS = 2_000
 
 
-def normalized_lexicon(lexicon: DataFrame) -> DataFrame:
-    """Lexicon rows with trimmed, lower-cased terms; identical rows once."""
-    return (lexicon.select(F.lower(F.trim(F.col("term"))).alias("term"), "task", "label",
-                           F.col("weight").cast("int").alias("weight"), F.col("rank").cast("int").alias("rank"))
-            .where(F.col("term").isNotNull() & (F.col("term") != ""))
-            .distinct())
-
-
 def compiled_lexicon(lexicon: DataFrame) -> DataFrame:
-    """One row per (task, term): best emotion entry, irony flag, summed polarity weight."""
-    norm = normalized_lexicon(lexicon)
+    """One row per (task, term): best emotion entry, summed polarity weight.
+
+    Identical normalized rows count once: the weight is summed over the set
+    of distinct (label, weight, rank) entries of the term, in one aggregation.
+    """
+    norm = (lexicon.select(F.lower(F.trim(F.col("term"))).alias("term"), "task", "label",
+                           F.col("weight").cast("int").alias("weight"), F.col("rank").cast("int").alias("rank"))
+            .where(F.col("term").isNotNull() & (F.col("term") != "")))
+    entries = F.collect_set(F.struct("label", "weight", "rank"))
     return (norm.groupBy("task", "term")
             .agg(F.min(F.struct("rank", "label")).alias("best"),
-                 F.sum("weight").cast("int").alias("weight")))
+                 F.aggregate(entries, F.lit(0), lambda acc, e: acc + F.coalesce(e["weight"], F.lit(0))).alias("weight")))
 
 
 class LexiconTooLarge(ValueError):
@@ -76,11 +75,12 @@ class InlineLexicon:
     @staticmethod
     def load(lexicon: DataFrame, max_terms: int = MAX_INLINE_TERMS) -> "InlineLexicon":
         """Compile ``lexicon`` on the cluster and fetch it after checking its size."""
-        compiled = compiled_lexicon(lexicon)
-        if compiled.limit(max_terms + 1).count() > max_terms:
+        # one bounded fetch: never more than max_terms + 1 rows reach the driver
+        rows = compiled_lexicon(lexicon).limit(max_terms + 1).collect()
+        if len(rows) > max_terms:
             raise LexiconTooLarge(f"lexicon has more than {max_terms} terms")
         emotion, irony, polarity = {}, set(), {}
-        for row in compiled.collect():
+        for row in rows:
             if row.task == EMOTION:
                 emotion[row.term] = (row.best["rank"], row.best["label"])
             elif row.task == IRONY:
