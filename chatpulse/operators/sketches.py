@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from chatpulse.session import checkpoint_root
+
 CHANNEL = "nombre_canal"
 
 HLL_LG_K = 14          # ~0.8% standard error; exact for small sets
@@ -40,12 +42,16 @@ def merged_author_estimate(daily: DataFrame) -> DataFrame:
         F.hll_sketch_estimate(F.hll_union_agg("sketch", True)).cast("double").alias("approx_authors"))
 
 
-def channel_pairs(channels: DataFrame, name: str = CHANNEL, max_channels: int = 20000) -> DataFrame:
+def channel_pairs(channels: DataFrame, name: str = CHANNEL, max_channels: int = 5000) -> DataFrame:
     """Unordered pairs (channel_a < channel_b) of a channel dimension table.
 
     The output has one row per pair by definition, so it grows with the square
     of the number of channels; the dimension is checked against a bound first.
+    ``channels`` is materialized once (one row per channel, in the shared
+    checkpoint folder) so the size check and the pair grid do not each
+    recompute it from the store.
     """
+    channels = _materialize(channels)
     n = channels.limit(max_channels + 1).count()
     if n > max_channels:
         raise ValueError(f"more than {max_channels} channels; pairwise overlap would not fit")
@@ -54,6 +60,12 @@ def channel_pairs(channels: DataFrame, name: str = CHANNEL, max_channels: int =
     return F.broadcast(a).join(F.broadcast(b), F.col("channel_a") < F.col("channel_b"))
 
 
+def _materialize(small: DataFrame) -> DataFrame:
+    """Checkpoint a small derived table (reliable, lineage cut)."""
+    checkpoint_root(small.sparkSession)
+    return small.checkpoint(eager=True)
+
+
 def audience_overlap(store: DataFrame) -> DataFrame:
     """Exact union, intersection and differences of every channel pair's author sets.
 
