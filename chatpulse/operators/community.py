@@ -93,3 +93,17 @@ def author_alias_history(store: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("messages")))
     many = names.withColumn("_names", F.count(F.lit(1)).over(Window.partitionBy("autor_id")))
     return many.where(F.col("_names") >= 2).drop("_names")
+
+
+def author_sentiment_shift(store: DataFrame) -> DataFrame:
+    """Per author and ISO week (Monday start, UTC): messages, the dominant label (most
+    rows, ties to the least label) and whether it changed since the author's previous
+    active week. The per-author window runs over weekly rows only."""
+    weekly = (store.where(F.col("autor_id").isNotNull())
+              .groupBy("autor_id", F.to_date(F.date_trunc("week", "event_time")).alias("week_start"))
+              .agg(F.count(F.lit(1)).alias("messages"),
+                   F.mode("sentimiento", deterministic=True).alias("dominant_label")))
+    prev = F.lag("dominant_label").over(Window.partitionBy("autor_id").orderBy("week_start"))
+    out = weekly.withColumn("prev_label", prev)
+    return out.withColumn("changed", F.when(F.col("prev_label").isNotNull(),
+                                            F.col("dominant_label") != F.col("prev_label")))

@@ -166,3 +166,9 @@ def mention_components(spark: SparkSession, base: str) -> DataFrame:
     """Connected groups of authors linked by @-mentions."""
     start(spark)
     return G.mention_components(spark, G.mention_edges(store(spark, base, ["autor_id", "autor", "texto"])))
+
+
+def author_sentiment_shift(spark: SparkSession, base: str) -> DataFrame:
+    """Per author and week: dominant label and whether it shifted since the previous active week."""
+    start(spark)
+    return C.author_sentiment_shift(store(spark, base, ["autor_id", "event_time", "sentimiento"]))

@@ -99,3 +99,29 @@ def test_lexicon_coverage(spark, base):
     got = {(r.nombre_canal, r.event_date): (r.messages, r.emotion_hits, r.irony_hits, r.polarity_hits, r.any_hits)
            for r in scoring_jobs.lexicon_coverage(spark, base).collect()}
     assert got == expected
+
+
+def test_author_sentiment_shift(spark, base):
+    from chatpulse.operators import store as S
+    from chatpulse.plans import dashboards
+    rows = S.current_store(spark.read.parquet(f"{base}/processed_feed.parquet"),
+                           ["autor_id", "event_time", "sentimiento"]).collect()
+    weeks = {}
+    for r in rows:
+        if r.autor_id is None:
+            continue
+        day = r.event_time.date()
+        monday = day - dt.timedelta(days=day.weekday())
+        weeks.setdefault(r.autor_id, {}).setdefault(monday, []).append(r.sentimiento)
+    expected = {}
+    for author, by_week in weeks.items():
+        prev = None
+        for week in sorted(by_week):
+            labels = [x for x in by_week[week] if x is not None]
+            counts = {x: labels.count(x) for x in set(labels)}
+            dom = min(counts, key=lambda x: (-counts[x], x)) if counts else None
+            expected[(author, week)] = (len(by_week[week]), dom, prev, None if prev is None else dom != prev)
+            prev = dom
+    got = {(r.autor_id, r.week_start): (r.messages, r.dominant_label, r.prev_label, r.changed)
+           for r in dashboards.author_sentiment_shift(spark, base).collect()}
+    assert got == expected
