@@ -14,9 +14,11 @@ DEFAULT_CATEGORY = "otros"
 MAX_BROADCAST_ROWS = 1_000_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows."""
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows (default
+    ``MAX_BROADCAST_ROWS``); larger tables are left to a shuffle join."""
+    limit = MAX_BROADCAST_ROWS if max_rows is None else max_rows
+    return F.broadcast(df) if df.limit(limit + 1).count() <= limit else df
 
 
 def lookup_enrich(rows: DataFrame, channels: DataFrame, key: str = "nombre_canal") -> DataFrame:
