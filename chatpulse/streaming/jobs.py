@@ -139,10 +139,12 @@ def live_sentiment_timeline(feed: DataFrame, checkpoint: str, path: str, delay:
     store ingestion keeps them.
     """
     rows = S.ingest_rows(feed, ["nombre_canal", "event_time", "sentimiento"])
+    # group by the window struct itself: it carries the watermark, so state for
+    # closed windows is dropped and rows behind the watermark are not counted
     counts = (rows.withWatermark("event_time", delay)
-              .groupBy(F.window("event_time", window).getField("start").alias("window_start"),
-                       "nombre_canal", "sentimiento")
-              .agg(F.count(F.lit(1)).alias("n")))
+              .groupBy(F.window("event_time", window).alias("w"), "nombre_canal", "sentimiento")
+              .agg(F.count(F.lit(1)).alias("n"))
+              .select(F.col("w.start").alias("window_start"), "nombre_canal", "sentimiento", "n"))
     w = (counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
          .foreachBatch(lambda b, i: write_batch(b, path, i)))
     return trigger.apply(w).start()
@@ -153,9 +155,10 @@ def live_engagement_timeline(feed: DataFrame, checkpoint: str, path: str, delay:
     """Hourly messages and approximate distinct authors per channel on the processed stream."""
     rows = S.ingest_rows(feed, ["nombre_canal", "autor_id", "event_time"])
     counts = (rows.withWatermark("event_time", delay)
-              .groupBy("nombre_canal", F.window("event_time", window).getField("start").alias("window_start"))
+              .groupBy("nombre_canal", F.window("event_time", window).alias("w"))
               .agg(F.count(F.lit(1)).alias("messages"),
-                   F.approx_count_distinct("autor_id", 0.01).cast("double").alias("authors_est")))
+                   F.approx_count_distinct("autor_id", 0.01).cast("double").alias("authors_est"))
+              .select("nombre_canal", F.col("w.start").alias("window_start"), "messages", "authors_est"))
     w = (counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
          .foreachBatch(lambda b, i: write_batch(b, path, i)))
     return trigger.apply(w).start()

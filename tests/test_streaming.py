@@ -130,3 +130,37 @@ def test_compacted_store_equals_merged_log(spark, sf001, tmp_path):
     newer = log.where(F.col("topic_offset") > cut).select(*S.STORE_COLUMNS, *S.PUBLISH_ORDER)
     merged = J.current_upserted_store(snapshot.unionByName(newer))
     assert {tuple(r) for r in merged.collect()} == {tuple(r) for r in J.current_upserted_store(log).collect()}
+
+
+def test_live_timeline_drops_only_late_rows(spark, tmp_path):
+    # processed records made up for the test: three on time, then one two hours late
+    def rec(i, minute, label):
+        return json.dumps({"texto": "x", "message_id": f"m{i}", "nombre_canal": "c",
+                           "timestamp": 1772409600000 + minute * 60_000, "sentimiento": label})
+    import datetime as dt
+    t0 = dt.datetime(2026, 3, 2, 0, 0)
+    first = [(rec(0, 0, "enojo"), 0, 0, t0), (rec(1, 5, "enojo"), 0, 1, t0), (rec(2, 300, "miedo"), 0, 2, t0)]
+    late = [(rec(3, 10, "enojo"), 0, 3, t0 + dt.timedelta(hours=6))]
+    land = tmp_path / "landing"
+    schema = "value string, topic_partition int, topic_offset long, publish_time timestamp"
+    spark.createDataFrame(first, schema).coalesce(1).write.parquet(str(land / "b1"))
+    spark.createDataFrame(late, schema).coalesce(1).write.parquet(str(land / "b2"))
+    import glob
+    import shutil
+    src = tmp_path / "topic"
+    src.mkdir()
+    shutil.copy(glob.glob(str(land / "b1" / "*.parquet"))[0], src / "processed_feed_1.parquet")
+    feed = topic_file_stream(spark, str(src), "processed_feed", max_files_per_trigger=1)
+    counts, ckpt = str(tmp_path / "counts"), str(tmp_path / "ckpt")
+    J.live_sentiment_timeline(feed, ckpt, counts, trigger=DONE).awaitTermination()
+    shutil.copy(glob.glob(str(land / "b2" / "*.parquet"))[0], src / "processed_feed_2.parquet")
+    J.live_sentiment_timeline(topic_file_stream(spark, str(src), "processed_feed", max_files_per_trigger=1),
+                              ckpt, counts, trigger=DONE).awaitTermination()
+    from chatpulse.streaming.sinks import latest_per_key
+    live = {(r.window_start.hour, r.sentimiento): r.n
+            for r in latest_per_key(spark, counts, ["nombre_canal", "window_start", "sentimiento"]).collect()}
+    assert live == {(0, "enojo"): 2, (5, "miedo"): 1}          # the late record is not counted
+    store = str(tmp_path / "store")
+    J.store_ingest_stream(topic_file_stream(spark, str(src), "processed_feed"), str(tmp_path / "ck2"), store,
+                          str(tmp_path / "q"), trigger=DONE).awaitTermination()
+    assert read_batches(spark, store).count() == 4                 # the store keeps it
