@@ -164,3 +164,28 @@ def test_live_timeline_drops_only_late_rows(spark, tmp_path):
     J.store_ingest_stream(topic_file_stream(spark, str(src), "processed_feed"), str(tmp_path / "ck2"), store,
                           str(tmp_path / "q"), trigger=DONE).awaitTermination()
     assert read_batches(spark, store).count() == 4                 # the store keeps it
+
+
+def test_stream_envelope_keeps_keys(spark, tmp_path, joy_lexicon):
+    # input records made up for the test
+    values = ['{"texto":"hola","timestamp":1999,"x":[1,{"y":null}],"error":"e","sentimiento":"s"}',
+              '{"texto":"a","texto":"hola","timestamp":-1500,"autor":null}',
+              '{"texto":"","timestamp":2000,"error":"old"}', '{"texto":"hola"}', "nope"]
+    import datetime as dt
+    rows = [(v, 1, i, dt.datetime(2026, 3, 2)) for i, v in enumerate(values)]
+    spark.createDataFrame(rows, "value string, topic_partition int, topic_offset long, publish_time timestamp") \
+        .coalesce(1).write.parquet(str(tmp_path / "land"))
+    import glob
+    import shutil
+    src = tmp_path / "topic"
+    src.mkdir()
+    shutil.copy(glob.glob(str(tmp_path / "land" / "*.parquet"))[0], src / "chat_topic.parquet")
+    out = str(tmp_path / "processed")
+    J.scoring_stream(topic_file_stream(spark, str(src)), Scorer(joy_lexicon), str(tmp_path / "ck"), out,
+                     trigger=DONE).awaitTermination()
+    got = {r.topic_offset: json.loads(r.value) for r in read_batches(spark, out).collect()}
+    assert got[0] == {"texto": "hola", "timestamp": 1, "x": [1, {"y": None}], "error": "e", "sentimiento": "alegría"}
+    assert got[1] == {"texto": "hola", "timestamp": -2, "autor": None, "sentimiento": "alegría"}
+    assert got[2] == {"texto": "", "timestamp": 2, "error": "HTTP error: 400", "sentimiento": "unknown"}
+    assert got[3] == {"error": "Error: 'timestamp'", "mensaje_original": '{"texto":"hola"}'}
+    assert got[4] == {"error": "Formato JSON inválido", "mensaje_original": "nope"}
