@@ -221,13 +221,16 @@ def _keep_first(key, batches, state):
     yield pd.DataFrame({"topic_partition": [best[1]], "topic_offset": [best[2]], "message_id": [key[0]]})
 
 
-def dedup_records(records: DataFrame, delay: str = "1 hour") -> DataFrame:
+def dedup_records(records: DataFrame, delay: str = "1 hour", first_published: bool = True) -> DataFrame:
     """Drop redelivered copies by message id within an event-time watermark.
 
     Records that are JSON objects with a string message_id and a coercible
-    timestamp take part. Within a micro-batch the first-published copy wins;
-    state for a message id is dropped once the watermark passes its kept
-    event time plus the delay.
+    timestamp take part. With ``first_published`` (the default) the
+    first-published copy wins even inside one micro-batch, and state for a
+    message id is dropped once the watermark passes its kept event time plus
+    the delay; this runs a small Python function per message id. Without it,
+    Spark's own ``dropDuplicatesWithinWatermark`` runs entirely in the JVM
+    (much higher throughput) but keeps an arbitrary copy within a batch.
     """
     parsed = P.with_parsed(records)
     v = F.col("payload")
@@ -237,13 +240,18 @@ def dedup_records(records: DataFrame, delay: str = "1 hour") -> DataFrame:
                     P.string_field(v, "message_id").alias("message_id"),
                     F.timestamp_micros(ts).alias("event_time"))
             .where(F.col("message_id").isNotNull() & F.col("event_time").isNotNull()))
+    if not first_published:
+        return (cand.withWatermark("event_time", delay).dropDuplicatesWithinWatermark(["message_id"])
+                .select("topic_partition", "topic_offset", "message_id"))
     return (cand.withWatermark("event_time", delay).groupBy("message_id")
             .applyInPandasWithState(_keep_first, DEDUP_OUT, DEDUP_STATE, "append",
                                     GroupStateTimeout.EventTimeTimeout))
 
 
-def dedup_stream(records: DataFrame, checkpoint: str, path: str, trigger: Trigger = Trigger()) -> StreamingQuery:
-    w = (dedup_records(records).writeStream.outputMode("append").format("parquet")
+def dedup_stream(records: DataFrame, checkpoint: str, path: str, trigger: Trigger = Trigger(),
+                 first_published: bool = True) -> StreamingQuery:
+    """Run :func:`dedup_records` into a Parquet folder (exactly once through the file sink)."""
+    w = (dedup_records(records, first_published=first_published).writeStream.outputMode("append").format("parquet")
          .option("path", path).option("checkpointLocation", checkpoint))
     return trigger.apply(w).start()
 

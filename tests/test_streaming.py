@@ -189,3 +189,13 @@ def test_stream_envelope_keeps_keys(spark, tmp_path, joy_lexicon):
     assert got[2] == {"texto": "", "timestamp": 2, "error": "HTTP error: 400", "sentimiento": "unknown"}
     assert got[3] == {"error": "Error: 'timestamp'", "mensaje_original": '{"texto":"hola"}'}
     assert got[4] == {"error": "Formato JSON inválido", "mensaje_original": "nope"}
+
+
+def test_fast_dedup_never_repeats_a_message(spark, sf001, tmp_path):
+    out = str(tmp_path / "kept")
+    J.dedup_stream(topic_file_stream(spark, sf001), str(tmp_path / "ck"), out, trigger=DONE,
+                   first_published=False).awaitTermination()
+    fast = spark.read.parquet(out).collect()
+    exact = stream_jobs.stream_dedup_messages(spark, sf001).collect()
+    assert len({r.message_id for r in fast}) == len(fast)
+    assert {r.message_id for r in fast} == {r.message_id for r in exact}
