@@ -23,11 +23,12 @@ LITERAL = "literal"
 UNRECOGNISED = "desconocido"
 FAILED = "unknown"
 
-# Polarity codes (matched on the lowercased label) and their Spanish labels.
-POLARITY_LABELS = [("pos", "positivo"), ("neg", "negativo"), ("neu", "neutral")]
-
-# Emotion and irony labels in match order, and their Spanish labels.
-EMOTION_LABELS = [
+# Substrings of the lowercased raw label and their Spanish labels, in match
+# order (first hit wins). The first three are the polarity codes.
+LABEL_TABLE = [
+    ("pos", "positivo"),
+    ("neg", "negativo"),
+    ("neu", "neutral"),
     ("anger", "enojo"),
     ("joy", "alegría"),
     ("sadness", "tristeza"),
@@ -35,8 +36,9 @@ EMOTION_LABELS = [
     ("disgust", "desagrado"),
     ("surprise", "sorpresa"),
     ("neutral", "neutral"),
+    ("ironic", "irónico"),
 ]
-IRONY_LABEL = ("ironic", "irónico")
+POLARITY_CODES = ("pos", "neg", "neu")
 NOT_IRONIC = "not ironic"
 
 # Spanish labels that only polarity can produce in corrected mode.
@@ -44,20 +46,23 @@ POLARITY_SPANISH = ["positivo", "negativo", "neutral"]
 
 
 def translate_label(label: Column, mode: str = CORRECTED) -> Column:
-    """Spanish label for a raw model label column; null stays null."""
+    """Spanish label for a raw model label column; null stays null.
+
+    Literal mode skips the polarity codes; corrected mode also maps any label
+    containing ``not ironic`` to ``desconocido`` before the ``ironic`` test.
+    """
     if mode not in (CORRECTED, LITERAL):
         raise ValueError(f"unknown label mode {mode!r}")
     low = F.lower(label)
-    rules: list[tuple[Column, str]] = []
-    if mode == CORRECTED:
-        rules += [(low.contains(code), spanish) for code, spanish in POLARITY_LABELS]
-    rules += [(low.contains(code), spanish) for code, spanish in EMOTION_LABELS]
-    if mode == CORRECTED:
-        rules.append((low.contains(NOT_IRONIC), UNRECOGNISED))
-    rules.append((low.contains(IRONY_LABEL[0]), IRONY_LABEL[1]))
     expr = None
-    for cond, value in rules:
-        expr = F.when(cond, F.lit(value)) if expr is None else expr.when(cond, F.lit(value))
+    for code, spanish in LABEL_TABLE:
+        if mode == LITERAL and code in POLARITY_CODES:
+            continue
+        if mode == CORRECTED and code == "ironic":
+            guard = low.contains(NOT_IRONIC)
+            expr = expr.when(guard, F.lit(UNRECOGNISED))
+        cond = low.contains(code)
+        expr = F.when(cond, F.lit(spanish)) if expr is None else expr.when(cond, F.lit(spanish))
     return F.when(label.isNull(), F.lit(None).cast("string")).otherwise(expr.otherwise(F.lit(UNRECOGNISED)))
 
 
