@@ -5,9 +5,9 @@ wins. Two modes exist:
 
 * ``corrected`` (default): polarity codes are recognised, and a label
   containing ``not ironic`` is not mistaken for ``ironic``.
-* ``literal``: the historical behaviour of the streaming job, which lowercased
-  the label before looking for the upper-case polarity codes, so polarity
-  labels were lost as ``desconocido`` and ``not ironic`` became ``irónico``.
+* ``literal``: the labels found in older processed records, where the label
+  was lowercased before looking for the upper-case polarity codes, so polarity
+  labels read ``desconocido`` and ``not ironic`` reads ``irónico``.
 
 ``unknown`` (scoring failed) is never produced here; it is kept distinct from
 ``desconocido`` (a label that was not recognised).
