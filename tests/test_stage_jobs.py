@@ -84,3 +84,12 @@ def test_lookup_join_paths_agree(spark, sf001):
     big = big_rows
     assert sorted(map(tuple, small), key=repr) == sorted(map(tuple, big), key=repr)
     assert len(small) == rows.count()
+
+
+def test_command_line_runner(spark, sf001, tmp_path):
+    from chatpulse.__main__ import find_job, main
+    from chatpulse.plans import dashboards
+    assert find_job("sentiment_distribution") is dashboards.sentiment_distribution
+    out = str(tmp_path / "out")
+    assert main(["community_summary", sf001, "--out", out]) == 0
+    assert spark.read.parquet(out).count() == dashboards.community_summary(spark, sf001).count()
