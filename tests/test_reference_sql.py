@@ -3,7 +3,7 @@ import time
 
 import pytest
 
-from chatpulse.plans import dashboards, scoring_jobs, store_jobs
+from chatpulse.plans import dashboards, scoring_jobs, store_jobs, stream_jobs
 from chatpulse.plans.reference_sql import available, reference_sql
 
 from oracle import assert_same
@@ -11,7 +11,7 @@ from oracle import assert_same
 os.environ["TZ"] = "UTC"
 time.tzset()
 
-MODULES = (dashboards, store_jobs, scoring_jobs)
+MODULES = (dashboards, store_jobs, scoring_jobs, stream_jobs)
 JOBS = {name: next(getattr(m, name) for m in MODULES if hasattr(m, name)) for name in available()}
 
 
