@@ -1,7 +1,7 @@
 WITH raw AS (
     SELECT DISTINCT json_extract_string(body, '$.sentimiento') AS raw_label FROM model_replies
-    WHERE http_status = 200 AND json_valid(body) AND json_type(body) = 'OBJECT'
-      AND json_type(body, '$.sentimiento') = 'VARCHAR'
+    WHERE http_status = 200 AND CASE WHEN json_valid(body) AND CASE WHEN json_valid(body) THEN json_type(body) END = 'OBJECT'
+                                        THEN json_type(body, '$.sentimiento') = 'VARCHAR' END
 )
 SELECT raw_label,
        CASE WHEN contains(lower(raw_label), 'anger') THEN 'enojo' WHEN contains(lower(raw_label), 'joy') THEN 'alegría'

@@ -11,8 +11,8 @@ WITH store_rows AS (
            json_extract_string(value, '$.sentimiento') AS sentimiento,
            json_extract_string(value, '$.error') AS error
     FROM processed_feed
-    WHERE json_valid(value) AND json_type(value) = 'OBJECT' AND json_exists(value, '$.sentimiento')
-      AND json_type(value, '$.timestamp') IN ('BIGINT', 'UBIGINT')
+    WHERE CASE WHEN json_valid(value) AND CASE WHEN json_valid(value) THEN json_type(value) END = 'OBJECT'
+               THEN json_exists(value, '$.sentimiento') AND json_type(value, '$.timestamp') IN ('BIGINT', 'UBIGINT') END
 )
 SELECT message_id, texto, autor, autor_id, nombre_canal, event_time, CAST(event_time AS DATE) AS event_date,
        sentimiento, CASE WHEN sentimiento = 'unknown' THEN 'degraded' ELSE 'ok' END AS status, error

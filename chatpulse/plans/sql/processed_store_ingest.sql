@@ -12,5 +12,5 @@ SELECT topic_partition, topic_offset,
        CASE WHEN json_extract_string(value, '$.sentimiento') = 'unknown' THEN 'degraded' ELSE 'ok' END AS status,
        json_extract_string(value, '$.error') AS error
 FROM processed_feed
-WHERE json_valid(value) AND json_type(value) = 'OBJECT' AND json_exists(value, '$.sentimiento')
-  AND json_type(value, '$.timestamp') IN ('BIGINT', 'UBIGINT')
+WHERE CASE WHEN json_valid(value) AND CASE WHEN json_valid(value) THEN json_type(value) END = 'OBJECT'
+           THEN json_exists(value, '$.sentimiento') AND json_type(value, '$.timestamp') IN ('BIGINT', 'UBIGINT') END

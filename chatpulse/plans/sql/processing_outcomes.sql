@@ -1,10 +1,10 @@
 WITH classified AS (
-    SELECT CASE WHEN value IS NULL OR NOT json_valid(value) OR json_type(value) <> 'OBJECT' THEN 'unparsed'
+    SELECT CASE WHEN coalesce(CASE WHEN json_valid(value) THEN json_type(value) END, '') <> 'OBJECT' THEN 'unparsed'
                 WHEN NOT json_exists(value, '$.sentimiento') THEN 'dead_letter'
                 WHEN json_extract_string(value, '$.sentimiento') = 'unknown' THEN 'degraded'
                 ELSE 'ok' END AS status,
-           CASE WHEN value IS NOT NULL AND json_valid(value) AND json_type(value) = 'OBJECT'
-                 AND json_type(value, '$.error') = 'VARCHAR' THEN json_extract_string(value, '$.error') END AS err
+           CASE WHEN CASE WHEN json_valid(value) THEN json_type(value) END = 'OBJECT'
+                THEN CASE WHEN json_type(value, '$.error') = 'VARCHAR' THEN json_extract_string(value, '$.error') END END AS err
     FROM processed_feed
 )
 SELECT status,
