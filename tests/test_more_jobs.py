@@ -125,3 +125,35 @@ def test_author_sentiment_shift(spark, base):
     got = {(r.autor_id, r.week_start): (r.messages, r.dominant_label, r.prev_label, r.changed)
            for r in dashboards.author_sentiment_shift(spark, base).collect()}
     assert got == expected
+
+
+def test_sessions_with_a_hot_author(spark):
+    import random
+    rng = random.Random(7)
+    t0 = dt.datetime(2026, 3, 2)
+    rows = []
+    # made-up activity: a bot writes a third of all rows with irregular gaps over two days
+    minute = 0.0
+    for _ in range(1500):
+        minute += rng.choice([0.5, 3, 12, 29, 30, 31, 45, 90])
+        rows.append(("bot", f"c{rng.randrange(4)}", t0 + dt.timedelta(minutes=minute)))
+    for i in range(3000):
+        rows.append((f"u{i % 300}", f"c{rng.randrange(9)}", t0 + dt.timedelta(minutes=rng.randrange(0, 2880))))
+    df = spark.createDataFrame(rows, "autor_id string, nombre_canal string, event_time timestamp").repartition(13)
+    expected = {}
+    by_author = {}
+    for a, c, t in rows:
+        by_author.setdefault(a, []).append((t, c))
+    for a, evs in by_author.items():
+        evs.sort()
+        start, last, n, chans = evs[0][0], evs[0][0], 0, set()
+        for t, c in evs:
+            if t - last > dt.timedelta(minutes=30):
+                expected[(a, start)] = (last, n, len(chans))
+                start, n, chans = t, 0, set()
+            last, n = t, n + 1
+            chans.add(c)
+        expected[(a, start)] = (last, n, len(chans))
+    got = {(r.autor_id, r.session_start): (r.session_end, r.messages, r.channels)
+           for r in C.author_chat_sessions(spark, df).collect()}
+    assert got == expected
