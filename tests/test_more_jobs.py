@@ -157,3 +157,22 @@ def test_sessions_with_a_hot_author(spark):
     got = {(r.autor_id, r.session_start): (r.session_end, r.messages, r.channels)
            for r in C.author_chat_sessions(spark, df).collect()}
     assert got == expected
+
+
+def test_top_n_with_a_hot_channel(spark):
+    import random
+    from pyspark.sql import functions as F
+    from chatpulse.operators.metrics import top_n_per_group
+    rng = random.Random(3)
+    # made-up counts: one channel with 5000 candidates (many tied), two small ones
+    rows = [("hot", f"a{i:05d}", rng.randrange(1, 40)) for i in range(5000)]
+    rows += [(ch, f"b{i}", rng.randrange(1, 5)) for ch in ("x", "y") for i in range(7)]
+    df = spark.createDataFrame(rows, "ch string, who string, n long").repartition(9)
+    got = {(r.ch, r.rank): (r.who, r.n) for r in
+           top_n_per_group(df, "ch", [F.col("n").desc(), F.col("who")], 10).collect()}
+    expected = {}
+    for ch in ("hot", "x", "y"):
+        ranked = sorted((r for r in rows if r[0] == ch), key=lambda r: (-r[2], r[1]))[:10]
+        for i, r in enumerate(ranked, 1):
+            expected[(ch, i)] = (r[1], r[2])
+    assert got == expected
