@@ -145,3 +145,26 @@ def test_remote_endpoint_fallbacks(spark, tmp_path):
     assert out["nulo"].status == "dead_letter" and out["nulo"].error.startswith("Error: ")
     assert (out["caido"].status, out["caido"].sentimiento, out["caido"].error) == ("degraded", "unknown", "HTTP error: 503")
     assert out["lento"].status == "degraded" and out["lento"].error.startswith("Error de conexión: ")
+
+
+def test_merge_with_a_hot_message_id(spark):
+    import datetime as dt
+    import random
+    rng = random.Random(11)
+    t0 = dt.datetime(2026, 3, 2)
+    rows = []
+    # made-up processed records: one message redelivered 3000 times, plus 2000 single ones
+    for i in range(3000):
+        pub = t0 + dt.timedelta(seconds=rng.randrange(0, 50))
+        label = rng.choice(["enojo", "miedo", "unknown"])
+        rows.append((json.dumps({"message_id": "hot", "timestamp": 1772409600000 + i, "sentimiento": label}),
+                     rng.randrange(3), i, pub))
+    for i in range(2000):
+        rows.append((json.dumps({"message_id": f"m{i}", "timestamp": 1772409600000, "sentimiento": "miedo"}),
+                     0, 10_000 + i, t0))
+    feed = spark.createDataFrame(rows, "value string, topic_partition int, topic_offset long, publish_time timestamp")
+    best = max((r for r in rows if '"hot"' in r[0]), key=lambda r: (r[3], r[1], r[2]))
+    merged = {r.message_id: r for r in S.current_store(feed.repartition(16)).collect()}
+    assert len(merged) == 2001
+    assert merged["hot"].sentimiento == json.loads(best[0])["sentimiento"]
+    assert merged["hot"].event_time == dt.datetime(2026, 3, 2) + dt.timedelta(milliseconds=json.loads(best[0])["timestamp"] - 1772409600000)
