@@ -116,3 +116,15 @@ def test_prior_max_is_partition_independent(spark):
     for slices in (1, 3, 16):
         got = {r.topic_offset: r.prior_max for r in prior_max(spark, df, "v", slices=slices).collect()}
         assert got == expected
+
+
+def test_hot_handle_graph(spark):
+    # made-up store rows: 2000 authors all mention the same bot, a few mention each other
+    rows = [("bot", "El Bot", "hola a todos")]
+    rows += [(f"u{i}", f"user {i}", f"@ElBot saludos @user{(i + 1) % 5}") for i in range(2000)]
+    store_rows = spark.createDataFrame(rows, "autor_id string, autor string, texto string").repartition(11)
+    edges = {(r.src, r.dst): r.w for r in G.mention_edges(store_rows).collect()}
+    assert edges == {k: float(v) for k, v in brute_edges(store_rows.collect()).items()}
+    assert sum(1 for (_s, d) in edges if d == "bot") == 2000
+    comps = {r.autor_id: (r.component, r.size) for r in G.mention_components(spark, G.mention_edges(store_rows)).collect()}
+    assert set(comps.values()) == {("bot", 2001)}
