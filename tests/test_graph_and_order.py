@@ -128,3 +128,16 @@ def test_hot_handle_graph(spark):
     assert sum(1 for (_s, d) in edges if d == "bot") == 2000
     comps = {r.autor_id: (r.component, r.size) for r in G.mention_components(spark, G.mention_edges(store_rows)).collect()}
     assert set(comps.values()) == {("bot", 2001)}
+
+
+def test_prior_max_with_a_hot_publish_time(spark):
+    from chatpulse.operators.ordered import prior_max
+    # made-up records: a third share one publish time (a burst), the rest spread out
+    rows = [(100 if i % 3 == 0 else i, i % 4, i, float((i * 7919) % 1009)) for i in range(3000)]
+    df = spark.createDataFrame(rows, "publish_time long, topic_partition int, topic_offset long, v double")
+    expected, best = {}, None
+    for r in sorted(rows, key=lambda r: (r[0], r[1], r[2])):
+        expected[r[2]] = best
+        best = r[3] if best is None else max(best, r[3])
+    got = {r.topic_offset: r.prior_max for r in prior_max(spark, df, "v", slices=8).collect()}
+    assert got == expected
