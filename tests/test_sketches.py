@@ -93,3 +93,20 @@ def test_latency_quantiles_rank_bound(spark, data_root):
         assert r.n == len(vals)
         for q, v in ((0.5, r.p50), (0.95, r.p95), (0.99, r.p99)):
             assert _rank_ok(vals, v, q), (r.status_class, q, v)
+
+
+def test_heavy_hitters_with_a_third_on_one_key(spark):
+    import random
+    rng = random.Random(5)
+    # made-up author ids: one bot with a third of the rows, 20000 others drawn at random
+    ids = ["bot"] * 20000 + [f"u{rng.randrange(20000)}" for _ in range(40000)]
+    rng.shuffle(ids)
+    df = spark.createDataFrame([(a,) for a in ids], "autor_id string").repartition(16)
+    n = len(ids)
+    true = {}
+    for a in ids:
+        true[a] = true.get(a, 0) + 1
+    got = K.heavy_hitters(df, "autor_id").collect()
+    assert got[0].autor_id == "bot" and got[0].rank == 1
+    for r in got:
+        assert true[r.autor_id] - 0.001 * n <= r.estimate <= true[r.autor_id]
