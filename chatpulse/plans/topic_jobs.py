@@ -140,7 +140,7 @@ def dead_letter_reprocess(spark: SparkSession, base: str) -> DataFrame:
                       f"{folder}/store", "event_date")
     out.where(F.col("status") == E.DEAD_LETTER).select(
         "topic_partition", "topic_offset", "error", F.col("original").alias("mensaje_original")
-    ).write.mode("overwrite").parquet(f"{folder}/quarantine")
+    ).write.parquet(f"{folder}/quarantine")
     return out.select("topic_partition", "topic_offset", "old_error", "status", "sentimiento",
                       F.col("error").alias("new_error"))
 

@@ -5,14 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def write_partitioned(df: DataFrame, path: str, by: str, mode: str = "overwrite") -> str:
-    """Write ``df`` as Parquet partitioned by ``by``; returns ``path``."""
+def write_partitioned(df: DataFrame, path: str, by: str, mode: str = "errorifexists") -> str:
+    """Write ``df`` as Parquet partitioned by ``by`` into a new folder; returns ``path``.
+
+    By default an existing ``path`` is an error, so nothing already there is replaced.
+    """
     df.write.mode(mode).partitionBy(by).parquet(path)
     return path
 
 
 def overwrite_partitions(df: DataFrame, path: str, by: str) -> str:
-    """Replace only the ``by`` partitions present in ``df``; other partitions stay as they are."""
+    """Replace only the ``by`` partitions present in ``df``; other partitions stay as they are.
+
+    This is a backfill: the caller names a table it owns and asks for the
+    covered partitions to be replaced.
+    """
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(by).parquet(path))
     return path

@@ -265,7 +265,7 @@ def publish_stream(raw: DataFrame, checkpoint: str, path: str, trigger: Trigger
 
 
 def compact_upserted_store(log: DataFrame, store_path: str) -> str:
-    """Write the current store of an upsert log as a date-partitioned snapshot.
+    """Write the current store of an upsert log as a date-partitioned snapshot in a new folder.
 
     Run periodically (say nightly) so readers scan one row per message id
     instead of re-merging the whole log; later batches keep appending to the
@@ -274,5 +274,5 @@ def compact_upserted_store(log: DataFrame, store_path: str) -> str:
     """
     # the snapshot keeps each row's publish order so newer log rows can merge over it
     snapshot = S.merge_latest(log, S.STORE_COLUMNS + S.PUBLISH_ORDER)
-    snapshot.write.mode("overwrite").partitionBy("event_date").parquet(store_path)
+    snapshot.write.partitionBy("event_date").parquet(store_path)
     return store_path
