@@ -89,27 +89,37 @@ def _rank_step(ranks: DataFrame, trans: DataFrame, n: int, d: float, dm: float)
     return agg.select(F.col("k").alias("id"), "dangling", r.alias("r"), "prev")
 
 
-def mention_components(spark: SparkSession, edges: DataFrame, max_steps: int = MAX_STEPS) -> DataFrame:
-    """Connected components of the undirected mention graph, labelled by least member id.
-
-    Label propagation: each node repeatedly takes the least label among itself
-    and its neighbours until no label changes (steps = graph diameter).
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """Rows (id, component) for every node of an undirected edge list; the least member id names a component.
+
+    Alternating star contraction: one half-step points every greater neighbour
+    of a node at the node's least neighbour, the other does the same among
+    lesser neighbours, until the edge list is a set of stars. The number of
+    rounds grows with the logarithm of the graph's size, not with its width,
+    and there is no step limit. Self-loops and null ends are ignored.
     """
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    und = (edges.select("src", "dst")
-           .union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct())
-    und = _cut(spark, und.repartition(parts, "src"))
-    labels = _cut(spark, und.select(F.col("src").alias("id")).distinct().withColumn("c", F.col("id")))
-    for _ in range(max_steps):
-        spread = labels.join(und, labels["id"] == und["src"], "left")
-        items = F.array(F.struct(F.col("dst").alias("k"), F.col("c").alias("c"), F.lit(None).cast("string").alias("old")),
-                        F.struct(F.col("id").alias("k"), F.col("c").alias("c"), F.col("c").alias("old")))
-        moved = (spread.select(F.explode(items).alias("e")).select("e.*").where(F.col("k").isNotNull())
-                 .groupBy("k").agg(F.min("c").alias("c"), F.max("old").alias("old")))
-        labels = _cut(spark, moved.select(F.col("k").alias("id"), "c", "old"))
-        changed = labels.where(F.col("c") != F.col("old")).limit(1).count()
-        labels = labels.select("id", "c")
-        if changed == 0:
-            break
-    sizes = labels.groupBy("c").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "c").select(F.col("id").alias("autor_id"), F.col("c").alias("component"), "size")
+    spark = edges.sparkSession
+    pairs = edges.select(F.greatest(src, dst).alias("u"), F.least(src, dst).alias("v")).where("u != v")
+    pairs, seen = _cut(spark, pairs.distinct()), None
+    while True:
+        state = pairs.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v"))).first()
+        if state == seen:
+            return (pairs.select(F.col("u").alias("id"), F.col("v").alias("component"))
+                    .union(pairs.select("v", "v")).distinct())
+        seen = state
+        both = pairs.union(pairs.select("v", "u"))
+        least = both.groupBy("u").agg(F.min("v").alias("m")).select(F.col("u").alias("k"), F.least("u", "m").alias("m"))
+        large = (both.join(least, F.col("u") == F.col("k")).where("v > u")
+                 .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
+        least = large.groupBy("u").agg(F.min("v").alias("m")).select(F.col("u").alias("k"), "m")
+        moved = large.join(least, F.col("u") == F.col("k"))
+        small = moved.select(F.explode(F.array(F.struct(F.col("v").alias("u"), F.col("m").alias("v")),
+                                               F.struct("u", F.col("m").alias("v")))).alias("e")).select("e.*")
+        pairs = _cut(spark, small.where("u != v").distinct())
+
+
+def mention_components(edges: DataFrame) -> DataFrame:
+    """Connected components of the undirected mention graph, labelled by least member id."""
+    labels = connected_components(edges)
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "component").select(F.col("id").alias("autor_id"), "component", "size")

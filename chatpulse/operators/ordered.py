@@ -12,10 +12,11 @@ so slice numbers stay fixed even if a task is retried.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chatpulse.session import checkpoint_root
+from chatpulse.sources.sinks import land
 
 PUBLISH_ORDER = ["publish_time", "topic_partition", "topic_offset"]
 
@@ -53,3 +54,21 @@ def behind_watermark(spark: SparkSession, records: DataFrame, delay_minutes: int
     lag_us = F.unix_micros("prior_max") - F.unix_micros("event_time")
     lag_s = F.call_function("div", lag_us, F.lit(1_000_000)) - F.when(lag_us % 1_000_000 < 0, 1).otherwise(0)
     return marked.withColumn("behind", behind).withColumn("lag_s", F.when(behind, lag_s))
+
+
+def row_index(df: DataFrame, order: list[Column], name: str = "row_index") -> DataFrame:
+    """Add ``name`` = position of each row in the global ``order``, from 0, without a single-task sort.
+
+    The rows are range-partitioned into slices; each slice numbers its own rows
+    and adds the number of rows in the slices before it.
+    """
+    slices = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sliced = land(df.repartitionByRange(slices, *order).sortWithinPartitions(*order)
+                  .withColumn("_place", F.monotonically_increasing_id()), "row-index")
+    sliced = sliced.withColumn("_slice", F.shiftright("_place", 33))
+    counts = sliced.groupBy("_slice").agg(F.count(F.lit(1)).alias("_rows"))
+    before = F.sum("_rows").over(Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1))
+    counts = counts.select("_slice", F.coalesce(before, F.lit(0)).alias("_before"))
+    return (sliced.join(F.broadcast(counts), "_slice")  # one row per slice
+            .withColumn(name, F.col("_place").bitwiseAND(F.lit((1 << 33) - 1)) + F.col("_before"))
+            .drop("_slice", "_place", "_before"))

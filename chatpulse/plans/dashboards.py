@@ -165,7 +165,7 @@ def mention_graph_rank(spark: SparkSession, base: str) -> DataFrame:
 def mention_components(spark: SparkSession, base: str) -> DataFrame:
     """Connected groups of authors linked by @-mentions."""
     start(spark)
-    return G.mention_components(spark, G.mention_edges(store(spark, base, ["autor_id", "autor", "texto"])))
+    return G.mention_components(G.mention_edges(store(spark, base, ["autor_id", "autor", "texto"])))
 
 
 def author_sentiment_shift(spark: SparkSession, base: str) -> DataFrame:

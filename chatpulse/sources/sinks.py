@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from chatpulse.session import run_folder
+
 
 def write_partitioned(df: DataFrame, path: str, by: str, mode: str = "errorifexists") -> str:
     """Write ``df`` as Parquet partitioned by ``by`` into a new folder; returns ``path``.
@@ -35,3 +37,15 @@ def write_kafka_topic(values: DataFrame, servers: str, topic: str) -> None:
     """Publish a ``value`` column to a Kafka topic (needs the Kafka connector on the classpath)."""
     (values.selectExpr("CAST(value AS STRING) AS value").write.format("kafka")
      .option("kafka.bootstrap.servers", servers).option("topic", topic).save())
+
+
+def land(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` into a new folder of the shared checkpoint folder and read it back.
+
+    This cuts the lineage at a copy that outlives any executor, fixes the rows
+    for every later read, and tells the planner the table's exact size, so
+    small results are broadcast only when they are below Spark's own threshold.
+    """
+    path = run_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

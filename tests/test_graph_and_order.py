@@ -80,7 +80,7 @@ def test_components_match_union_find(spark, store_rows):
     for node in {u for e in edges for u in e}:
         groups.setdefault(find(node), []).append(node)
     expected = {m: (min(g), len(g)) for g in groups.values() for m in g}
-    got = {r.autor_id: (r.component, r.size) for r in G.mention_components(spark, G.mention_edges(store_rows)).collect()}
+    got = {r.autor_id: (r.component, r.size) for r in G.mention_components(G.mention_edges(store_rows)).collect()}
     assert got == expected
 
 
@@ -126,7 +126,7 @@ def test_hot_handle_graph(spark):
     edges = {(r.src, r.dst): r.w for r in G.mention_edges(store_rows).collect()}
     assert edges == {k: float(v) for k, v in brute_edges(store_rows.collect()).items()}
     assert sum(1 for (_s, d) in edges if d == "bot") == 2000
-    comps = {r.autor_id: (r.component, r.size) for r in G.mention_components(spark, G.mention_edges(store_rows)).collect()}
+    comps = {r.autor_id: (r.component, r.size) for r in G.mention_components(G.mention_edges(store_rows)).collect()}
     assert set(comps.values()) == {("bot", 2001)}
 
 
