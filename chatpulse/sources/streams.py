@@ -9,31 +9,39 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from chatpulse.sources.tables import RAW_CHAT_SCHEMA, TOPIC_SCHEMA
+from chatpulse.sources.tables import RAW_CHAT_SCHEMA, TOPIC_SCHEMA, table_path
 
 
-def topic_file_stream(spark: SparkSession, base: str, name: str = "chat_topic",
-                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the landed topic files ``<name>.parquet`` (and later arrivals) under ``base``.
+def table_stream(spark: SparkSession, base: str, name: str, schema: StructType | None = None,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the table ``name`` under ``base``, and files that arrive in it later.
 
-    ``max_files_per_trigger`` caps the input of each micro-batch (off by
-    default); it changes batch boundaries, never the result.
+    A table is a folder of part files or a single file. ``max_files_per_trigger``
+    caps the input of each micro-batch (off by default); it changes batch
+    boundaries, never the result.
     """
-    reader = (spark.readStream.schema(TOPIC_SCHEMA)
-              .option("pathGlobFilter", f"{name}*.parquet"))
+    path = table_path(base, name)
+    stored = (spark.read.schema(schema) if schema else spark.read).parquet(path)
+    reader = spark.readStream.schema(stored.schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(base)
+    if any(f.endswith(f"/{name}.parquet") for f in stored.inputFiles()[:1]):  # the source takes folders only
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base)
+    return reader.parquet(path)
+
+
+def topic_file_stream(spark: SparkSession, base: str, name: str = "chat_topic",
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the landed records of a topic."""
+    return table_stream(spark, base, name, TOPIC_SCHEMA, max_files_per_trigger)
 
 
 def raw_chat_file_stream(spark: SparkSession, base: str, name: str = "chat_raw",
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream landed raw chat items with the declared nested schema."""
-    reader = spark.readStream.schema(RAW_CHAT_SCHEMA).option("pathGlobFilter", f"{name}*.parquet")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(base)
+    return table_stream(spark, base, name, RAW_CHAT_SCHEMA, max_files_per_trigger)
 
 
 def kafka_topic_stream(spark: SparkSession, servers: str, topic: str, starting_offsets: str = "latest",

@@ -8,6 +8,9 @@ writes themselves are at-least-once. Readers drop the ``batch_id`` column.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,3 +37,19 @@ def latest_per_key(spark: SparkSession, path: str, key: list[str]) -> DataFrame:
     others = [c for c in df.columns if c not in key and c != BATCH]
     latest = df.groupBy(*key).agg(F.max_by(F.struct(*others), F.col(BATCH)).alias("_r"))
     return latest.select(*key, *[F.col(f"_r.{c}").alias(c) for c in others])
+
+
+@contextmanager
+def disk_backed_state(spark: SparkSession) -> Iterator[None]:
+    """Queries started inside keep their keyed state in RocksDB on disk, with bounded memory per executor."""
+    store = "spark.sql.streaming.stateStore"
+    wanted = {f"{store}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+              f"{store}.rocksdb.boundedMemoryUsage": "true", f"{store}.rocksdb.maxMemoryUsageMB": "256"}
+    before = {key: spark.conf.get(key, None) for key in wanted}
+    try:
+        for key, value in wanted.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
