@@ -21,7 +21,6 @@ from chatpulse.session import checkpoint_root
 
 DAMPING = 0.85
 TOLERANCE = 1e-10
-MAX_STEPS = 2000
 
 
 def mention_edges(store: DataFrame) -> DataFrame:
@@ -43,7 +42,7 @@ def _cut(spark: SparkSession, df: DataFrame) -> DataFrame:
 
 
 def mention_rank(spark: SparkSession, edges: DataFrame, damping: float = DAMPING,
-                 tolerance: float = TOLERANCE, max_steps: int = MAX_STEPS) -> DataFrame:
+                 tolerance: float = TOLERANCE) -> DataFrame:
     """Stationary rank with uniform teleport and dangling mass spread evenly.
 
     r(v) = (1-d)/N + d * (sum_{u->v} r(u) w(u,v) / out(u) + sum_{dangling u} r(u) / N),
@@ -65,7 +64,7 @@ def mention_rank(spark: SparkSession, edges: DataFrame, damping: float = DAMPING
         return nodes.select(F.col("id").alias("autor_id"), F.lit(0.0).alias("rank"))
     ranks = _cut(spark, nodes.select("id", "dangling", F.lit(1.0 / n).alias("r"), F.lit(None).cast("double").alias("prev")))
     dm = ranks.where("dangling").agg(F.sum("r")).first()[0] or 0.0
-    for _ in range(max_steps):
+    while True:  # each step shrinks the change by ``damping`` at least
         ranks = _cut(spark, _rank_step(ranks, trans, n, damping, dm))
         stats = ranks.agg(F.sum(F.when(F.col("dangling"), F.col("r")).otherwise(0.0)).alias("dm"),
                           F.max(F.abs(F.col("r") - F.col("prev"))).alias("delta")).first()

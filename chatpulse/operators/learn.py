@@ -1,11 +1,10 @@
 """Learned scoring models trained on annotated chat texts with Spark ML.
 
 Each task (emotion, irony, polarity) is a pipeline of word counts
-(:func:`chatpulse.functions.text.words`, vocabulary fit on the training split
-only), IDF weighting and multinomial logistic regression. Predictions depend
+(:func:`chatpulse.functions.text.words`, hashed into a fixed width), IDF weighting and multinomial logistic regression. Predictions depend
 on the text alone, so equal texts get equal labels. The three models chain
 into the same cascade as the lexicon: emotion unless ``others``, else irony if
-``ironic``, else polarity — later models only score the rows left undecided.
+``ironic``, else polarity.
 """
 
 from __future__ import annotations
@@ -14,7 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IDF, CountVectorizer, IndexToString, StringIndexer
+from pyspark.ml.feature import IDF, HashingTF, IndexToString, StringIndexer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,6 +32,10 @@ def normalized_label(task: str) -> Column:
     return F.upper(raw) if task == "polarity" else F.lower(raw)
 
 
+#: Width of the hashed word counts. It bounds the model, whatever the vocabulary.
+WORD_FEATURES = 1 << 16
+
+
 @dataclass
 class TaskModel:
     task: str
@@ -64,8 +67,8 @@ def train_task(annotations: DataFrame, task: str, balance: bool = False, reg: fl
         train = train.withColumn("_w", F.lit(1.0))
     indexer = StringIndexer(inputCol="_y", outputCol="_label", stringOrderType="alphabetAsc")
     stages = [
-        CountVectorizer(inputCol="_words", outputCol="_tf", minDF=2.0),
-        IDF(inputCol="_tf", outputCol="_x"),
+        HashingTF(inputCol="_words", outputCol="_tf", numFeatures=WORD_FEATURES),
+        IDF(inputCol="_tf", outputCol="_x", minDocFreq=2),
         indexer,
         LogisticRegression(featuresCol="_x", labelCol="_label", weightCol="_w", maxIter=max_iter, regParam=reg,
                            family="multinomial"),
@@ -98,13 +101,13 @@ class LearnedCascade:
                               train_task(annotations, "polarity"))
 
     def label(self, df: DataFrame, text: str = "texto", out: str = "label") -> DataFrame:
-        """Cascade label per row; irony and polarity models only score undecided rows."""
-        e = self.emotion.predict(df, text, "_e")
-        decided = e.where(F.col("_e") != "others").withColumn(out, F.col("_e")).drop("_e")
-        rest = self.irony.predict(e.where(F.col("_e") == "others").drop("_e"), text, "_i")
-        ironic = rest.where(F.col("_i") == "ironic").withColumn(out, F.col("_i")).drop("_i")
-        pol = self.polarity.predict(rest.where(F.col("_i") != "ironic").drop("_i"), text, out)
-        return decided.unionByName(ironic).unionByName(pol)
+        """Cascade label per row: the emotion unless ``others``, else ``ironic``, else the polarity.
+
+        All three models run in one pass over ``df``, which is read once.
+        """
+        scored = self.polarity.predict(self.irony.predict(self.emotion.predict(df, text, "_e"), text, "_i"), text, "_p")
+        label = F.when(F.col("_e") != "others", F.col("_e")).when(F.col("_i") == "ironic", F.col("_i")).otherwise(F.col("_p"))
+        return scored.withColumn(out, label).drop("_e", "_i", "_p")
 
 
 def gold_cascade_label() -> Column:

@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 
 from chatpulse.functions import labels
 from chatpulse.functions.text import words
+from chatpulse.sources.sinks import land
 
 EMOTION, IRONY, POLARITY = "emotion", "irony", "polarity"
 OTHERS = "others"
@@ -157,23 +158,27 @@ def polarity_label(score: Column) -> Column:
 def cascade_by_join(df: DataFrame, key: list[str], text: str, lexicon: DataFrame) -> DataFrame:
     """Cascade label and stage per ``key`` row of ``df``, for lexicons of any size.
 
-    Returns ``key`` columns plus ``emotion``, ``ironic``, ``score``, ``label``
-    and ``stage``. Rows with null text get null results.
+    Returns ``key`` columns plus ``emotion``, ``ironic``, ``score``,
+    ``in_polarity`` (whether any polarity term matched), ``label`` and
+    ``stage``. Rows with null text get null results.
     """
-    comp = compiled_lexicon(lexicon)
+    # landed, so that the planner knows its size and broadcasts it when it can
+    comp = land(compiled_lexicon(lexicon), "lexicon")
     toks = (df.select(*key, F.explode_outer(words(F.col(text))).alias("term"),
                       F.col(text).isNull().alias("_null_text")))
     hits = toks.join(comp, "term", "left")
     agg = (hits.groupBy(*key)
            .agg(F.first("_null_text").alias("_null_text"),
                 F.min(F.when(F.col("task") == EMOTION, F.col("best"))).alias("_best"),
-                F.max(F.col("task") == IRONY).alias("_ironic"),
+                F.max(F.col("task") == IRONY).alias("_ironic"), F.max(F.col("task") == POLARITY).alias("_polar"),
                 F.sum(F.when(F.col("task") == POLARITY, F.col("weight")).otherwise(0)).cast("int").alias("_score")))
     null_text = F.col("_null_text")
     emotion = F.when(~null_text, F.coalesce(F.col("_best.label"), F.lit(OTHERS)))
     ironic = F.when(~null_text, F.coalesce(F.col("_ironic"), F.lit(False)))
     score = F.when(~null_text, F.col("_score"))
-    out = agg.select(*key, emotion.alias("emotion"), ironic.alias("ironic"), score.alias("score"))
+    polar = F.when(~null_text, F.coalesce(F.col("_polar"), F.lit(False)))
+    out = agg.select(*key, emotion.alias("emotion"), ironic.alias("ironic"), score.alias("score"),
+                     polar.alias("in_polarity"))
     label = (F.when(F.col("emotion") != OTHERS, F.col("emotion"))
              .when(F.col("ironic"), F.lit(IRONIC))
              .otherwise(polarity_label(F.col("score"))))
@@ -193,6 +198,19 @@ class Scorer:
         except LexiconTooLarge:
             self.inline = None
 
+    def with_models(self, df: DataFrame, text: str, key: list[str]) -> DataFrame:
+        """Add what each model alone says of column ``text``: ``emotion``, ``ironic``, ``score``, ``in_polarity``.
+
+        ``key`` must identify rows uniquely.
+        """
+        if self.inline is None:
+            models = cascade_by_join(df, key, text, self.lexicon).drop("label", "stage")
+            return df.join(models, key)
+        toks = F.col("_words")
+        return df.withColumn("_words", words(F.col(text))).withColumns({
+            "emotion": self.inline.emotion_of(toks), "ironic": self.inline.ironic_of(toks),
+            "score": self.inline.score_of(toks), "in_polarity": self.inline.hits_polarity(toks)}).drop("_words")
+
     def with_cascade(self, df: DataFrame, text: str, key: list[str], mode: str = labels.CORRECTED,
                      score_when: Column | None = None) -> DataFrame:
         """Add ``label``, ``stage`` and ``sentimiento`` for column ``text``.

@@ -28,12 +28,16 @@ CASCADE_TYPE = T.StructType([
     T.StructField("error", T.StringType()),
 ])
 
+PIECE_TOKENS, PIECE_OVERLAP = 512, 64
+
 _LOADED: dict[str, TextModel] = {}
 
 
 def onnx_text_classifier(folder: str) -> TextModel:
     """A sequence classifier exported to ONNX: ``model.onnx``, ``tokenizer.json`` and
-    ``config.json`` (with ``id2label``) in ``folder``. Loaded once per Python worker."""
+    ``config.json`` (with ``id2label``) in ``folder``. Loaded once per Python worker.
+
+    Long texts are scored in overlapping pieces; the mean of their scores decides."""
     if folder in _LOADED:
         return _LOADED[folder]
     import onnxruntime
@@ -41,20 +45,23 @@ def onnx_text_classifier(folder: str) -> TextModel:
 
     session = onnxruntime.InferenceSession(os.path.join(folder, "model.onnx"))
     tokenizer = Tokenizer.from_file(os.path.join(folder, "tokenizer.json"))
-    tokenizer.enable_truncation(512)
+    tokenizer.enable_truncation(PIECE_TOKENS, stride=PIECE_OVERLAP)
     tokenizer.enable_padding()
     with open(os.path.join(folder, "config.json"), encoding="utf-8") as fh:
         id2label = {int(k): v for k, v in json.load(fh)["id2label"].items()}
     inputs = {i.name for i in session.get_inputs()}
 
     def predict(texts: list[str]) -> list[str]:
-        enc = tokenizer.encode_batch(texts)
+        pieces = [[e, *e.overflowing] for e in tokenizer.encode_batch(texts)]
+        enc = [e for piece in pieces for e in piece]
         feed = {"input_ids": np.array([e.ids for e in enc], dtype=np.int64),
                 "attention_mask": np.array([e.attention_mask for e in enc], dtype=np.int64)}
         if "token_type_ids" in inputs:
             feed["token_type_ids"] = np.array([e.type_ids for e in enc], dtype=np.int64)
         logits = session.run(None, {k: v for k, v in feed.items() if k in inputs})[0]
-        return [id2label[int(i)] for i in logits.argmax(axis=1)]
+        starts = np.cumsum([0, *map(len, pieces)])[:-1]
+        means = np.add.reduceat(logits, starts) / np.array([[len(p)] for p in pieces])
+        return [id2label[int(i)] for i in means.argmax(axis=1)]
 
     _LOADED[folder] = predict
     return predict
@@ -109,7 +116,7 @@ def cascade_udf(load_models: Callable[[], tuple[TextModel, TextModel, TextModel]
                 todo = np.array(nxt, dtype=np.int64)
             yield pd.DataFrame({"label": label, "stage": stage, "error": error})
 
-    return score
+    return score.asNondeterministic()  # else a filter on the result could run the models twice
 
 
 def lexicon_text_models(emotion: dict, irony: frozenset, polarity: dict):
@@ -184,4 +191,4 @@ def remote_udf(url: str, timeout: float = 5.0, session_factory: Callable | None
         finally:
             session.close()
 
-    return call
+    return call.asNondeterministic()  # else a filter on the result could send each request twice

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chatpulse.session import checkpoint_root
+from chatpulse.sources.sinks import land
 
 CHANNEL = "nombre_canal"
 
@@ -42,28 +42,28 @@ def merged_author_estimate(daily: DataFrame) -> DataFrame:
         F.hll_sketch_estimate(F.hll_union_agg("sketch", True)).cast("double").alias("approx_authors"))
 
 
-def channel_pairs(channels: DataFrame, name: str = CHANNEL, max_channels: int = 5000) -> DataFrame:
-    """Unordered pairs (channel_a < channel_b) of a channel dimension table.
+PAIR_BLOCKS = 16
 
-    The output has one row per pair by definition, so it grows with the square
-    of the number of channels; the dimension is checked against a bound first.
-    ``channels`` is materialized once (one row per channel, in the shared
-    checkpoint folder) so the size check and the pair grid do not each
-    recompute it from the store.
+
+def channel_pairs(channels: DataFrame, name: str = CHANNEL) -> DataFrame:
+    """Unordered pairs (channel_a < channel_b) of a table with one row per channel.
+
+    The result has one row per pair by definition. The channels are dealt into
+    blocks, and each pair of blocks is one cell of the grid, joined on its own:
+    the grid spreads over many tasks, and no side is broadcast for its count of
+    rows alone.
     """
-    channels = _materialize(channels)
-    n = channels.limit(max_channels + 1).count()
-    if n > max_channels:
-        raise ValueError(f"more than {max_channels} channels; pairwise overlap would not fit")
-    a = channels.select(F.col(name).alias("channel_a"), *[F.col(c).alias(f"{c}_a") for c in channels.columns if c != name])
-    b = channels.select(F.col(name).alias("channel_b"), *[F.col(c).alias(f"{c}_b") for c in channels.columns if c != name])
-    return F.broadcast(a).join(F.broadcast(b), F.col("channel_a") < F.col("channel_b"))
+    channels = land(channels.where(F.col(name).isNotNull()), "channels")
+    block = F.pmod(F.xxhash64(name), F.lit(PAIR_BLOCKS))
+    others = F.explode(F.sequence(F.lit(0), F.lit(PAIR_BLOCKS - 1)))
 
+    def side(letter: str, cell: tuple[str, str]) -> DataFrame:
+        values = [F.col(c).alias(f"{c}_{letter}") for c in channels.columns if c != name]
+        return channels.select(F.col(name).alias(f"channel_{letter}"), *values, block.cast("int").alias(cell[0]),
+                               others.alias(cell[1]))
 
-def _materialize(small: DataFrame) -> DataFrame:
-    """Checkpoint a small derived table (reliable, lineage cut)."""
-    checkpoint_root(small.sparkSession)
-    return small.checkpoint(eager=True)
+    a, b = side("a", ("_row", "_column")), side("b", ("_column", "_row"))
+    return a.join(b, ["_row", "_column"]).where("channel_a < channel_b").drop("_row", "_column")
 
 
 def audience_overlap(store: DataFrame) -> DataFrame:
@@ -73,9 +73,8 @@ def audience_overlap(store: DataFrame) -> DataFrame:
     counts then come from a self-join on the author, whose fan-out per author is
     bounded by the number of channels that author uses (not by message volume).
     """
-    members = (store.where(F.col(CHANNEL).isNotNull() & F.col("autor_id").isNotNull())
-               .select(CHANNEL, "autor_id").distinct())
-    sizes = store.where(F.col(CHANNEL).isNotNull()).groupBy(CHANNEL).agg(F.countDistinct("autor_id").alias("size"))
+    members = land(store.where(F.col(CHANNEL).isNotNull()).select(CHANNEL, "autor_id").distinct(), "members")
+    sizes = members.groupBy(CHANNEL).agg(F.count("autor_id").alias("size"))
     x = members.select(F.col("autor_id"), F.col(CHANNEL).alias("channel_a"))
     y = members.select(F.col("autor_id"), F.col(CHANNEL).alias("channel_b"))
     shared = (x.join(y, "autor_id").where(F.col("channel_a") < F.col("channel_b"))

@@ -25,9 +25,9 @@ STORE_COLUMNS = ["message_id", "texto", "autor", "autor_id", "nombre_canal", "ev
 INGEST_COLUMNS = ["topic_partition", "topic_offset"] + STORE_COLUMNS
 PUBLISH_ORDER = ["publish_time", "topic_partition", "topic_offset"]
 
-# Millisecond range of timestamps representable as calendar instants (years 1 to 9999).
-MIN_MS = -62135596800000
-MAX_MS = 253402300799999
+# Milliseconds that a timestamp can hold, which counts microseconds in 64 bits.
+MIN_MS = -9223372036854775
+MAX_MS = 9223372036854775
 
 
 def parsed_feed(feed: DataFrame) -> DataFrame:

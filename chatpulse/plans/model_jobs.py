@@ -10,9 +10,8 @@ from chatpulse.functions import labels
 from chatpulse.operators import enrich as E
 from chatpulse.operators import models as MD
 from chatpulse.operators import replies as R
-from chatpulse.operators.lexicon import InlineLexicon
-from chatpulse.plans.common import start
-from chatpulse.sources.tables import read_table, read_topic
+from chatpulse.plans.common import scorer, start
+from chatpulse.sources.tables import read_topic
 
 MODELS_DIR_CONF = "spark.chatpulse.models.dir"
 ANALYZE_URL_CONF = "spark.chatpulse.analyze.url"
@@ -26,29 +25,24 @@ def transformer_cascade_score(spark: SparkSession, base: str) -> DataFrame:
     With ``spark.chatpulse.models.dir`` set, the models are ONNX exports of
     Spanish emotion, irony and sentiment classifiers in its ``emotion``,
     ``irony`` and ``sentiment`` sub-folders. Without it, the offline lexicon
-    runs as the Python backend, so the job still runs end to end; the
-    ``backend`` column says which one produced each label.
+    stands in; the ``backend`` column says which one produced each label.
     """
     start(spark)
     models_dir = spark.conf.get(MODELS_DIR_CONF, None)
+    valid = E.validated(read_topic(spark, base)).where(F.col("status") == E.OK)
     if models_dir:
         def load():
             return tuple(MD.onnx_text_classifier(f"{models_dir}/{t}") for t in TASK_FOLDERS)
-        backend = "onnx"
+        scored = valid.withColumn("_c", MD.cascade_udf(load)(F.col("texto")))
     else:
-        lex = InlineLexicon.load(read_table(spark, base, "lexicon"))
-
-        def load():
-            return MD.lexicon_text_models(lex.emotion, lex.irony, lex.polarity)
-        backend = "lexicon"
-    valid = E.validated(read_topic(spark, base)).where(F.col("status") == E.OK)
-    scored = valid.withColumn("_c", MD.cascade_udf(load)(F.col("texto")))
+        scored = scorer(spark, base).with_cascade(valid, "texto", ["topic_partition", "topic_offset"])
+        scored = scored.withColumn("_c", F.struct("label", "stage", F.lit(None).cast("string").alias("error")))
     failed = F.col("_c.error").isNotNull()
     return scored.select(
         "topic_partition", "topic_offset", "message_id", "nombre_canal",
         F.col("_c.label").alias("label"), F.col("_c.stage").alias("stage"),
         F.when(failed, F.lit(labels.FAILED)).otherwise(labels.translate_label(F.col("_c.label"))).alias("sentimiento"),
-        F.col("_c.error").alias("error"), F.lit(backend).alias("backend"))
+        F.col("_c.error").alias("error"), F.lit("onnx" if models_dir else "lexicon").alias("backend"))
 
 
 def classify_remote_endpoint(spark: SparkSession, base: str, session_factory=None) -> DataFrame:

@@ -19,7 +19,6 @@ from chatpulse.session import run_folder
 from chatpulse.sources.streams import raw_chat_file_stream
 from chatpulse.sources.tables import read_raw_chat, read_table, read_topic
 from chatpulse.streaming.jobs import Trigger, publish_stream
-from chatpulse.functions.text import words
 
 
 def annotated_texts(spark: SparkSession, base: str) -> DataFrame:
@@ -27,36 +26,25 @@ def annotated_texts(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "annotations").select("texto").where(F.col("texto").isNotNull()).distinct()
 
 
-def _models(spark: SparkSession, base: str):
-    sc = scorer(spark, base)
-    if sc.inline is None:
-        raise L.LexiconTooLarge("standalone model jobs need an inline-sized lexicon")
-    return sc.inline
-
-
 def classify_emotion(spark: SparkSession, base: str) -> DataFrame:
     """Emotion model alone over every annotated text."""
     start(spark)
-    lex = _models(spark, base)
-    return annotated_texts(spark, base).select("texto", lex.emotion_of(words(F.col("texto"))).alias("emotion"))
+    scored = scorer(spark, base).with_models(annotated_texts(spark, base), "texto", ["texto"])
+    return scored.select("texto", "emotion")
 
 
 def classify_irony(spark: SparkSession, base: str) -> DataFrame:
     """Irony model alone over every annotated text."""
     start(spark)
-    lex = _models(spark, base)
-    ironic = lex.ironic_of(words(F.col("texto")))
-    return annotated_texts(spark, base).select(
-        "texto", F.when(ironic, L.IRONIC).otherwise(L.NOT_IRONIC).alias("irony"))
+    scored = scorer(spark, base).with_models(annotated_texts(spark, base), "texto", ["texto"])
+    return scored.select("texto", F.when(F.col("ironic"), L.IRONIC).otherwise(L.NOT_IRONIC).alias("irony"))
 
 
 def classify_polarity(spark: SparkSession, base: str) -> DataFrame:
     """Polarity model alone: summed weight and label of every annotated text."""
     start(spark)
-    lex = _models(spark, base)
-    score = lex.score_of(words(F.col("texto")))
-    return (annotated_texts(spark, base).select("texto", score.cast("int").alias("score"))
-            .withColumn("polarity", L.polarity_label(F.col("score"))))
+    scored = scorer(spark, base).with_models(annotated_texts(spark, base), "texto", ["texto"])
+    return scored.select("texto", "score", L.polarity_label(F.col("score")).alias("polarity"))
 
 
 def classify_cascade(spark: SparkSession, base: str) -> DataFrame:
@@ -97,10 +85,10 @@ def text_cascade_analyze(spark: SparkSession, base: str) -> DataFrame:
 def lexicon_cascade_accuracy(spark: SparkSession, base: str) -> DataFrame:
     """Confusion counts of the emotion lexicon against human labels on the test split."""
     start(spark)
-    lex = _models(spark, base)
     ann = (read_table(spark, base, "annotations")
            .where((F.col("split") == "test") & F.col("emotion").isNotNull() & F.col("texto").isNotNull()))
-    rows = ann.select(F.lower(F.trim("emotion")).alias("gold"), lex.emotion_of(words(F.col("texto"))).alias("predicted"))
+    texts = ann.select("annotation_id", "texto", F.lower(F.trim("emotion")).alias("gold"))
+    rows = scorer(spark, base).with_models(texts, "texto", ["annotation_id"]).withColumnRenamed("emotion", "predicted")
     return rows.groupBy("gold", "predicted").agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -177,14 +165,12 @@ def lexicon_coverage(spark: SparkSession, base: str) -> DataFrame:
     """Where the offline lexicon is blind: per channel and UTC day, how many valid messages
     hit at least one emotion, irony or polarity term (each message once, first delivery)."""
     start(spark)
-    lex = _models(spark, base)
     valid = E.validated(read_topic(spark, base)).where(F.col("status") == E.OK)
     once = first_delivery(valid.withColumn("event_date", F.to_date("event_time")),
                           ["message_id", "nombre_canal", "event_date", "texto"])
-    toks = words(F.col("texto"))
-    flags = once.select("nombre_canal", "event_date",
-                        (lex.emotion_of(toks) != L.OTHERS).alias("emo"), lex.ironic_of(toks).alias("iro"),
-                        lex.hits_polarity(toks).alias("pol"))
+    flags = scorer(spark, base).with_models(once, "texto", ["message_id"]).select(
+        "nombre_canal", "event_date", (F.col("emotion") != L.OTHERS).alias("emo"), F.col("ironic").alias("iro"),
+        F.col("in_polarity").alias("pol"))
     out = flags.groupBy("nombre_canal", "event_date").agg(
         F.count(F.lit(1)).alias("messages"),
         F.count(F.when(F.col("emo"), 1)).alias("emotion_hits"),

@@ -16,7 +16,7 @@ from chatpulse.operators import enrich as E
 from chatpulse.operators.metrics import with_share
 from chatpulse.plans.common import scorer, start
 from chatpulse.session import run_folder
-from chatpulse.sources.sinks import write_partitioned
+from chatpulse.sources.sinks import land, write_partitioned
 from chatpulse.sources.tables import read_topic
 
 
@@ -97,7 +97,8 @@ def late_arrival_profile(spark: SparkSession, base: str) -> DataFrame:
     """Publish delay of valid messages in fixed bands, per channel."""
     start(spark)
     checked = P.with_checks(read_topic(spark, base)).where(F.col("check").isin(P.OK, P.EMPTY_TEXT))
-    delay = F.unix_micros(F.col("publish_time")) - F.col("timestamp_us")
+    # a timestamp near the lower 64-bit limit overflows to null, and is late by any measure
+    delay = F.try_subtract(F.unix_micros(F.col("publish_time")), F.col("timestamp_us"))
     band = F.when(delay < 0, "negative")
     for name, upper in DELAY_BANDS:
         band = band.when(delay < upper, name)
@@ -132,14 +133,15 @@ def dead_letter_reprocess(spark: SparkSession, base: str) -> DataFrame:
     replay = dead.select("topic_partition", "topic_offset",
                          P.as_text(P.field(v, "error")).alias("old_error"),
                          P.string_field(v, "mensaje_original").alias("original")).where(F.col("original").isNotNull())
-    out = E.enrich(replay, scorer(spark, base), value="original")
+    out = land(E.enrich(replay, scorer(spark, base), value="original").select(
+        *E.TYPED_COLUMNS, "old_error"), "replayed")
     folder = run_folder(spark, "dead_letter_reprocess")
     recovered = out.where(F.col("status") != E.DEAD_LETTER).withColumn("event_date", F.to_date("event_time"))
     write_partitioned(recovered.select("topic_partition", "topic_offset", "message_id", "texto", "autor", "autor_id",
                                        "nombre_canal", "event_time", "event_date", "sentimiento", "status", "error"),
                       f"{folder}/store", "event_date")
     out.where(F.col("status") == E.DEAD_LETTER).select(
-        "topic_partition", "topic_offset", "error", F.col("original").alias("mensaje_original")
+        "topic_partition", "topic_offset", "error", "mensaje_original"
     ).write.parquet(f"{folder}/quarantine")
     return out.select("topic_partition", "topic_offset", "old_error", "status", "sentimiento",
                       F.col("error").alias("new_error"))

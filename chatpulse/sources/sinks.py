@@ -7,12 +7,21 @@ from pyspark.sql import DataFrame
 from chatpulse.session import run_folder
 
 
+def gathered(df: DataFrame, *by: str) -> DataFrame:
+    """``df`` with the rows of each value of ``by`` in as few tasks as their size allows.
+
+    A partitioned write then makes files in proportion to the data, not one for
+    every task and value. Adaptive execution splits large values and joins small ones.
+    """
+    return df.hint("rebalance", *by)
+
+
 def write_partitioned(df: DataFrame, path: str, by: str, mode: str = "errorifexists") -> str:
     """Write ``df`` as Parquet partitioned by ``by`` into a new folder; returns ``path``.
 
     By default an existing ``path`` is an error, so nothing already there is replaced.
     """
-    df.write.mode(mode).partitionBy(by).parquet(path)
+    gathered(df, by).write.mode(mode).partitionBy(by).parquet(path)
     return path
 
 
@@ -22,7 +31,7 @@ def overwrite_partitions(df: DataFrame, path: str, by: str) -> str:
     This is a backfill: the caller names a table it owns and asks for the
     covered partitions to be replaced.
     """
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (gathered(df, by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(by).parquet(path))
     return path
 

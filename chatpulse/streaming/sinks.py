@@ -14,13 +14,16 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chatpulse.sources.sinks import gathered
+
 BATCH = "batch_id"
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str] | None = None) -> None:
     """Write one micro-batch's rows under ``path``, replacing that batch's earlier attempt."""
     cols = [*(partition_by or []), BATCH]
-    (df.withColumn(BATCH, F.lit(int(batch_id)).cast("long"))
+    rows = gathered(df, *partition_by) if partition_by else df
+    (rows.withColumn(BATCH, F.lit(int(batch_id)).cast("long"))
        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(*cols).parquet(path))
 
