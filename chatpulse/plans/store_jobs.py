@@ -8,22 +8,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatpulse.functions import labels
+from chatpulse.functions import payload as P
+from chatpulse.operators import enrich as E
 from chatpulse.operators import metrics as M
 from chatpulse.operators import store as S
+from chatpulse.operators.lexicon import Scorer
 from chatpulse.operators.lookup import lookup_enrich
 from chatpulse.operators.ordered import behind_watermark
+from chatpulse.operators.store_table import StoreTable, store_table
 from chatpulse.plans.common import scorer, start, store
 from chatpulse.session import run_folder
-from chatpulse.sources.sinks import overwrite_partitions, write_partitioned
+from chatpulse.sources.sinks import land, overwrite_partitions, write_partitioned
 from chatpulse.sources.tables import read_table, read_topic
 
 
 def processed_store_upsert(spark: SparkSession, base: str) -> DataFrame:
-    """Merge processed records into the store: one current row per message id, landed by date."""
-    start(spark)
-    merged = store(spark, base)
-    path = write_partitioned(merged, f"{run_folder(spark, 'processed_store_upsert')}/store", "event_date")
-    return spark.read.parquet(path).select(*S.STORE_COLUMNS)
+    """Merge processed records into the store table: one current row per message id."""
+    table = store_table(start(spark), "processed_store_upsert")
+    table.merge(S.ingest_rows(read_topic(spark, base, "processed_feed"), keep=S.PUBLISH_ORDER))
+    return table.read().select(*S.STORE_COLUMNS)
 
 
 def processed_store_backfill(spark: SparkSession, base: str) -> DataFrame:
@@ -37,26 +40,72 @@ def processed_store_backfill(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(path).select(*S.BACKFILL_COLUMNS)
 
 
+def rescored_failures(table: StoreTable, scorer: Scorer) -> DataFrame:
+    """The table's degraded rows with the offline cascade's label, and ``old_error``.
+
+    Rows without text can't be scored: they stay ``unknown``.
+    """
+    blank = F.col("texto").isNull() | (F.col("texto") == "")
+    degraded = table.read().where("status = 'degraded'").withColumn("old_error", F.col("error"))
+    scored = scorer.with_cascade(degraded, "texto", ["message_id"], score_when=~blank)
+    return scored.withColumns({
+        "sentimiento": F.when(blank, F.lit(labels.FAILED)).otherwise(F.col("sentimiento_scored")),
+        "error": F.when(blank, F.lit("HTTP error: 400")), "status": F.when(blank, "degraded").otherwise("ok"),
+    }).drop("label", "stage", "sentimiento_scored")
+
+
 def degraded_rescore(spark: SparkSession, base: str) -> DataFrame:
     """Re-score the store's degraded messages with the offline cascade and merge the labels back."""
+    table = store_table(start(spark), "degraded_rescore")
+    table.merge(S.ingest_rows(read_topic(spark, base, "processed_feed"), keep=S.PUBLISH_ORDER))
+    report = land(rescored_failures(table, scorer(spark, base)), "rescored")
+    table.update(report.drop("old_error"))
+    return report.select("message_id", "old_error", "sentimiento", "error")
+
+
+def recovered_letters(feed: DataFrame, scorer: Scorer) -> DataFrame:
+    """The feed's dead letters replayed: typed rows with the dead letter's own position and ``old_error``."""
+    v = F.col("payload")
+    parsed = P.with_parsed(feed).where(F.col("payload").isNotNull() & (F.col("kind") == "{"))
+    dead = parsed.where(P.field(v, "error").isNotNull() & P.field(v, "mensaje_original").isNotNull()
+                        & P.field(v, "sentimiento").isNull())
+    replay = dead.select(*S.PUBLISH_ORDER, P.as_text(P.field(v, "error")).alias("old_error"),
+                         P.string_field(v, "mensaje_original").alias("original")).where(F.col("original").isNotNull())
+    typed = E.enrich(replay, scorer, value="original").withColumn("event_date", F.to_date("event_time"))
+    return typed.select(*E.TYPED_COLUMNS, "event_date", "publish_time", "old_error")
+
+
+def dead_letter_reprocess(spark: SparkSession, base: str) -> DataFrame:
+    """Replay quarantined dead letters of the processed topic through validation and scoring.
+
+    Recovered rows (ok or degraded) are merged into the store table; the rest
+    go back to quarantine. Returns each dead letter's new outcome.
+    """
     start(spark)
-    current = store(spark, base)
-    degraded = current.where(F.col("status") == "degraded")
-    blank = F.col("texto").isNull() | (F.col("texto") == "")
-    scored = scorer(spark, base).with_cascade(degraded, "texto", ["message_id"], score_when=~blank)
-    report = scored.select(
-        "message_id", F.col("error").alias("old_error"),
-        F.when(blank, F.lit(labels.FAILED)).otherwise(F.col("sentimiento_scored")).alias("sentimiento"),
-        F.when(blank, F.lit("HTTP error: 400")).alias("error"))
-    updates = report.select("message_id", F.col("sentimiento").alias("new_sentimiento"), F.col("error").alias("new_error"))
-    merged = (current.join(updates, "message_id", "left")
-              .withColumn("sentimiento", F.coalesce("new_sentimiento", "sentimiento"))
-              .withColumn("error", F.when(F.col("new_sentimiento").isNotNull(), F.col("new_error"))
-                          .otherwise(F.col("error")))
-              .withColumn("status", F.when(F.col("sentimiento") == labels.FAILED, "degraded").otherwise("ok"))
-              .select(*S.STORE_COLUMNS))
-    write_partitioned(merged, f"{run_folder(spark, 'degraded_rescore')}/store", "event_date")
-    return report
+    out = land(recovered_letters(read_topic(spark, base, "processed_feed"), scorer(spark, base)), "replayed")
+    store_table(spark, "dead_letter_reprocess").merge(out.where(F.col("status") != E.DEAD_LETTER))
+    land(out.where(F.col("status") == E.DEAD_LETTER).select("topic_partition", "topic_offset", "error", "mensaje_original"),
+         "quarantine")
+    return out.select("topic_partition", "topic_offset", "old_error", "status", "sentimiento",
+                      F.col("error").alias("new_error"))
+
+
+def store_upkeep(spark: SparkSession, base: str, feeds: tuple[str, ...] = ("processed_feed", "processed_topic")) -> DataFrame:
+    """Keep one lasting store: merge each feed as a batch, recover its dead letters, re-score what failed.
+
+    Where two records of a message were published at once, that of the later
+    feed in ``processed_feed``, ``processed_topic`` stays, whatever their order here.
+    """
+    table, offline = store_table(start(spark), "store_upkeep"), scorer(spark, base)
+    for name in feeds:
+        feed = read_topic(spark, base, name)
+        letters = land(recovered_letters(feed, offline), "replayed")
+        land(letters.where(F.col("status") == E.DEAD_LETTER).select(*S.PUBLISH_ORDER, "error", "mensaje_original"), "quarantine")
+        rows = S.ingest_rows(feed, keep=S.PUBLISH_ORDER)
+        rows = rows.unionByName(letters.where(F.col("status") != E.DEAD_LETTER).select(*rows.columns))
+        table.merge(rows, source_rank=int(name == "processed_topic"))
+        table.update(rescored_failures(table, offline).where("status = 'ok'").drop("old_error"))
+    return table.read().select(*S.STORE_COLUMNS)
 
 
 def rescore_label_changes(spark: SparkSession, base: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from chatpulse.functions import labels
 from chatpulse.operators import store as S
+from chatpulse.operators.store_table import store_table
 from chatpulse.plans.common import scorer, start
 from chatpulse.session import run_folder
 from chatpulse.sources.streams import topic_file_stream
@@ -74,10 +75,11 @@ def stream_store_upsert(spark: SparkSession, base: str) -> DataFrame:
     """Merge the processed stream into the store by message id, batch by batch."""
     start(spark)
     run = run_folder(spark, "stream_store_upsert")
-    q = J.store_upsert_stream(topic_file_stream(spark, base, "processed_feed"), f"{run}/_checkpoint",
-                              f"{run}/log", f"{run}/quarantine", trigger=CAUGHT_UP)
+    table = store_table(spark, "stream_store_upsert")
+    q = J.store_upsert_stream(topic_file_stream(spark, base, "processed_feed"), f"{run}/_checkpoint", table,
+                              f"{run}/quarantine", trigger=CAUGHT_UP)
     _drain(q)
-    return J.current_upserted_store(read_batches(spark, f"{run}/log")).select(*S.STORE_COLUMNS)
+    return table.read().select(*S.STORE_COLUMNS)
 
 
 def live_sentiment_timeline(spark: SparkSession, base: str) -> DataFrame:

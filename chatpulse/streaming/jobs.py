@@ -26,6 +26,7 @@ from chatpulse.operators import enrich as E
 from chatpulse.operators import feeds as FD
 from chatpulse.operators import store as S
 from chatpulse.operators.lexicon import Scorer
+from chatpulse.operators.store_table import StoreTable
 from chatpulse.sources.sinks import write_kafka_topic
 from chatpulse.sources.tables import spread
 from chatpulse.streaming.sinks import write_batch
@@ -164,21 +165,19 @@ def live_engagement_timeline(feed: DataFrame, checkpoint: str, path: str, delay:
     return trigger.apply(w).start()
 
 
-def store_upsert_stream(feed: DataFrame, checkpoint: str, log_path: str, quarantine_path: str,
+def store_upsert_stream(feed: DataFrame, checkpoint: str, table: StoreTable, quarantine_path: str,
                         trigger: Trigger = Trigger()) -> StreamingQuery:
-    """Merge the processed stream into the store by message id, batch by batch (merge on read).
+    """Merge the processed stream into the store table by message id, batch by batch.
 
-    Each batch appends its store rows (with their publish order) to a log
-    partitioned by event date; :func:`current_upserted_store` keeps the latest
-    row per message id. Writes cost O(batch), a replayed batch rewrites its own
-    folder, and the result does not depend on batch boundaries.
+    A batch replayed after a restart changes nothing, and the table does not
+    depend on how records fall into batches.
     """
-    return store_ingest_stream(feed, checkpoint, log_path, quarantine_path, trigger)
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        table.merge(S.ingest_rows(batch, keep=S.PUBLISH_ORDER))
+        write_batch(S.quarantine_rows(batch), quarantine_path, batch_id)
 
-
-def current_upserted_store(log: DataFrame) -> DataFrame:
-    """The store view over an upsert log: one current row per message id."""
-    return S.merge_latest(log, S.STORE_COLUMNS)
+    writer = feed.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
+    return trigger.apply(writer).start()
 
 
 # --- deduplication -------------------------------------------------------------
@@ -262,17 +261,3 @@ def publish_stream(raw: DataFrame, checkpoint: str, path: str, trigger: Trigger
     values = FD.message_json(FD.normalize_messages(raw))
     w = (values.writeStream.format("text").option("path", path).option("checkpointLocation", checkpoint))
     return trigger.apply(w).start()
-
-
-def compact_upserted_store(log: DataFrame, store_path: str) -> str:
-    """Write the current store of an upsert log as a date-partitioned snapshot in a new folder.
-
-    Run periodically (say nightly) so readers scan one row per message id
-    instead of re-merging the whole log; later batches keep appending to the
-    log, and ``current_upserted_store(snapshot.unionByName(newer_log_rows))``
-    merges them on top of the snapshot's rows.
-    """
-    # the snapshot keeps each row's publish order so newer log rows can merge over it
-    snapshot = S.merge_latest(log, S.STORE_COLUMNS + S.PUBLISH_ORDER)
-    snapshot.write.partitionBy("event_date").parquet(store_path)
-    return store_path
