@@ -55,14 +55,18 @@ def train_task(annotations: DataFrame, task: str, balance: bool = False, reg: fl
     known = TASK_LABELS[task]
     train = (annotations.where(F.col("split") == "train")
              .select(F.col("texto"), normalized_label(task).alias("_y"))
-             .where(F.col("_y").isin(*known) & F.col("texto").isNotNull())
-             .withColumn("_words", words(F.col("texto"))))
+             .where(F.col("_y").isin(*known) & F.col("texto").isNotNull()))
+    return fit_texts(task, train, balance, reg, max_iter)
+
+
+def fit_texts(task: str, train: DataFrame, balance: bool = False, reg: float = 0.01, max_iter: int = 100) -> TaskModel:
+    """Train on rows of ``texto`` and its label ``_y``; ``balance`` gives each label the same weight."""
+    train = train.withColumn("_words", words(F.col("texto")))
     if balance:
         counts = train.groupBy("_y").agg(F.count(F.lit(1)).alias("_k"))
-        # the class count table has at most len(known) rows, so a global window over it is tiny
-        total = F.sum("_k").over(Window.partitionBy())
-        weights = counts.select("_y", (total / (F.lit(len(known)) * F.col("_k"))).alias("_w"))
-        train = train.join(F.broadcast(weights), "_y")
+        # one row per label, so a window over all of them is tiny
+        shares = F.sum("_k").over(Window.partitionBy()) / F.count(F.lit(1)).over(Window.partitionBy())
+        train = train.join(F.broadcast(counts.select("_y", (shares / F.col("_k")).alias("_w"))), "_y")
     else:
         train = train.withColumn("_w", F.lit(1.0))
     indexer = StringIndexer(inputCol="_y", outputCol="_label", stringOrderType="alphabetAsc")

@@ -28,12 +28,12 @@ def status_class(http_status: Column) -> Column:
             .otherwise(F.concat((http_status / 100).cast("int").cast("string"), F.lit("xx"))))
 
 
-def latest_reply(replies: DataFrame) -> DataFrame:
-    """One reply per message_id: latest replied_at, then greatest status, then greatest body (nulls least)."""
-    cols = [c for c in replies.columns if c != "message_id"]
+def latest_reply(replies: DataFrame, key: tuple[str, ...] = ("message_id",)) -> DataFrame:
+    """One reply per ``key``: latest replied_at, then greatest status, then greatest body (nulls least)."""
+    cols = [c for c in replies.columns if c not in key]
     order = F.struct(F.col("replied_at"), F.col("http_status"), F.col("body"))
-    return (replies.groupBy("message_id").agg(F.max_by(F.struct(*cols), order).alias("r"))
-            .select("message_id", *[F.col(f"r.{c}").alias(c) for c in cols]))
+    return (replies.groupBy(*key).agg(F.max_by(F.struct(*cols), order).alias("r"))
+            .select(*key, *[F.col(f"r.{c}").alias(c) for c in cols]))
 
 
 def with_reply_label(df: DataFrame, body: str = "body") -> DataFrame:
@@ -54,6 +54,11 @@ def apply_replies(replies: DataFrame) -> DataFrame:
     return reply_outcome(latest_reply(replies))
 
 
+def request_outcomes(replies: DataFrame) -> DataFrame:
+    """The outcome of each request, a distinct (message_id, texto), from its own replies."""
+    return reply_outcome(latest_reply(replies, ("message_id", "texto")))
+
+
 def reply_outcome(replies: DataFrame) -> DataFrame:
     """``status``, ``sentimiento`` and ``error`` of each reply row (other columns kept)."""
     df = with_reply_label(replies)
