@@ -108,7 +108,7 @@ def benchmark_windows(benchmark: DataFrame, item: str = "item_id", text: str = "
             for name, content in zip(batch["item"], batch["text"]):
                 words = words_of(content)
                 windows = {b" ".join(words[i:i + WINDOW]) for i in range(max(1, len(words) - WINDOW + 1))} - {b""}
-                yield pd.DataFrame({"window": list(windows), "item": [name] * len(windows)})
+                yield pd.DataFrame({"window": list(windows), "item": [name] * len(windows)}, dtype=object)
 
     rows = benchmark.select(F.col(item).cast("string").alias("item"), F.col(text).cast("binary").alias("text"))
     return rows.mapInPandas(cut, "window binary, item string").distinct()
