@@ -73,12 +73,12 @@ def mine_block_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT, min_
     """
     rows = labelled.where("url IS NOT NULL AND unwanted IS NOT NULL")
     count = rows.count()
-    share, min_support = most / max(most, count), max(min_support, MIN_URLS / max(count, 1))
+    share, min_support = most / max(most, count), min(1.0, max(min_support, MIN_URLS / max(count, 1)))
     rows = rows.where(F.pmod(F.xxhash64("url"), F.lit(1_000_000)) < share * 1_000_000)
     baskets = land(rows.select(F.slice(url_tokens(F.col("url")), 1, MINED_TOKENS).alias("tokens"), "unwanted"), "url-baskets")
     basket = F.when(F.col("unwanted"), F.array_append("tokens", F.lit(_UNWANTED))).otherwise(F.col("tokens"))
     model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets.select(basket.alias("items")))
-    rules = model.associationRules.where(F.col("consequent") == F.array(F.lit(_UNWANTED)))
+    rules = model.associationRules.where((F.col("consequent") == F.array(F.lit(_UNWANTED))) & F.lit(count >= MIN_URLS))
     rules = land(rules.select(F.sort_array("antecedent").alias("tokens"), "confidence"), "url-rules")
     counts = baskets.select(F.explode("tokens").alias("token")).groupBy("token").agg(F.count(F.lit(1)).alias("n"))
     rarest = (rules.select("tokens", "confidence", F.explode("tokens").alias("token")).join(counts, "token")
