@@ -120,6 +120,16 @@ def floor_div_1000(x: Column) -> Column:
     return F.call_function("div", x, F.lit(1000)) - F.when((x % 1000) < 0, 1).otherwise(0)
 
 
+# Milliseconds that a timestamp can hold, which counts microseconds in 64 bits.
+MIN_MS = -9223372036854775
+MAX_MS = 9223372036854775
+
+
+def instant(millis: Column) -> Column:
+    """The timestamp of epoch milliseconds; null for the few at the lower 64-bit limit that none can hold."""
+    return F.timestamp_millis(F.when(millis.between(MIN_MS, MAX_MS), millis))
+
+
 def is_falsy(f: Column, kind: Column) -> Column:
     """JSON null, "", 0, false, [] and {} — the values a text check rejects.
 
@@ -165,7 +175,8 @@ def with_checks(df: DataFrame, value: str = "value") -> DataFrame:
              .when(~is_obj | F.col("_ts").isNull(), BAD_TIMESTAMP)
              .when(is_falsy(texto_v, F.col("_texto_kind")), EMPTY_TEXT)
              .otherwise(OK))
-    df = df.withColumn("check", check)
+    # from a generator, like the parse, so that a filter on the outcome doesn't repeat the checks
+    df = df.select("*", F.inline(F.array(F.struct(check.alias("check")))))
     df = df.withColumn("timestamp_us", F.when(F.col("check").isin(OK, EMPTY_TEXT), F.col("_ts")))
     return df.drop("_ts", "_ts_v", "_texto_kind")
 

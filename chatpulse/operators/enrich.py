@@ -48,7 +48,7 @@ def validated(records: DataFrame, value: str = "value") -> DataFrame:
         "nombre_canal": F.when(alive, P.string_field(v, "nombre_canal")),
         "timestamp_ms": P.floor_div_1000(F.col("timestamp_us")),
     })
-    return df.withColumn("event_time", F.timestamp_millis(F.col("timestamp_ms")))
+    return df.withColumn("event_time", P.instant(F.col("timestamp_ms")))
 
 
 def enrich(records: DataFrame, scorer: Scorer, mode: str = labels.CORRECTED, value: str = "value",

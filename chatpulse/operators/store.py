@@ -25,10 +25,6 @@ STORE_COLUMNS = ["message_id", "texto", "autor", "autor_id", "nombre_canal", "ev
 INGEST_COLUMNS = ["topic_partition", "topic_offset"] + STORE_COLUMNS
 PUBLISH_ORDER = ["publish_time", "topic_partition", "topic_offset"]
 
-# Milliseconds that a timestamp can hold, which counts microseconds in 64 bits.
-MIN_MS = -9223372036854775
-MAX_MS = 9223372036854775
-
 
 def parsed_feed(feed: DataFrame) -> DataFrame:
     """Processed records with ``payload``, ``kind`` and the store-row test ``is_store``."""
@@ -38,14 +34,14 @@ def parsed_feed(feed: DataFrame) -> DataFrame:
     ts_ms = F.when(F.schema_of_variant(ts) == "BIGINT", F.variant_get(ts, "$", "bigint"))
     df = df.withColumn("timestamp_ms", ts_ms)
     is_store = ((F.col("kind") == "{") & P.field(v, "sentimiento").isNotNull()
-                & F.col("timestamp_ms").between(MIN_MS, MAX_MS))
+                & F.col("timestamp_ms").between(P.MIN_MS, P.MAX_MS))
     return df.withColumn("is_store", F.coalesce(is_store, F.lit(False)))
 
 
 def store_fields(columns: list[str]) -> dict[str, Column]:
     v = F.col("payload")
     sentimiento = P.as_text(P.field(v, "sentimiento"))
-    event_time = F.timestamp_millis(F.col("timestamp_ms"))
+    event_time = P.instant(F.col("timestamp_ms"))
     exprs = {
         "message_id": P.string_field(v, "message_id"),
         "texto": P.string_field(v, "texto"),

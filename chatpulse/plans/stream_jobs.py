@@ -106,6 +106,5 @@ def stream_dedup_messages(spark: SparkSession, base: str) -> DataFrame:
     """Input-topic records kept after dropping redelivered copies within a one-hour watermark."""
     start(spark)
     run = run_folder(spark, "stream_dedup_messages")
-    q = J.dedup_stream(topic_file_stream(spark, base), f"{run}/_checkpoint", f"{run}/kept", trigger=CAUGHT_UP)
-    _drain(q)
-    return spark.read.parquet(f"{run}/kept")
+    _drain(J.dedup_stream(topic_file_stream(spark, base), f"{run}/_checkpoint", run, trigger=CAUGHT_UP))
+    return read_batches(spark, f"{run}/kept")

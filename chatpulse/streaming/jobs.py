@@ -12,13 +12,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.utils import AnalysisException
 
 from chatpulse.functions import labels
 from chatpulse.functions import payload as P
@@ -27,9 +24,9 @@ from chatpulse.operators import feeds as FD
 from chatpulse.operators import store as S
 from chatpulse.operators.lexicon import Scorer
 from chatpulse.operators.store_table import StoreTable
-from chatpulse.sources.sinks import write_kafka_topic
+from chatpulse.sources.sinks import land, write_kafka_topic
 from chatpulse.sources.tables import spread
-from chatpulse.streaming.sinks import write_batch
+from chatpulse.streaming.sinks import BATCH, read_batches, write_batch
 
 
 @dataclass
@@ -55,28 +52,25 @@ def scoring_stream(records: DataFrame, scorer: Scorer, checkpoint: str, processe
     """The continuous scoring job: one processed JSON record per input record, errors included.
 
     Each micro-batch is spread over the cluster's cores when it arrives in
-    fewer splits, scored once, persisted, and written to the processed sink,
+    fewer splits, scored once, landed, and written to the processed sink,
     the optional debug sink and the optional running outcome counts.
     ``kafka=(bootstrap_servers, topic)`` also publishes the processed records
     to a Kafka topic (at least once; needs the Kafka connector).
     """
     def fan_out(batch: DataFrame, batch_id: int) -> None:
         scored = E.enrich(spread(batch), scorer, mode)
-        out = scored.select("topic_partition", "topic_offset", E.processed_value().alias("value"), "status",
-                            "error").persist()
-        try:
-            rows = out.select("topic_partition", "topic_offset", "value")
-            write_batch(rows, processed_path, batch_id)
-            if debug_path:
-                write_batch(rows, debug_path, batch_id)
-            if kafka:
-                write_kafka_topic(rows, *kafka)
-            if outcomes_path:
-                counts = out.groupBy("status", P.error_class(F.col("error")).alias("error_class")).agg(
-                    F.count(F.lit(1)).alias("n"))
-                write_batch(counts, outcomes_path, batch_id)
-        finally:
-            out.unpersist()
+        out = land(scored.select("topic_partition", "topic_offset", E.processed_value().alias("value"), "status", "error"),
+                   "scored")
+        rows = out.select("topic_partition", "topic_offset", "value")
+        write_batch(rows, processed_path, batch_id)
+        if debug_path:
+            write_batch(rows, debug_path, batch_id)
+        if kafka:
+            write_kafka_topic(rows, *kafka)
+        if outcomes_path:
+            counts = out.groupBy("status", P.error_class(F.col("error")).alias("error_class")).agg(
+                F.count(F.lit(1)).alias("n"))
+            write_batch(counts, outcomes_path, batch_id)
 
     writer = records.writeStream.foreachBatch(fan_out).option("checkpointLocation", checkpoint)
     return trigger.apply(writer).start()
@@ -85,7 +79,7 @@ def scoring_stream(records: DataFrame, scorer: Scorer, checkpoint: str, processe
 def topic_to_store_stream(records: DataFrame, scorer: Scorer, checkpoint: str, store_path: str,
                           quarantine_path: str, trigger: Trigger = Trigger()) -> StreamingQuery:
     """Score the input topic and land typed rows by UTC event date; dead letters to quarantine."""
-    def land(batch: DataFrame, batch_id: int) -> None:
+    def route(batch: DataFrame, batch_id: int) -> None:
         scored = E.enrich(spread(batch), scorer).withColumn("event_date", F.to_date("event_time"))
         out = scored.select(*STORE_OUT, "mensaje_original").persist()
         try:
@@ -97,7 +91,7 @@ def topic_to_store_stream(records: DataFrame, scorer: Scorer, checkpoint: str, s
         finally:
             out.unpersist()
 
-    writer = records.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint)
+    writer = records.writeStream.foreachBatch(route).option("checkpointLocation", checkpoint)
     return trigger.apply(writer).start()
 
 
@@ -117,7 +111,7 @@ def store_ingest_stream(feed: DataFrame, checkpoint: str, store_path: str, quara
                         *[F.when(F.col("is_store"), e).alias(c) for c, e in fields.items()],
                         F.when(~F.col("is_store"), quarantine_error).alias("quarantine_error"))
 
-    def land(batch: DataFrame, batch_id: int) -> None:
+    def route(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
             write_batch(batch.where("is_store").select(*S.INGEST_COLUMNS, "publish_time"), store_path, batch_id,
@@ -128,7 +122,7 @@ def store_ingest_stream(feed: DataFrame, checkpoint: str, store_path: str, quara
         finally:
             batch.unpersist()
 
-    w = out.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint)
+    w = out.writeStream.foreachBatch(route).option("checkpointLocation", checkpoint)
     return trigger.apply(w).start()
 
 
@@ -182,77 +176,61 @@ def store_upsert_stream(feed: DataFrame, checkpoint: str, table: StoreTable, qua
 
 # --- deduplication -------------------------------------------------------------
 
-DEDUP_OUT = T.StructType([
-    T.StructField("topic_partition", T.IntegerType()),
-    T.StructField("topic_offset", T.LongType()),
-    T.StructField("message_id", T.StringType()),
-])
-DEDUP_STATE = T.StructType([T.StructField("kept_event_ms", T.LongType())])
-DEDUP_DELAY_MS = 3_600_000
-
-
-def _keep_first(key, batches, state):
-    """Per message id: keep the first-published record still inside the watermark."""
-    if state.hasTimedOut:
-        state.remove()
-        return
-    if state.exists:
-        for _ in batches:
-            pass
-        return
-    watermark = state.getCurrentWatermarkMs()
-    best = None
-    for pdf in batches:
-        event_ms = pdf["event_time"].values.astype("datetime64[ms]").astype("int64")
-        order = np.lexsort((pdf["topic_offset"].values, pdf["topic_partition"].values,
-                            pdf["publish_time"].values.astype("datetime64[us]").astype("int64")))
-        for i in order:
-            if event_ms[i] >= watermark:
-                cand = (pdf["publish_time"].values[i], int(pdf["topic_partition"].values[i]),
-                        int(pdf["topic_offset"].values[i]), int(event_ms[i]))
-                if best is None or cand[:3] < best[:3]:
-                    best = cand
-                break
-    if best is None:
-        return
-    state.update((best[3],))
-    state.setTimeoutTimestamp(best[3] + DEDUP_DELAY_MS)
-    yield pd.DataFrame({"topic_partition": [best[1]], "topic_offset": [best[2]], "message_id": [key[0]]})
-
-
-def dedup_records(records: DataFrame, delay: str = "1 hour", first_published: bool = True) -> DataFrame:
-    """Drop redelivered copies by message id within an event-time watermark.
-
-    Records that are JSON objects with a string message_id and a coercible
-    timestamp take part. With ``first_published`` (the default) the
-    first-published copy wins even inside one micro-batch, and state for a
-    message id is dropped once the watermark passes its kept event time plus
-    the delay; this runs a small Python function per message id. Without it,
-    Spark's own ``dropDuplicatesWithinWatermark`` runs entirely in the JVM
-    (much higher throughput) but keeps an arbitrary copy within a batch.
-    """
-    parsed = P.with_parsed(records)
+DEDUP_DELAY = 3_600_000_000  # microseconds
+
+
+def dedup_candidates(records: DataFrame) -> DataFrame:
+    """Records that take part in deduplication: JSON objects with a string message_id and a coercible timestamp."""
     v = F.col("payload")
-    ts = P.coerce_long(P.field(v, "timestamp"))
-    cand = (parsed.where(F.col("kind") == "{")
-            .select("topic_partition", "topic_offset", "publish_time",
-                    P.string_field(v, "message_id").alias("message_id"),
-                    F.timestamp_micros(ts).alias("event_time"))
-            .where(F.col("message_id").isNotNull() & F.col("event_time").isNotNull()))
-    if not first_published:
-        return (cand.withWatermark("event_time", delay).dropDuplicatesWithinWatermark(["message_id"])
-                .select("topic_partition", "topic_offset", "message_id"))
-    return (cand.withWatermark("event_time", delay).groupBy("message_id")
-            .applyInPandasWithState(_keep_first, DEDUP_OUT, DEDUP_STATE, "append",
-                                    GroupStateTimeout.EventTimeTimeout))
+    return (P.with_parsed(records).where(F.col("kind") == "{")
+            .select("topic_partition", "topic_offset", "publish_time", P.string_field(v, "message_id").alias("message_id"),
+                    P.coerce_long(P.field(v, "timestamp")).alias("event_us"))
+            .where("message_id IS NOT NULL AND event_us IS NOT NULL"))
 
 
 def dedup_stream(records: DataFrame, checkpoint: str, path: str, trigger: Trigger = Trigger(),
-                 first_published: bool = True) -> StreamingQuery:
-    """Run :func:`dedup_records` into a Parquet folder (exactly once through the file sink)."""
-    w = (dedup_records(records, first_published=first_published).writeStream.outputMode("append").format("parquet")
-         .option("path", path).option("checkpointLocation", checkpoint))
-    return trigger.apply(w).start()
+                 delay_us: int = DEDUP_DELAY) -> StreamingQuery:
+    """Drop redelivered copies by message id within an event-time watermark; kept records go to ``path/kept``.
+
+    Of each micro-batch, the first-published record of every message that is
+    still inside the watermark is a candidate, unless its message id is among
+    those kept before. ``path/state`` holds these ids, each until the watermark
+    passes its event time by the delay. A batch reads the state of the one
+    before it and writes its own, so a repeated batch gives the same rows.
+    """
+    def keep_first(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        try:
+            state = read_batches(spark, f"{path}/state", keep_batch=True).where(F.col(BATCH) < batch_id)
+        except AnalysisException:  # the first batch
+            state = spark.createDataFrame([], f"message_id string, event_us long, {BATCH} long")
+        # the row without an id is the clock: the greatest event time so far
+        last = state.agg(F.max(BATCH)).first()[0]
+        state = state.where(F.col(BATCH) == F.lit(last)).drop(BATCH)
+        clock = state.where("message_id IS NULL").agg(F.max("event_us")).first()[0]
+        rows = dedup_candidates(batch)
+        latest = rows.agg(F.max("event_us")).first()[0]
+        inside = rows if clock is None else rows.where(F.try_add("event_us", F.lit(delay_us)) >= clock)
+        order = F.struct("publish_time", "topic_partition", "topic_offset", "event_us")
+        first = inside.groupBy("message_id").agg(F.min(order).alias("r")).join(state, "message_id", "left_anti")
+        kept = land(first.select("r.topic_partition", "r.topic_offset", "message_id", "r.event_us"), "dedup-kept")
+        write_batch(kept.drop("event_us"), f"{path}/kept", batch_id)
+        clock = max((t for t in (clock, latest) if t is not None), default=None)
+        known = state.where("message_id IS NOT NULL").unionByName(kept.select("message_id", "event_us"))
+        if clock is not None:
+            known = known.where(F.col("event_us") >= max(clock - 2 * delay_us, -(1 << 63)))
+        now = spark.createDataFrame([(None, clock)], "message_id string, event_us long")
+        write_batch(known.unionByName(now), f"{path}/state", batch_id)
+
+    writer = records.writeStream.foreachBatch(keep_first).option("checkpointLocation", checkpoint)
+    return trigger.apply(writer).start()
+
+
+def dedup_any_copy(records: DataFrame, delay: str = "1 hour") -> DataFrame:
+    """Deduplicate with Spark's own keyed state, which keeps an arbitrary copy within a micro-batch."""
+    cand = dedup_candidates(records).withColumn("event_time", F.timestamp_micros("event_us"))
+    return (cand.withWatermark("event_time", delay).dropDuplicatesWithinWatermark(["message_id"])
+            .select("topic_partition", "topic_offset", "message_id"))
 
 
 def publish_stream(raw: DataFrame, checkpoint: str, path: str, trigger: Trigger = Trigger()) -> StreamingQuery:

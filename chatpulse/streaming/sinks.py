@@ -47,7 +47,8 @@ def disk_backed_state(spark: SparkSession) -> Iterator[None]:
     """Queries started inside keep their keyed state in RocksDB on disk, with bounded memory per executor."""
     store = "spark.sql.streaming.stateStore"
     wanted = {f"{store}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-              f"{store}.rocksdb.boundedMemoryUsage": "true", f"{store}.rocksdb.maxMemoryUsageMB": "256"}
+              f"{store}.rocksdb.boundedMemoryUsage": "true", f"{store}.rocksdb.maxMemoryUsageMB": "256",
+              f"{store}.rocksdb.allowFAllocate": "false"}  # else each partition reserves megabytes for its logs
     before = {key: spark.conf.get(key, None) for key in wanted}
     try:
         for key, value in wanted.items():

@@ -42,6 +42,8 @@ def test_stream_stages_agree(spark, sf001):
         rows = job(spark, sf001).collect()
         assert len(rows) == len(envelope)
         assert {(r.topic_partition, r.topic_offset): json.loads(r.value) for r in rows} == envelope
+        if job is not stage_jobs.sink_fanout:  # the cap and the restart had something to do
+            assert len({r.batch_id for r in rows}) == 3
 
 
 def test_sources_read_whole_tables(spark, sf001):

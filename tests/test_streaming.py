@@ -1,12 +1,15 @@
+import datetime as dt
 import json
+import os
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from chatpulse.operators import enrich as E
 from chatpulse.operators import store as S
 from chatpulse.operators.lexicon import Scorer
-from chatpulse.plans import store_jobs, stream_jobs, topic_jobs
+from chatpulse.plans import scoring_jobs, stage_jobs, store_jobs, stream_jobs, topic_jobs
 from chatpulse.sources.streams import topic_file_stream
 from chatpulse.sources.tables import read_topic
 from chatpulse.streaming import jobs as J
@@ -38,8 +41,9 @@ def test_restart_resumes_without_loss_or_repeats(spark, sf001, tmp_path):
     table = pq.read_table(f"{sf001}/chat_topic.parquet")
     half = table.num_rows // 2
     src = tmp_path / "landing"
-    src.mkdir()
-    pq.write_table(table.slice(0, half), src / "chat_topic_part1.parquet")
+    topic = src / "chat_topic.parquet"
+    topic.mkdir(parents=True)
+    pq.write_table(table.slice(0, half), topic / "part1.parquet")
     lexicon = Scorer(spark.read.parquet(f"{sf001}/lexicon.parquet"))
     out, ckpt = str(tmp_path / "processed"), str(tmp_path / "ckpt")
     J.scoring_stream(topic_file_stream(spark, str(src)), lexicon, ckpt, out, trigger=DONE).awaitTermination()
@@ -48,7 +52,7 @@ def test_restart_resumes_without_loss_or_repeats(spark, sf001, tmp_path):
     # restart on the same checkpoint with nothing new: no output added
     J.scoring_stream(topic_file_stream(spark, str(src)), lexicon, ckpt, out, trigger=DONE).awaitTermination()
     assert read_batches(spark, out).count() == half
-    pq.write_table(table.slice(half), src / "chat_topic_part2.parquet")
+    pq.write_table(table.slice(half), topic / "part2.parquet")
     J.scoring_stream(topic_file_stream(spark, str(src)), lexicon, ckpt, out, trigger=DONE).awaitTermination()
     rows = read_batches(spark, out).select("topic_partition", "topic_offset").collect()
     assert len(rows) == table.num_rows == len(set(rows))
@@ -97,10 +101,14 @@ def test_live_timelines_within_bounds(spark, sf001):
         "count", "n").collect()}
     live = {(r.nombre_canal, r.window_start, r.sentimiento): r.n
             for r in stream_jobs.live_sentiment_timeline(spark, sf001).collect()}
-    assert set(live) <= set(total) and all(live[k] <= total[k] for k in live)
+    # one batch holds all: no record is behind the watermark yet
+    assert live == total
     eng = stream_jobs.live_engagement_timeline(spark, sf001).collect()
     authors = {(r.nombre_canal, r.w): r.a for r in rows.groupBy(
         "nombre_canal", F.date_trunc("hour", "event_time").alias("w")).agg(F.countDistinct("autor_id").alias("a")).collect()}
+    messages = {(r.nombre_canal, r.w): r.n for r in rows.groupBy(
+        "nombre_canal", F.date_trunc("hour", "event_time").alias("w")).agg(F.count("*").alias("n")).collect()}
+    assert {(r.nombre_canal, r.window_start): r.messages for r in eng} == messages
     for r in eng:
         exact = authors[(r.nombre_canal, r.window_start)]
         assert abs(r.authors_est - exact) <= 0.05 * exact + 1
@@ -119,19 +127,6 @@ def test_dedup_keeps_first_published(spark, sf001):
     assert {r.message_id: (r.topic_partition, r.topic_offset) for r in kept} == first
 
 
-def test_compacted_store_equals_merged_log(spark, sf001, tmp_path):
-    log = S.ingest_rows(spark.read.parquet(f"{sf001}/processed_feed.parquet"), keep=S.PUBLISH_ORDER)
-    path = J.compact_upserted_store(log, str(tmp_path / "store"))
-    compacted = spark.read.parquet(path).select(*S.STORE_COLUMNS)
-    assert {tuple(r) for r in compacted.collect()} == {tuple(r) for r in J.current_upserted_store(log).collect()}
-    cut = log.approxQuantile("topic_offset", [0.5], 0.0)[0]
-    old_path = J.compact_upserted_store(log.where(F.col("topic_offset") <= cut), str(tmp_path / "old"))
-    snapshot = spark.read.parquet(old_path).select(*S.STORE_COLUMNS, *S.PUBLISH_ORDER)
-    newer = log.where(F.col("topic_offset") > cut).select(*S.STORE_COLUMNS, *S.PUBLISH_ORDER)
-    merged = J.current_upserted_store(snapshot.unionByName(newer))
-    assert {tuple(r) for r in merged.collect()} == {tuple(r) for r in J.current_upserted_store(log).collect()}
-
-
 def test_live_timeline_drops_only_late_rows(spark, tmp_path):
     # processed records made up for the test: three on time, then one two hours late
     def rec(i, minute, label):
@@ -148,12 +143,13 @@ def test_live_timeline_drops_only_late_rows(spark, tmp_path):
     import glob
     import shutil
     src = tmp_path / "topic"
-    src.mkdir()
-    shutil.copy(glob.glob(str(land / "b1" / "*.parquet"))[0], src / "processed_feed_1.parquet")
+    feed_folder = src / "processed_feed.parquet"
+    feed_folder.mkdir(parents=True)
+    shutil.copy(glob.glob(str(land / "b1" / "*.parquet"))[0], feed_folder / "1.parquet")
     feed = topic_file_stream(spark, str(src), "processed_feed", max_files_per_trigger=1)
     counts, ckpt = str(tmp_path / "counts"), str(tmp_path / "ckpt")
     J.live_sentiment_timeline(feed, ckpt, counts, trigger=DONE).awaitTermination()
-    shutil.copy(glob.glob(str(land / "b2" / "*.parquet"))[0], src / "processed_feed_2.parquet")
+    shutil.copy(glob.glob(str(land / "b2" / "*.parquet"))[0], feed_folder / "2.parquet")
     J.live_sentiment_timeline(topic_file_stream(spark, str(src), "processed_feed", max_files_per_trigger=1),
                               ckpt, counts, trigger=DONE).awaitTermination()
     from chatpulse.streaming.sinks import latest_per_key
@@ -193,9 +189,75 @@ def test_stream_envelope_keeps_keys(spark, tmp_path, joy_lexicon):
 
 def test_fast_dedup_never_repeats_a_message(spark, sf001, tmp_path):
     out = str(tmp_path / "kept")
-    J.dedup_stream(topic_file_stream(spark, sf001), str(tmp_path / "ck"), out, trigger=DONE,
-                   first_published=False).awaitTermination()
+    (J.dedup_any_copy(topic_file_stream(spark, sf001)).writeStream.format("parquet").option("path", out)
+     .option("checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True).start().awaitTermination())
     fast = spark.read.parquet(out).collect()
     exact = stream_jobs.stream_dedup_messages(spark, sf001).collect()
     assert len({r.message_id for r in fast}) == len(fast)
     assert {r.message_id for r in fast} == {r.message_id for r in exact}
+
+
+@pytest.fixture(scope="module")
+def parted(spark, sf001, tmp_path_factory):
+    """The tables of ``sf001``, the topics as folders of several part files, beside one whose name starts alike."""
+    folder = tmp_path_factory.mktemp("parted")
+    for name in ("chat_topic", "chat_raw", "processed_feed"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").repartition(4).write.parquet(f"{folder}/{name}.parquet")
+    for name in ("lexicon", "channels"):
+        os.symlink(f"{sf001}/{name}.parquet", folder / f"{name}.parquet")
+    spark.range(3).write.parquet(f"{folder}/chat_topic_old.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize("job", [
+    stream_jobs.chat_stream_enrich, stream_jobs.live_processing_outcomes, stream_jobs.topic_to_store_stream,
+    stream_jobs.processed_store_ingest, stream_jobs.stream_store_upsert, stream_jobs.live_sentiment_timeline,
+    stream_jobs.live_engagement_timeline, stream_jobs.stream_dedup_messages, stage_jobs.chat_source, stage_jobs.topic_source,
+    stage_jobs.sink_fanout, scoring_jobs.chat_feed_publish], ids=lambda job: job.__name__)
+def test_tables_of_part_files_stream_alike(spark, sf001, parted, job):
+    whole, parts = (sorted(map(str, job(spark, base).collect())) for base in (sf001, parted))
+    assert whole and parts == whole
+
+
+def _topic(spark, path, rows):
+    """Made-up input records: (message id, timestamp in microseconds, seconds at which it was published)."""
+    start = dt.datetime(2026, 3, 2)
+    values = [(json.dumps({"texto": "hola", "message_id": m, "timestamp": t, "nombre_canal": "c"}), 0, int(s),
+               start + dt.timedelta(seconds=s)) for m, t, s in rows]
+    spark.createDataFrame(values, "value string, topic_partition int, topic_offset long, publish_time timestamp") \
+        .coalesce(1).write.mode("append").parquet(path)
+
+
+def test_dedup_over_batches_and_a_restart(spark, tmp_path):
+    hour, base = 3_600_000_000, 1_772_409_600_000_000
+    path, out, ckpt = str(tmp_path / "chat_topic.parquet"), str(tmp_path / "out"), str(tmp_path / "ck")
+    batches = [
+        [("a", base, 2), ("a", base, 1), ("b", base + hour // 2, 3)],   # the first published copy of a stays
+        [("a", base, 11), ("c", base + hour, 12), ("b", base + hour, 13)],
+        [("d", base - hour, 21), ("e", base + 3 * hour + 1, 22)],           # d is behind the watermark
+        [("c", base + 3 * hour, 31), ("f", base + 2 * hour + 1, 32)],       # c is no longer remembered
+    ]
+    for rows in batches:  # each run resumes on the checkpoint
+        _topic(spark, path, rows)
+        J.dedup_stream(topic_file_stream(spark, str(tmp_path)), ckpt, out, trigger=DONE).awaitTermination()
+    kept = {(r.message_id, r.topic_offset) for r in read_batches(spark, f"{out}/kept").collect()}
+    assert kept == {("a", 1), ("b", 3), ("c", 12), ("e", 22), ("c", 31), ("f", 32)}
+    last = read_batches(spark, f"{out}/state", keep_batch=True).where("batch_id = 3 AND message_id IS NOT NULL")
+    assert {r.message_id for r in last.collect()} == {"c", "e", "f"}
+
+
+EXTREMES = [-2 ** 63, -2 ** 63 + 1, 2 ** 63 - 1, 10 ** 16, 0]  # 10**16 is in 2286
+
+
+def test_extreme_timestamps_stop_no_job(spark, sf001, tmp_path):
+    base = str(tmp_path)
+    _topic(spark, f"{base}/chat_topic.parquet", [(f"m{i}", t, i) for i, t in enumerate(EXTREMES)])
+    os.symlink(f"{sf001}/lexicon.parquet", f"{base}/lexicon.parquet")
+    os.symlink(f"{sf001}/annotations.parquet", f"{base}/annotations.parquet")
+    bands = {r.band: r.n for r in topic_jobs.late_arrival_profile(spark, base).collect()}
+    assert bands == {"1h+": 3, "negative": 2}
+    assert {r.message_id for r in stream_jobs.stream_dedup_messages(spark, base).collect()} == {f"m{i}" for i in range(5)}
+    for job in (topic_jobs.chat_batch_enrich, topic_jobs.topic_payload_validate, stage_jobs.timestamp_to_millis,
+                stream_jobs.topic_to_store_stream, stream_jobs.chat_stream_enrich):
+        assert job(spark, base).count() == 5
+    assert topic_jobs.topic_daily_sentiment(spark, base).agg(F.sum("n")).first()[0] == 5

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from chatpulse.plans import scoring_jobs, topic_jobs
+from chatpulse.plans import scoring_jobs, store_jobs, topic_jobs
 
 import topic_rules as ref
 
@@ -95,7 +95,7 @@ def test_dead_letter_reprocess(spark, topic, data_root):
                 status, sent, _err, *_ = ref.outcome(obj["mensaje_original"], lex_rows)
                 expected[(r["topic_partition"], r["topic_offset"])] = (obj["error"], status, sent)
     got = {(r.topic_partition, r.topic_offset): (r.old_error, r.status, r.sentimiento)
-           for r in topic_jobs.dead_letter_reprocess(spark, base).collect()}
+           for r in store_jobs.dead_letter_reprocess(spark, base).collect()}
     assert got == expected
     assert all(s == "dead_letter" for (_e, s, _l) in got.values() if _e == "Formato JSON inválido")
 
