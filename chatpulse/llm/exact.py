@@ -58,8 +58,8 @@ def differing_texts(docs: DataFrame, hits: DataFrame, text: str = "text", digest
     """The digests among ``hits`` whose documents don't all have the same normalised text, byte by byte."""
     texts = docs.select(normalised(F.col(text)).alias("whole")).withColumn("digest", digest(F.col("whole")))
     # "hit" is another column than the join's key: texts combine before they are shuffled again
-    same = texts.join(hits.select(F.col("digest").alias("of"), F.monotonically_increasing_id().alias("hit")),
-                      F.col("digest") == F.col("of"))
+    groups = hits.select(F.col("digest").alias("of"), F.monotonically_increasing_id().alias("hit"))
+    same = texts.join(groups.hint("merge"), F.col("digest") == F.col("of"))  # one plan, however few the hits
     ends = same.groupBy("hit").agg(F.min("whole").alias("least"), F.max("whole").alias("most"), F.first("of").alias("digest"))
     return ends.where("least != most").select("digest")
 
