@@ -95,21 +95,13 @@ def sentiment_share_change(store: DataFrame) -> DataFrame:
                          (F.col("share") - prev_share).alias("delta"))
 
 
-def top_n_per_group(counts: DataFrame, group: str, order: list[Column], n: int, rank: str = "rank",
-                     salts: int = 32) -> DataFrame:
+def top_n_per_group(counts: DataFrame, group: str, order: list[Column], n: int, rank: str = "rank") -> DataFrame:
     """Rows ranked 1..n within ``group`` by ``order`` (ties must be broken by ``order``).
 
-    Exact in two stages so a large group is never sorted in one task: the top
-    ``n`` of each (group, salt) sub-group first, then the top ``n`` of those
-    survivors (at most ``n * salts`` rows per group). The salt is a hash of the
-    whole row, so it is stable across task retries.
+    Spark keeps the top ``n`` rows of each group in every task before it
+    shuffles them, so a large group is never sorted in one task.
     """
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in counts.columns]), F.lit(salts))
-    local = Window.partitionBy(group, "_salt").orderBy(*order)
-    kept = (counts.withColumn("_salt", salt).withColumn("_local", F.row_number().over(local))
-            .where(F.col("_local") <= n).drop("_salt", "_local"))
-    final = Window.partitionBy(group).orderBy(*order)
-    return kept.withColumn(rank, F.row_number().over(final)).where(F.col(rank) <= n)
+    return counts.withColumn(rank, F.row_number().over(Window.partitionBy(group).orderBy(*order))).where(F.col(rank) <= n)
 
 
 def store_top_authors(store: DataFrame, start: dt.datetime, end: dt.datetime, n: int = 10) -> DataFrame:

@@ -1,5 +1,5 @@
 """Mergeable sketches: distinct counts (HLL), set overlaps (theta), quantiles (KLL),
-and a bounded-memory heavy-hitter summary.
+and heavy hitters.
 
 Sketches are built per (group, day) and merged, which is how an OLAP store
 keeps them: the per-day sketches can be stored and re-merged for any range,
@@ -8,12 +8,8 @@ and the result does not depend on how days were split.
 
 from __future__ import annotations
 
-import math
-
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from chatpulse.sources.sinks import land
 
@@ -62,7 +58,9 @@ def channel_pairs(channels: DataFrame, name: str = CHANNEL) -> DataFrame:
         return channels.select(F.col(name).alias(f"channel_{letter}"), *values, block.cast("int").alias(cell[0]),
                                others.alias(cell[1]))
 
-    a, b = side("a", ("_row", "_column")), side("b", ("_column", "_row"))
+    # a stated number of tasks: the sides are small, but their pairs are not
+    tasks = max(PAIR_BLOCKS, int(channels.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    a, b = side("a", ("_row", "_column")).repartition(tasks, "_row", "_column"), side("b", ("_column", "_row"))
     return a.join(b, ["_row", "_column"]).where("channel_a < channel_b").drop("_row", "_column")
 
 
@@ -114,38 +112,13 @@ def kll_quantiles(df: DataFrame, value: str, group: str, part: str, probs=(0.5,
     return merged.select(group, F.kll_sketch_get_n_bigint("sketch").cast("long").alias("n"), *cols)
 
 
-# --- heavy hitters -----------------------------------------------------------
-
-def _misra_gries(batches, key: str, capacity: int):
-    """Per-partition Misra-Gries summary with ``capacity`` counters.
+def heavy_hitters(df: DataFrame, key: str, top: int = 20, tracked: int = 10_000) -> DataFrame:
+    """Approximate top ``top`` values of ``key`` with estimated counts, by Spark's frequent-items sketch.
 
-    Counts are lower bounds; each is short of the true count by at most
-    (rows seen) / (capacity + 1).
-    """
-    summary = pd.Series(dtype="int64")
-    for pdf in batches:
-        counts = pdf[key].dropna().value_counts()
-        summary = summary.add(counts, fill_value=0).astype("int64")
-        if len(summary) > capacity:
-            cut = summary.nlargest(capacity + 1).iloc[-1]
-            summary = summary - cut
-            summary = summary[summary > 0]
-    if len(summary):
-        yield pd.DataFrame({key: summary.index.astype(str), "count": summary.values.astype("int64")})
-
-
-def heavy_hitters(df: DataFrame, key: str, top: int = 20, error: float = 0.001) -> DataFrame:
-    """Approximate top ``top`` values of ``key`` with estimates within ``error`` × rows.
-
-    Each partition keeps a Misra-Gries summary of ``ceil(1/error)`` counters;
-    summaries merge by summing (Agarwal et al., mergeable summaries), so the
-    total undercount stays below ``error`` × rows whatever the partitioning.
+    The sketch tracks at most ``tracked`` values at a time, whatever their
+    number; estimates are exact while no more than that occur. Null is no value.
     """
-    capacity = math.ceil(1.0 / error)
-    schema = T.StructType([T.StructField(key, T.StringType()), T.StructField("count", T.LongType())])
-    summaries = df.select(key).mapInPandas(lambda it: _misra_gries(it, key, capacity), schema)
-    merged = summaries.groupBy(key).agg(F.sum("count").alias("estimate"))
-    ranked = merged.orderBy(F.col("estimate").desc(), F.col(key)).limit(top)
-    # ``ranked`` holds at most ``top`` rows, so this window is tiny
-    rank = F.row_number().over(Window.orderBy(F.col("estimate").desc(), F.col(key))).cast("int")
-    return ranked.withColumn("rank", rank)
+    found = df.where(F.col(key).isNotNull()).agg(F.expr(f"approx_top_k(`{key}`, {tracked}, {tracked})").alias("items"))
+    items = found.select(F.explode("items").alias("i")).select(F.col("i.item").alias(key), F.col("i.count").alias("estimate"))
+    rank = F.row_number().over(Window.orderBy(F.col("estimate").desc(), F.col(key))).cast("int")  # at most ``tracked`` rows
+    return items.withColumn("rank", rank).where(F.col("rank") <= top)

@@ -1,3 +1,4 @@
+import os
 
 import pytest
 import regex
@@ -5,6 +6,7 @@ from pyspark.sql import functions as F
 
 from chatpulse.operators import models as MD
 from chatpulse.operators.lexicon import InlineLexicon, Scorer, cascade_by_join
+from chatpulse.plans import model_jobs, scoring_jobs
 
 # odd texts made up for the test: case, accents (composed and decomposed), emoji, blanks, digits
 ODD = ["Hola", "HOLA rabia", "rábia", "rábia", "¡¡hola!!", "claro que sí", "claro bien", "bien bien mal",
@@ -114,3 +116,25 @@ def test_annotation_texts_match_brute_force(spark, sf001):
             assert r.label == "NEU"  # the raw cascade; jobs decide empty text before scoring
         else:
             assert (r.label, r.stage) == brute_force(r.texto, lex_rows), r.texto
+
+
+@pytest.fixture(scope="module")
+def large_lexicon(spark, sf001, tmp_path_factory):
+    """The tables of ``sf001`` with 5,000 more lexicon terms, made up, that match no text."""
+    folder = tmp_path_factory.mktemp("large")
+    for name in ("annotations", "chat_topic", "processed_feed", "model_replies", "chat_raw"):
+        os.symlink(f"{sf001}/{name}.parquet", folder / f"{name}.parquet")
+    lexicon = spark.read.parquet(f"{sf001}/lexicon.parquet")
+    more = spark.range(5000).selectExpr("concat('zz', translate(id, '0123456789', 'abcdefghij')) AS term", "'emotion' AS task",
+                                        "'joy' AS label", "1 AS weight", "1 AS rank", "current_timestamp() AS added_at")
+    lexicon.unionByName(more).write.parquet(f"{folder}/lexicon.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize("job", [
+    scoring_jobs.classify_emotion, scoring_jobs.classify_irony, scoring_jobs.classify_polarity, scoring_jobs.classify_cascade,
+    scoring_jobs.lexicon_cascade_accuracy, scoring_jobs.lexicon_coverage, model_jobs.transformer_cascade_score],
+    ids=lambda job: job.__name__)
+def test_a_large_lexicon_gives_the_same_labels(spark, sf001, large_lexicon, job):
+    small, large = (sorted(map(str, job(spark, base).collect())) for base in (sf001, large_lexicon))
+    assert small and large == small
