@@ -95,10 +95,12 @@ def chunk_windows(texts: list[list[bytes]], docs: list[int], marks: list[int]) -
     whole = owner[:len(hashes)] == owner[WINDOW - 1:]  # windows don't reach into the next document
     hashes, anchors, owner, place = (x[:len(whole)][whole] for x in (hashes, anchors, owner, place))
     settled = repeats(hashes, docs[owner])
+    # settled windows need no meeting place: they travel as one row per passage, spread by document
+    anchors = np.where(settled, (docs.astype(np.uint64) * np.uint64(_BASE)).view(np.int64)[owner], anchors)
     starts, stops = _runs(anchors, owner, settled, place)
     raw, owner, settled = hashes.tobytes(), owner[starts], settled[starts]
     return pd.DataFrame({
-        "anchor": np.where(settled, marks[owner], anchors[starts]),  # settled rows may go anywhere, but not all to one place
+        "anchor": anchors[starts],
         "doc": docs[owner], "mark": marks[owner], "start": place[starts].astype(np.int32),
         "stop": (place[starts] + stops - starts).astype(np.int32),
         "hashes": [None if done else raw[8 * a:8 * b] for a, b, done in zip(starts, stops, settled)]})
