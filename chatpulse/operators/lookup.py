@@ -1,6 +1,6 @@
 """Dimension lookups: attach channel attributes to store rows.
 
-The lookup side is broadcast only after its size is checked against a bound;
+Spark broadcasts the lookup when its bytes are below the broadcast threshold;
 beyond it the same left join runs as a shuffle join. Keys must be unique in the
 lookup, so store rows are never dropped or repeated.
 """
@@ -11,14 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_CATEGORY = "otros"
-MAX_BROADCAST_ROWS = 1_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows (default
-    ``MAX_BROADCAST_ROWS``); larger tables are left to a shuffle join."""
-    limit = MAX_BROADCAST_ROWS if max_rows is None else max_rows
-    return F.broadcast(df) if df.limit(limit + 1).count() <= limit else df
 
 
 def lookup_enrich(rows: DataFrame, channels: DataFrame, key: str = "nombre_canal") -> DataFrame:
@@ -26,7 +18,7 @@ def lookup_enrich(rows: DataFrame, channels: DataFrame, key: str = "nombre_canal
     dim = channels.select(F.col("channel_name").alias("_key"), F.col("display_name").alias("_display"),
                           F.col("category").alias("_category"), F.col("country").alias("_country"),
                           F.lit(True).alias("_found"))
-    joined = rows.join(broadcast_if_small(dim), rows[key] == F.col("_key"), "left")
+    joined = rows.join(dim, rows[key] == F.col("_key"), "left")
     found = F.coalesce(F.col("_found"), F.lit(False))
     return (joined.withColumn("found", found)
             .withColumn("display_name", F.coalesce(F.col("_display"), F.col(key)))

@@ -5,7 +5,7 @@ the started ``StreamingQuery``; progress lives in ``checkpointLocation`` so a
 stopped job resumes where it left off. The transforms are the same ones the
 batch jobs use. Sinks that must see one scoring pass per record (the
 processed topic plus a debug copy, the store plus quarantine, outcome counts)
-fan out inside one ``foreachBatch`` over a persisted micro-batch.
+fan out inside one ``foreachBatch`` from a landed micro-batch.
 """
 
 from __future__ import annotations
@@ -81,15 +81,11 @@ def topic_to_store_stream(records: DataFrame, scorer: Scorer, checkpoint: str, s
     """Score the input topic and land typed rows by UTC event date; dead letters to quarantine."""
     def route(batch: DataFrame, batch_id: int) -> None:
         scored = E.enrich(spread(batch), scorer).withColumn("event_date", F.to_date("event_time"))
-        out = scored.select(*STORE_OUT, "mensaje_original").persist()
-        try:
-            write_batch(out.where(F.col("status") != E.DEAD_LETTER).select(*STORE_OUT), store_path, batch_id,
-                        ["event_date"])
-            write_batch(out.where(F.col("status") == E.DEAD_LETTER)
-                        .select("topic_partition", "topic_offset", "error", F.col("mensaje_original").alias("value")),
-                        quarantine_path, batch_id)
-        finally:
-            out.unpersist()
+        out = land(scored.select(*STORE_OUT, "mensaje_original"), "scored")
+        write_batch(out.where(F.col("status") != E.DEAD_LETTER).select(*STORE_OUT), store_path, batch_id, ["event_date"])
+        write_batch(out.where(F.col("status") == E.DEAD_LETTER)
+                    .select("topic_partition", "topic_offset", "error", F.col("mensaje_original").alias("value")),
+                    quarantine_path, batch_id)
 
     writer = records.writeStream.foreachBatch(route).option("checkpointLocation", checkpoint)
     return trigger.apply(writer).start()
@@ -112,15 +108,11 @@ def store_ingest_stream(feed: DataFrame, checkpoint: str, store_path: str, quara
                         F.when(~F.col("is_store"), quarantine_error).alias("quarantine_error"))
 
     def route(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            write_batch(batch.where("is_store").select(*S.INGEST_COLUMNS, "publish_time"), store_path, batch_id,
-                        ["event_date"])
-            write_batch(batch.where(~F.col("is_store")).select(
-                "topic_partition", "topic_offset", "publish_time", F.col("quarantine_error").alias("error"),
-                F.col("value").alias("mensaje_original")), quarantine_path, batch_id)
-        finally:
-            batch.unpersist()
+        batch = land(batch, "parsed")
+        write_batch(batch.where("is_store").select(*S.INGEST_COLUMNS, "publish_time"), store_path, batch_id, ["event_date"])
+        write_batch(batch.where(~F.col("is_store")).select(
+            "topic_partition", "topic_offset", "publish_time", F.col("quarantine_error").alias("error"),
+            F.col("value").alias("mensaje_original")), quarantine_path, batch_id)
 
     w = out.writeStream.foreachBatch(route).option("checkpointLocation", checkpoint)
     return trigger.apply(w).start()

@@ -72,16 +72,13 @@ def test_lookup_join_paths_agree(spark, sf001):
     rows = current_store(spark.read.parquet(f"{sf001}/processed_feed.parquet"), ["nombre_canal"])
     channels = spark.read.parquet(f"{sf001}/channels.parquet")
     small = lookup.lookup_enrich(rows, channels).collect()
-    original = lookup.MAX_BROADCAST_ROWS
     threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    lookup.MAX_BROADCAST_ROWS = 0
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         big = lookup.lookup_enrich(rows, channels)
         big_rows = big.collect()
         assert "BroadcastHashJoin" not in big._jdf.queryExecution().executedPlan().toString()
     finally:
-        lookup.MAX_BROADCAST_ROWS = original
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     big = big_rows
     assert sorted(map(tuple, small), key=repr) == sorted(map(tuple, big), key=repr)
