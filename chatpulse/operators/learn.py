@@ -33,7 +33,7 @@ def normalized_label(task: str) -> Column:
 
 
 #: Width of the hashed word counts. It bounds the model, whatever the vocabulary.
-WORD_FEATURES = 1 << 16
+WORD_FEATURES = 1 << 14
 
 
 @dataclass
