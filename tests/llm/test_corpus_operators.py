@@ -142,8 +142,9 @@ def test_archives_convert_and_read_back(spark, tmp_path):
 def test_a_damaged_archive_is_noticed(spark, tmp_path):
     records = arc.read_arc(spark.createDataFrame([("a", _arc(1, [("u", b"HTTP/1.1 200 OK\r\n\r\nabc")]))], "path string, content binary"))
     arc.write_warc(arc.mark_revisits(records), f"{tmp_path}/warc")
-    part = next((tmp_path / "warc").glob("*.gz"))
-    damaged = gzip.decompress(part.read_bytes()).replace(b"\r\n\r\nabc", b"\r\n\r\nabd")
+    whole = b"".join(gzip.decompress(part.read_bytes()) for part in (tmp_path / "warc").glob("*.gz"))
+    assert len(list(arc.warc_records(gzip.compress(whole)))) == 2
+    damaged = whole.replace(b"\r\n\r\nabc", b"\r\n\r\nabd")
     with pytest.raises(ValueError):
         list(arc.warc_records(gzip.compress(damaged)))
 
