@@ -125,9 +125,10 @@ def _cut_into_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
 
 
 def _find_repeats(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Spans of repeated windows, from rows in order of their anchor.
+    """Spans of repeated windows, from rows in order of their anchor and document.
 
     Of the last anchor's windows, the hashes and their least documents stay for the next batch.
+    No later batch can bring a smaller document, so what was judged stays right.
     """
     columns = [c.split()[0] for c in _SPANS.split(", ")]
     last, known, first = None, np.empty(0, np.uint64), np.empty(0, np.int64)
@@ -178,7 +179,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     rows = docs.select(packed(docs, "input"), F.coalesce(F.col(key).cast("long"), F.lit(_LAST)).alias("doc"),
                        F.xxhash64(text).alias("mark"), F.col(text).cast("binary").alias("text"))
     windows = rows.select("doc", "mark", "text").mapInPandas(_cut_into_windows, _WINDOWS)
-    spans = windows.repartition("anchor").sortWithinPartitions("anchor").mapInPandas(_find_repeats, _SPANS)
+    spans = windows.repartition("anchor").sortWithinPartitions("anchor", "doc").mapInPandas(_find_repeats, _SPANS)
     spans = land(spans.groupBy("doc", "mark").agg(F.collect_list(F.struct("start", "stop")).alias("spans")), "repeat-spans")
 
     @F.pandas_udf("struct<n_words: long, n_removed: long, kept_text: string>")

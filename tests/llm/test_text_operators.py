@@ -89,6 +89,19 @@ def test_repeated_passages(spark, documents, monkeypatch):
     assert sum(v[1] for v in expected.values()) > 500
 
 
+def test_repeats_that_span_batches(spark):
+    text = " ".join(f"w{i}" for i in range(70))
+    copies = spark.range(0, 12, 1, 12).select((20 - F.col("id")).alias("doc_id"), F.lit(text).alias("text"))  # greatest first
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "2")
+    try:
+        rows = repeats.remove_repeats(copies).collect()
+    finally:
+        spark.conf.set(size, before)
+    assert {r.doc_id: r.n_removed for r in rows} == {9: 0} | {i: 70 for i in range(10, 21)}
+
+
 def test_rolling_hashes_agree_with_equality():
     import numpy as np
     words = np.array(random.Random(5).choices(range(1, 4), k=400), np.uint64)
