@@ -8,8 +8,10 @@ and the few rules found there are compared in full.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatpulse.sources.sinks import land
@@ -26,9 +28,6 @@ MIN_SUPPORT = 0.002
 MIN_CONFIDENCE = 0.7
 #: Fewer labelled URLs than this never make a rule, however small the table.
 MIN_URLS = 20
-#: Tokens of one labelled URL that enter the mining, whose work can double with each. Judging uses all tokens.
-MINED_TOKENS = 12
-MINED_URLS = 2_000_000
 
 _UNWANTED = "="  # no token looks like this
 
@@ -63,34 +62,50 @@ def curated_rule(host: Column, path: Column, rules=HOST_RULES) -> Column:
     return found
 
 
-def mine_block_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE,
-                     most: int = MINED_URLS) -> DataFrame:
-    """Rules (anchor, tokens, confidence) from rows (url, unwanted boolean).
+def mine_block_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT,
+                     min_confidence: float = MIN_CONFIDENCE) -> tuple[DataFrame, DataFrame]:
+    """Rules (anchor, items, confidence) from rows (url, unwanted boolean), and rows (token, item).
+
+    An item stands for all tokens that occur in the same labelled URLs; any of
+    them will do for a rule. Rows with a null url or label are left out.
+    ``anchor`` is the rarest of the rule's items.
 
-    Of more than ``most`` labelled rows, a hashed sample of about that many is
-    mined. Rows with a null url or label are left out. ``anchor`` is the
-    rarest of the rule's tokens.
+    Only what can't change a verdict stays out of the mining: tokens of too few
+    unwanted URLs for any rule, and tokens that make a rule alone, since longer
+    rules with them fit no further URL.
     """
     rows = labelled.where("url IS NOT NULL AND unwanted IS NOT NULL")
-    count = rows.count()
-    share, min_support = most / max(most, count), min(1.0, max(min_support, MIN_URLS / max(count, 1)))
-    rows = rows.where(F.pmod(F.xxhash64("url"), F.lit(1_000_000)) < share * 1_000_000)
-    baskets = land(rows.select(F.slice(url_tokens(F.col("url")), 1, MINED_TOKENS).alias("tokens"), "unwanted"), "url-baskets")
-    basket = F.when(F.col("unwanted"), F.array_append("tokens", F.lit(_UNWANTED))).otherwise(F.col("tokens"))
-    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets.select(basket.alias("items")))
-    rules = model.associationRules.where((F.col("consequent") == F.array(F.lit(_UNWANTED))) & F.lit(count >= MIN_URLS))
-    rules = land(rules.select(F.sort_array("antecedent").alias("tokens"), "confidence"), "url-rules")
-    counts = baskets.select(F.explode("tokens").alias("token")).groupBy("token").agg(F.count(F.lit(1)).alias("n"))
-    rarest = (rules.select("tokens", "confidence", F.explode("tokens").alias("token")).join(counts, "token")
-              .groupBy("tokens", "confidence").agg(F.min(F.struct("n", "token"))["token"].alias("anchor")))
-    return land(rarest, "url-index")
-
-
-def blocked_urls(urls: DataFrame, rules: DataFrame) -> DataFrame:
+    urls = land(rows.select(F.monotonically_increasing_id().alias("row"), url_tokens(F.col("url")).alias("tokens"), "unwanted"),
+                "url-tokens")
+    least = max(MIN_URLS, math.ceil(min_support * urls.count()))
+    words = urls.select("row", "unwanted", F.explode("tokens").alias("token"))
+    counts = words.groupBy("token").agg(F.count(F.lit(1)).alias("n"), F.count_if("unwanted").alias("bad"),
+                                        F.bit_xor(F.xxhash64("row")).alias("rows")).where(F.col("bad") >= least)
+    same = Window.partitionBy("n", "bad", "rows")
+    tokens = land(counts.select("token", F.min("token").over(same).alias("item"), "n", (F.col("bad") / F.col("n")).alias("confidence")),
+                  "url-items")
+    items = tokens.where("token = item")
+    alone = F.col("confidence") >= min_confidence
+    baskets = land(words.join(items.where(~alone), "token").groupBy("row", "unwanted").agg(F.collect_list("item").alias("items")),
+                   "url-baskets")
+    basket = F.when(F.col("unwanted"), F.array_append("items", F.lit(_UNWANTED))).otherwise(F.col("items"))
+    support = (least - 0.5) / max(least, baskets.count())  # rounds up to ``least`` URLs
+    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=min_confidence).fit(baskets.select(basket.alias("items")))
+    mined = model.associationRules.where(F.col("consequent") == F.array(F.lit(_UNWANTED)))
+    rules = land(mined.select(F.sort_array("antecedent").alias("items"), "confidence")
+                 .unionByName(items.where(alone).select(F.array("item").alias("items"), "confidence")), "url-rules")
+    rarest = (rules.select("items", "confidence", F.explode("items").alias("item")).join(items.select("item", "n"), "item")
+              .groupBy("items", "confidence").agg(F.min(F.struct("n", "item"))["item"].alias("anchor")))
+    return land(rarest, "url-index"), tokens.select("token", "item")
+
+
+def blocked_urls(urls: DataFrame, rules: DataFrame, tokens: DataFrame) -> DataFrame:
     """The different values of ``url`` that some rule fits."""
-    asked = urls.select("url").distinct().withColumn("own", url_tokens(F.col("url")))
-    hits = asked.withColumn("anchor", F.explode("own")).join(rules, "anchor")
-    return hits.where(F.size(F.array_except("tokens", "own")) == 0).select("url").distinct()
+    used = tokens.join(rules.select(F.explode("items").alias("item")), "item", "left_semi")
+    asked = urls.select("url").distinct().select("url", F.explode(url_tokens(F.col("url"))).alias("token"))
+    own = asked.join(F.broadcast(used), "token").groupBy("url").agg(F.collect_set("item").alias("own"))
+    hits = own.withColumn("anchor", F.explode("own")).join(rules, "anchor")
+    return hits.where(F.size(F.array_except("items", "own")) == 0).select("url").distinct()
 
 
 def judge_urls(pages: DataFrame, labelled: DataFrame, rules=HOST_RULES, key: str = "page_id", url: str = "url") -> DataFrame:
@@ -103,7 +118,7 @@ def judge_urls(pages: DataFrame, labelled: DataFrame, rules=HOST_RULES, key: str
     rows = pages.select(F.col(key).alias("key"), F.col(url).alias("url"))
     rows = rows.withColumns({"host": url_host(F.col("url")), "path": url_path(F.col("url"))})
     rows = rows.withColumn("curated", curated_rule(F.col("host"), F.col("path"), rules))
-    blocked = blocked_urls(rows.where("curated IS NULL AND url IS NOT NULL"), mine_block_rules(labelled))
+    blocked = blocked_urls(rows.where("curated IS NULL AND url IS NOT NULL"), *mine_block_rules(labelled))
     judged = rows.join(blocked.withColumn("mined", F.lit("block")), "url", "left")
     return judged.select(F.col("key").alias(key), "host", "path", F.col("curated.rule").alias("rule"),
                          F.coalesce("curated.verdict", "mined", F.lit("allow")).alias("verdict"))

@@ -198,6 +198,18 @@ def test_url_verdicts(spark):
     assert {r.page_id: (r.host, r.path, r.rule, r.verdict) for r in rows} == dict(enumerate(URLS.values()))
 
 
+def test_url_rules_from_the_end_of_long_urls(spark):
+    # made-up labels: all URLs share 30 words, and what comes after them decides
+    start = "http://a.org/" + "/".join(f"dir{i}" for i in range(30))
+    ends = {"?ad=pills": True, "?ad=news": False, "?x=casino&y=win": True, "?x=casino": False, "?y=win": False}
+    labelled = [(f"{start}/{i}{end}", bad) for end, bad in ends.items() for i in range(40)]
+    pages = spark.createDataFrame([(i, f"{start}/new{end}") for i, end in enumerate(ends)] + [(9, "http://b.org/pills")],
+                                  "page_id long, url string")
+    rows = urls.judge_urls(pages, spark.createDataFrame(labelled, "url string, unwanted boolean")).collect()
+    expected = {i: "block" if bad else "allow" for i, bad in enumerate(ends.values())}
+    assert {r.page_id: r.verdict for r in rows} == expected | {9: "block"}
+
+
 def test_url_rules_need_labels(spark):
     pages = spark.createDataFrame([(1, "http://x.org/a")], "page_id long, url string")
     none = spark.createDataFrame([], "url string, unwanted boolean")
