@@ -76,6 +76,15 @@ def test_copies_of_one_key_split_too(spark):
     assert max(r.b for r in shards) <= 20_000 and sum(r.b for r in shards) == 300_000
 
 
+def test_long_copies_of_one_key_fit_their_limit(spark):
+    sizes = [600, 600, 300, 0, 500, 1500, 600, 499, 1, 501, 1000, 200] * 5
+    for key in (7, None):
+        rows = spark.createDataFrame([(key, "x" * n) for n in sizes] + [(8, "y")], "doc_id long, text string").repartition(5)
+        placed = sharding.assign_shards(rows, limit=1000).groupBy("shard").agg(F.collect_list("text_bytes").alias("b")).collect()
+        assert sorted(n for r in placed for n in r.b) == sorted([*sizes, 1])
+        assert [r.b for r in placed if sum(r.b) > 1000] == [[1500]] * 5  # only texts that are too large themselves
+
+
 def test_small_and_empty_tables_make_one_shard(spark):
     one = spark.createDataFrame([(1, "a"), (2, None)], "doc_id long, text string")
     assert {r.shard for r in sharding.assign_shards(one).collect()} == {"b"}
