@@ -46,6 +46,14 @@ def test_stream_stages_agree(spark, sf001):
             assert len({r.batch_id for r in rows}) == 3
 
 
+def test_arrived_files_follow_the_input_size(spark, sf001, tmp_path):
+    folder, third = stage_jobs._arrivals(spark, sf001, str(tmp_path), 20_000)
+    landed = spark.read.parquet(f"{folder}/chat_topic.parquet")
+    assert third > 1 and 2 * third < len(landed.inputFiles()) <= 3 * third
+    rows = stage_jobs.stream_rate_limit(spark, sf001, 20_000)
+    assert rows.count() == landed.count() and rows.select("batch_id").distinct().count() == 3
+
+
 def test_sources_read_whole_tables(spark, sf001):
     assert stage_jobs.topic_source(spark, sf001).count() == spark.read.parquet(f"{sf001}/chat_topic.parquet").count()
     raw = spark.read.parquet(f"{sf001}/chat_raw.parquet")
