@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatpulse.llm import arc, chat, decontaminate, exact, mixing, quality, repeats, sharding, simhash, urls
+from chatpulse.llm import (arc, chat, decontaminate, divergence, exact, manifest, minhash, mixing, quality, repeats, sharding,
+                           simhash, urls)
 from chatpulse.session import prepare, run_folder
 from chatpulse.sources.sinks import land
 from chatpulse.sources.tables import read_table
@@ -108,3 +109,29 @@ def documents_without_repeats(spark: SparkSession, base: str) -> DataFrame:
     docs = read_table(prepare(spark), base, "documents").select("doc_id", "text")
     left = repeats.remove_repeats(docs)
     return left.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def similar_documents(spark: SparkSession, base: str) -> DataFrame:
+    """The group of documents with similar word shingles that each document belongs to."""
+    found = minhash.near_duplicates(read_table(prepare(spark), base, "documents"))
+    return found.select(F.col("doc.doc_id").alias("doc_id"), F.col("n_shingles"), F.col("component").alias("component_id"), "kept")
+
+
+def dataset_manifest(spark: SparkSession, base: str) -> DataFrame:
+    """A Merkle proof for every document, and whether it catches a length that is off by one.
+
+    A seventh of the documents are checked with such a length, the others as they are.
+    """
+    docs = read_table(prepare(spark), base, "documents")
+    tampered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
+    length = F.col("n_chars").cast("long")
+    digest = [manifest.row_digest(F.col("doc_id"), F.col("source"), F.col("lang"), n, F.col("text"))
+              for n in (length, F.when(tampered, length + 1).otherwise(length))]
+    checked = manifest.audit(docs.select("doc_id", "lang", digest[0].alias("recorded"), digest[1].alias("found")), "lang", "doc_id")
+    return checked.select(F.col("key").alias("doc_id"), "leaf", "subroot", "root", F.sha2("siblings", 256).alias("proof_sha256"),
+                          F.col("folded").alias("folded_root"), "verified")
+
+
+def source_word_divergence(spark: SparkSession, base: str) -> DataFrame:
+    """How much the sources of each language differ in their frequent words, and which words set each apart."""
+    return divergence.source_divergence(read_table(prepare(spark), base, "documents"))
