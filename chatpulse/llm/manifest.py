@@ -26,12 +26,14 @@ from chatpulse.sources.sinks import land
 STEP = 10
 ROOT = "root"
 
-_FOLD = """aggregate({path}, {start}, (below, sibling) -> sha2(concat(
-    if(startswith(sibling, '<'), substr(sibling, 2), ''), below, if(startswith(sibling, '>'), substr(sibling, 2), '')), 256))"""
-_SIBLINGS = "array_join(transform({path}, s -> substr(s, 2)), '')"
+# A sibling is the byte < or > for its side, then its digest. Digests are stored as bytes and concatenated as hex text.
+_FOLD = """unhex(aggregate({path}, lower(hex({start})), (below, sibling) -> sha2(concat(
+    if(startswith(sibling, X'3C'), lower(hex(substr(sibling, 2))), ''), below,
+    if(startswith(sibling, X'3E'), lower(hex(substr(sibling, 2))), '')), 256)))"""
+_SIBLINGS = "aggregate({path}, X'', (before, sibling) -> concat(before, substr(sibling, 2)))"
 _CLIMB = f"""
 WITH RECURSIVE climb(entry, parent, folded, siblings) AS (
-    SELECT entry, parent, {_FOLD.format(path='path', start='entry.found')}, {_SIBLINGS.format(path='path')} FROM {{leaves}}
+    SELECT entry, parent, {_FOLD.format(path='path', start='found')}, {_SIBLINGS.format(path='path')} FROM {{leaves}}
     UNION ALL
     SELECT entry, n.parent, {_FOLD.format(path='n.path', start='folded')}, concat(siblings, {_SIBLINGS.format(path='n.path')})
     FROM climb JOIN {{nodes}} AS n ON climb.parent = n.node
@@ -52,11 +54,11 @@ def _climb_block(nodes: pd.DataFrame, step: int) -> pd.DataFrame:
     levels, whole = [list(nodes["hash"])], nodes["size"].iloc[0] <= 1 << step
     while len(levels[-1]) > 1 if whole else len(levels) <= step:
         below = levels[-1]
-        levels.append([hashlib.sha256("".join(below[i:i + 2]).encode()).hexdigest() for i in range(0, len(below), 2)])
+        levels.append([hashlib.sha256(b"".join(below[i:i + 2]).hex().encode()).digest() for i in range(0, len(below), 2)])
 
-    def sibling(level: list[str], at: int) -> str:
+    def sibling(level: list[bytes], at: int) -> bytes:
         other = at ^ 1
-        return ("<" if other < at else ">") + level[other] if other < len(level) else ""
+        return (b"<" if other < at else b">") + level[other] if other < len(level) else b""
 
     nodes["path"] = [[sibling(level, i >> n) for n, level in enumerate(levels[:-1])] for i in range(len(nodes))]
     nodes["top"] = levels[-1][0]
@@ -64,7 +66,7 @@ def _climb_block(nodes: pd.DataFrame, step: int) -> pd.DataFrame:
 
 
 def _grow(nodes: DataFrame, above: Column) -> tuple[list[DataFrame], DataFrame]:
-    """Build trees over ``nodes`` (tree, at, size, hash, entry): their linked rows, level by level, and their roots.
+    """Build trees over ``nodes`` (tree, at, size, hash and others): their linked rows, level by level, and their roots.
 
     ``above`` names the row that a tree's root continues in, null if nothing is above it.
     """
@@ -77,7 +79,7 @@ def _grow(nodes: DataFrame, above: Column) -> tuple[list[DataFrame], DataFrame]:
     while height:
         depth = len(levels)
         named = nodes.withColumn("block", F.shiftright("at", STEP))
-        schema = f"{', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in named.schema)}, path array<string>, top string"
+        schema = f"{', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in named.schema)}, path array<binary>, top binary"
         done = F.col("size") <= 1 << STEP
         link = F.when(done, above).otherwise(F.concat_ws("/", "tree", F.lit(depth + 1), "block"))
         rows = land(named.groupBy("tree", "block").applyInPandas(climb_block, schema)
@@ -97,14 +99,14 @@ def _grow(nodes: DataFrame, above: Column) -> tuple[list[DataFrame], DataFrame]:
 def audit(rows: DataFrame, part: str, key: str, recorded: str = "recorded", found: str = "found") -> DataFrame:
     """Build the tree over the digests in ``recorded`` and check those in ``found`` against it.
 
-    One row per input row: ``key``, ``leaf`` (as recorded), ``subroot`` of its part, ``root``,
+    Digests are SHA-256 in lowercase hex. One row per input row: ``key``, ``leaf`` (as recorded), ``subroot`` of its part, ``root``,
     ``siblings`` (digests joined in the order of the climb), ``folded`` and ``verified``.
     Parts are ordered by their bytes, null first and a part of its own; rows by key, null
     first, then by digest, so repeated rows have a leaf each. An empty table gives no rows.
     """
     spark = rows.sparkSession
-    rows = rows.select(F.col(f"`{part}`").alias("part"), F.col(f"`{key}`").alias("key"), F.col(recorded).alias("hash"),
-                       F.col(found).alias("found"))
+    rows = rows.select(F.col(f"`{part}`").alias("part"), F.col(f"`{key}`").alias("key"),
+                       F.unhex(recorded).alias("hash"), F.unhex(found).alias("found"))
     ordered = row_index(rows, [F.col("part").asc_nulls_first(), F.col("key").asc_nulls_first(), F.col("hash")])
     parts = land(ordered.groupBy("part").agg(F.min("row_index").alias("first"), F.count(F.lit(1)).alias("size")), "manifest-parts")
     if parts.isEmpty():
@@ -112,8 +114,9 @@ def audit(rows: DataFrame, part: str, key: str, recorded: str = "recorded", foun
                                          "root string, siblings string, folded string, verified boolean")
     parts = land(row_index(parts, [F.col("first")], "tree"), "manifest-trees")
     leaves = ordered.join(parts.withColumnRenamed("part", "of"), F.col("part").eqNullSafe(F.col("of"))).select(
-        "tree", (F.col("row_index") - F.col("first")).alias("at"), "size", "hash", F.struct("key", "found", F.col("hash").alias("leaf")).alias("entry"))
+        "tree", (F.col("row_index") - F.col("first")).alias("at"), "size", "hash", "key", "found")
     levels, subroots = _grow(leaves, F.concat_ws("/", F.lit(ROOT), F.lit(0), "tree"))
+    subroots = land(subroots, "manifest-subroots")  # one row for each part
     forest = subroots.select(F.lit(ROOT).alias("tree"), F.col("tree").alias("at"), F.lit(parts.count()).alias("size"), "hash")
     crown, roots = _grow(forest, F.lit(None).cast("string"))
     nodes = [level.select("node", "parent", "path") for level in (*levels[1:], *crown)]
@@ -124,11 +127,11 @@ def audit(rows: DataFrame, part: str, key: str, recorded: str = "recorded", foun
     before = spark.conf.get(limit)
     spark.conf.set(limit, "-1")  # every leaf climbs
     try:
-        leaves = levels[0].select(F.struct("entry.*", "tree").alias("entry"), "parent", "path")
+        leaves = levels[0].select(F.struct("key", F.col("hash").alias("leaf"), "tree").alias("entry"), "found", "parent", "path")
         climbed = land(spark.sql(_CLIMB, leaves=leaves, nodes=land(upper, "manifest-nodes")), "manifest-climb")
     finally:
         spark.conf.set(limit, before)
-    root = roots.first()["hash"]
-    subroots = subroots.select("tree", F.col("hash").alias("subroot"))
-    return climbed.select("entry.*", "folded", "siblings").join(subroots, "tree").select(
-        "key", "leaf", "subroot", F.lit(root).alias("root"), "siblings", "folded", (F.col("folded") == root).alias("verified"))
+    root = roots.first()["hash"].hex()
+    text = {name: F.lower(F.hex(name)) for name in ("leaf", "subroot", "siblings", "folded")}
+    return (climbed.select("entry.*", "folded", "siblings").join(subroots.withColumnRenamed("hash", "subroot"), "tree").withColumns(text)
+            .select("key", "leaf", "subroot", F.lit(root).alias("root"), "siblings", "folded", (F.col("folded") == root).alias("verified")))

@@ -82,7 +82,7 @@ def test_manifest_finds_changed_rows(spark, monkeypatch, step):
 def test_manifest_of_nothing_and_of_repeated_rows(spark):
     schema = "lang string, doc_id long, recorded string, found string"
     assert manifest.audit(spark.createDataFrame([], schema), "lang", "doc_id").collect() == []
-    rows = manifest.audit(spark.createDataFrame([(None, None, "x", "x")] * 3, schema), "lang", "doc_id").collect()
+    rows = manifest.audit(spark.createDataFrame([(None, None, *[plain.sha256("x")] * 2)] * 3, schema), "lang", "doc_id").collect()
     assert len(rows) == 3 and all(r.verified for r in rows)
 
 
