@@ -7,14 +7,14 @@ whole terms. So the many rare terms are never grouped one by one.
 
 A document counts once for each prefix. Its terms are sorted, and each carries the
 shortest level at which it differs from the term before it: there, and beyond, it is
-the first of the document with its prefix. Counts by batches of documents then need
-no document ids.
+the first of the document with its prefix. Counts can then be summed without document
+ids.
 """
 
 from __future__ import annotations
 
-import re
-from collections import Counter
+import itertools
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,49 +29,71 @@ TOP_TERMS = 50
 SMOOTHING = 5
 SCALE = 1_000_000_000
 FIRST_LEVEL = 4
-#: Shares held at once when sources are compared: terms times sources.
-BLOCK_CELLS = 4_000_000
+#: Shares held at once when sources are compared (terms times sources), unless their pairs are more.
+BLOCK_CELLS = 250_000
 
-_TERM = re.compile(rb"[^\x00-\x40\x5B-\x60\x7B-\x7F]+")
+#: Makes ASCII letters small and every other ASCII character a blank, so that terms can be split at blanks.
+_LETTERS = bytes(b if b > 127 else b | 32 if chr(b).isalpha() else 32 for b in range(256))
 _COUNTS = "lang string, source string, term string, level int, docs long, n long"
 
 
+def _count_batch(texts: pd.Series, group: np.ndarray, names: pd.DataFrame) -> pd.DataFrame:
+    """Document and word counts of each term and level, by the number of the document's group in ``names``."""
+    number, sizes, ids, uses = defaultdict(itertools.count().__next__), [], [], []
+    for text in texts:
+        words = Counter(text.translate(_LETTERS).split())
+        sizes.append(len(words))
+        ids.append(np.fromiter(map(number.__getitem__, words), np.int64, len(words)))
+        uses.append(np.fromiter(words.values(), np.int64, len(words)))
+    terms = sorted(number)
+    place = np.empty(len(terms), np.int64)
+    place[[number[t] for t in terms]] = np.arange(len(terms))
+    doc, term, n = np.repeat(np.arange(len(sizes)), sizes), place[np.concatenate(ids)], np.concatenate(uses)
+    order = np.lexsort((term, doc))
+    doc, term, n = doc[order], term[order], n[order]
+
+    steps, length = np.zeros(len(term), np.int64), FIRST_LEVEL
+    alike = np.flatnonzero(doc[1:] == doc[:-1]) + 1  # rows that have begun like the one before so far
+    while len(alike):
+        prefix = pd.factorize(np.array([t[:length] for t in terms], object))[0]
+        alike = alike[prefix[term[alike]] == prefix[term[alike - 1]]]
+        steps[alike] += 1
+        length *= 2
+
+    rows = pd.DataFrame({"group": group[doc], "term": term, "level": FIRST_LEVEL << steps, "n": n})
+    counts = rows.groupby(["group", "term", "level"], sort=False)["n"].agg(["size", "sum"]).reset_index()
+    text = np.array([t.decode("latin-1") for t in terms], object)
+    return pd.DataFrame({"lang": names["lang"].to_numpy()[counts["group"]], "source": names["source"].to_numpy()[counts["group"]],
+                         "term": text[counts["term"]], "level": counts["level"], "docs": counts["size"], "n": counts["sum"]})
+
+
 def count_terms(docs: DataFrame) -> DataFrame:
-    """Rows (lang, source, term, level, docs, n) for each batch of documents; null texts and names count as empty.
+    """Rows (lang, source, term, level, docs, n) for all documents; null texts and names count as empty.
 
     A term stands for its UTF-8 bytes, one character for each, so that any prefix is a string.
     """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            docs, total = Counter(), Counter()
-            for lang, source, text in zip(batch["lang"], batch["source"], batch["text"]):
-                words, before = Counter(_TERM.findall(text.lower())), b""
-                for term in sorted(words):
-                    level = FIRST_LEVEL
-                    while term[:level] == before[:level]:
-                        level *= 2
-                    key, before = (lang, source, term, level), term
-                    docs[key] += 1
-                    total[key] += words[term]
-            rows = [(lang, source, term.decode("latin-1"), level, n, total[lang, source, term, level])
-                    for (lang, source, term, level), n in docs.items()]
-            yield pd.DataFrame(rows, columns=["lang", "source", "term", "level", "docs", "n"])
+            group, names = pd.factorize(pd.MultiIndex.from_frame(batch[["lang", "source"]]))
+            yield _count_batch(batch["text"], group, names.to_frame(index=False).set_axis(["lang", "source"], axis=1))
 
     texts = docs.select(*(F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("lang", "source")),
                         F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"))
-    return texts.mapInPandas(count, _COUNTS)
+    return texts.mapInPandas(count, _COUNTS).groupBy("lang", "source", "term", "level").agg(F.sum("docs").alias("docs"), F.sum("n").alias("n"))
 
 
 def frequent_terms(counts: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
     """Rows (lang, term) for the terms in at least ``min_docs`` documents of a language."""
+    longest = counts.agg(F.max(F.length("term"))).first()[0] or 0
     level, rows = FIRST_LEVEL, counts
     while True:
-        found = rows.where(F.col("level") <= level).groupBy("lang", F.left("term", F.lit(level)).alias("prefix")).agg(F.sum("docs").alias("docs"))
+        prefix = F.left("term", F.lit(level)).alias("prefix")
+        found = rows.where(F.col("level") <= level).groupBy("lang", prefix).agg(F.sum("docs").alias("docs"))
         kept = land(found.where(F.col("docs") >= min_docs).select("lang", "prefix"), "term-prefixes")
-        rows = counts.withColumn("prefix", F.left("term", F.lit(level))).join(kept, ["lang", "prefix"], "left_semi")
-        if rows.where(F.length("term") > level).isEmpty():
+        if level >= longest:
             return kept.withColumnRenamed("prefix", "term")
+        rows = counts.withColumn("prefix", prefix).join(kept, ["lang", "prefix"], "left_semi")
         level *= 2
 
 
@@ -113,7 +135,7 @@ def source_divergence(docs: DataFrame, min_docs: int = MIN_DOCS, top: int = TOP_
     totals = used.groupBy("lang", "source").agg(F.sum("n").alias("total"))
     langs = names.groupBy("lang").agg(F.count(F.lit(1)).alias("sources")).join(
         kept.groupBy("lang").agg(F.count(F.lit(1)).alias("terms")), "lang", "left").fillna(0, ["terms"])
-    blocks = F.greatest(F.lit(1), F.ceil(F.col("terms") * F.col("sources") / BLOCK_CELLS))
+    blocks = F.greatest(F.lit(1), F.ceil(F.col("terms") * F.col("sources") / F.greatest(F.lit(BLOCK_CELLS), F.col("sources") * F.col("sources"))))
     sources = land(names.join(totals, ["lang", "source"], "left").fillna(0, ["total"]).join(langs, "lang")
                    .withColumn("blocks", blocks), "term-sources")
 
