@@ -4,7 +4,8 @@ The table is a folder. ``data`` holds Parquet files by batch and event date;
 ``commits`` says which batch holds each date's current rows. A merge writes the
 dates that it changes anew, then adds one file to ``commits``. That file appears
 as a whole, so readers see the table before or after a merge, never between.
-Each date has the files of one merge only, so small files don't pile up.
+Each date has the files of one merge only, so small files don't pile up. They are
+laid out for look-ups by time, channel and author (:mod:`chatpulse.operators.layout`).
 
 One job at a time may write. Replaced files stay, for readers that still use
 them; ``current_folders`` names those in use, so that a clean-up can spare them.
@@ -12,15 +13,17 @@ them; ``current_folders`` names those in use, so that a clean-up can spare them.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from chatpulse.operators.layout import AUTHOR_FILTERS, laid_out
 from chatpulse.operators.store import STORE_COLUMNS
 from chatpulse.session import run_folder
-from chatpulse.sources.sinks import gathered, land
+from chatpulse.sources.sinks import land
 
 #: What decides between two rows of a message, the greatest first.
 ORDER = {"publish_time": "timestamp", "source_rank": "int", "topic_partition": "int", "topic_offset": "long"}
@@ -36,19 +39,26 @@ class StoreTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path.rstrip("/")
 
-    def current_folders(self) -> dict[str, str]:
-        """The batch that holds each event date's current rows."""
+    def _commits(self) -> DataFrame:
+        schema = "event_date string, batch string, version long"
         try:
-            commits = self.spark.read.schema("event_date string, batch string, version long").parquet(f"{self.path}/commits")
+            return self.spark.read.schema(schema).parquet(f"{self.path}/commits")
         except AnalysisException:  # nothing merged yet
-            return {}
+            return self.spark.createDataFrame([], schema)
+
+    def current_folders(self) -> dict[str, str]:
+        """The batch that holds each event date's current rows."""
         # one row for each calendar day
-        rows = commits.groupBy("event_date").agg(F.max_by("batch", "version").alias("batch")).collect()
+        rows = self._commits().groupBy("event_date").agg(F.max_by("batch", "version").alias("batch")).collect()
         return {r.event_date: r.batch for r in rows if r.batch}
 
-    def read(self) -> DataFrame:
-        """The current rows, with ``STORE_COLUMNS`` and the columns of ``ORDER``."""
-        folders = [f"{self.path}/data/batch={batch}/event_date={date}" for date, batch in self.current_folders().items()]
+    def read(self, first: dt.date | None = None, last: dt.date | None = None) -> DataFrame:
+        """The current rows, with ``STORE_COLUMNS`` and the columns of ``ORDER``.
+
+        ``first`` and ``last`` limit the event dates; files of other dates are not touched.
+        """
+        folders = [f"{self.path}/data/batch={batch}/event_date={date}" for date, batch in self.current_folders().items()
+                   if (first is None or date >= str(first)) and (last is None or date <= str(last))]
         if not folders:
             return self.spark.createDataFrame([], _SCHEMA)
         rows = self.spark.read.schema(f"{_SCHEMA}, batch string").option("basePath", f"{self.path}/data").parquet(*folders)
@@ -84,11 +94,11 @@ class StoreTable:
         kept = table.where(F.col("event_date").cast("string").isin(sorted(dates))).join(changes, "message_id", "left_anti")
         fresh = changes.select("message_id", "new.*").select(*kept.columns)
         folder = f"{self.path}/data/batch={batch}"
-        gathered(kept.unionByName(fresh), "event_date").write.partitionBy("event_date").parquet(folder)
+        laid_out(kept.unionByName(fresh)).write.options(**AUTHOR_FILTERS).partitionBy("event_date").parquet(folder)
         filled = {str(r[0]) for r in self.spark.read.parquet(folder).select(F.col("event_date").cast("string")).distinct().collect()}
         commits = [(date, batch if date in filled else None) for date in sorted(dates)]
-        version = F.unix_micros(F.current_timestamp())
-        (self.spark.createDataFrame(commits, "event_date string, batch string").withColumn("version", version)
+        version = (self._commits().agg(F.max("version")).first()[0] or 0) + 1  # whatever the clock says
+        (self.spark.createDataFrame(commits, "event_date string, batch string").withColumn("version", F.lit(version).cast("long"))
          .coalesce(1).write.mode("append").parquet(f"{self.path}/commits"))
         return changes.count()
 

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from chatpulse.operators import enrich as E
 from chatpulse.operators.lexicon import Scorer
-from chatpulse.operators.store import current_store, ingest_rows
+from chatpulse.operators.store import STORE_COLUMNS, current_store, ingest_rows
+from chatpulse.operators.store_table import STORE_DIR_CONF, StoreTable
 from chatpulse.session import prepare
 from chatpulse.sources.tables import read_table, read_topic
 
@@ -19,8 +22,17 @@ def scorer(spark: SparkSession, base: str) -> Scorer:
     return Scorer(read_table(spark, base, "lexicon"))
 
 
-def store(spark: SparkSession, base: str, columns: list[str] | None = None) -> DataFrame:
-    """The merged store (one current row per message id) built from the processed topic."""
+def store(spark: SparkSession, base: str, columns: list[str] | None = None, first: dt.date | None = None,
+          last: dt.date | None = None) -> DataFrame:
+    """The merged store, one current row per message id.
+
+    It is read from the lasting store table where ``spark.chatpulse.store.dir`` names one that
+    holds rows, and then only for the event dates from ``first`` to ``last``. Otherwise it is
+    built from the processed topic under ``base``, for all dates.
+    """
+    lasting = spark.conf.get(STORE_DIR_CONF, None)
+    if lasting and (table := StoreTable(spark, lasting)).current_folders():
+        return table.read(first, last).select(*dict.fromkeys(["message_id", *(columns or STORE_COLUMNS)]))
     return current_store(read_topic(spark, base, "processed_feed"), columns)
 
 

@@ -14,9 +14,15 @@ from chatpulse.operators import enrich as E
 from chatpulse.operators import learn as LN
 from chatpulse.operators import replies as R
 from chatpulse.plans.common import scorer, start
+from chatpulse.plans.stream_jobs import CAUGHT_UP, drain
 from chatpulse.session import run_folder
 from chatpulse.sources.sinks import land
+from chatpulse.sources.streams import topic_file_stream
 from chatpulse.sources.tables import read_table, read_topic
+from chatpulse.streaming.alarms import ALARM_SCHEMA, missing_output_stream
+from chatpulse.streaming.sinks import read_batches
+
+REPAIRS_DIR_CONF = "spark.chatpulse.repairs.dir"
 
 
 def _contents(spark: SparkSession, base: str, *more: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -40,11 +46,11 @@ def processed_reconciliation(spark: SparkSession, base: str) -> DataFrame:
 def processed_gap_repair(spark: SparkSession, base: str, appended: str | None = None) -> DataFrame:
     """Score the input records whose output is missing, and append the outputs to the processed topic.
 
-    ``appended`` is the folder of records added to the topic by earlier runs
-    (default: a new one); with it, a second run finds nothing to do.
+    ``appended`` is the folder of records added to the topic by earlier runs; a second run then
+    finds nothing to do. By default it is the one that ``spark.chatpulse.repairs.dir`` names, else a new one.
     """
     start(spark)
-    folder = appended or f"{run_folder(spark, 'processed_gap_repair')}/appended"
+    folder = appended or spark.conf.get(REPAIRS_DIR_CONF, None) or f"{run_folder(spark, 'processed_gap_repair')}/appended"
     topic = read_topic(spark, base)
     try:
         earlier = [spark.read.parquet(folder)]
@@ -60,6 +66,14 @@ def processed_gap_repair(spark: SparkSession, base: str, appended: str | None =
     return repaired
 
 
+def missing_output_alarm(spark: SparkSession, base: str) -> DataFrame:
+    """Watch both topics as streams: every input record that had no output ten minutes after it was published."""
+    run = run_folder(start(spark), "missing_output_alarm")
+    topics = [topic_file_stream(spark, base, name) for name in ("chat_topic", "processed_topic")]
+    drain(missing_output_stream(*topics, f"{run}/_checkpoint", f"{run}/alarms", trigger=CAUGHT_UP))
+    return read_batches(spark, f"{run}/alarms", schema=ALARM_SCHEMA)
+
+
 def scoring_lag_timeline(spark: SparkSession, base: str) -> DataFrame:
     """Per hour, how long input records wait for their output in the processed topic."""
     inputs, outputs = _contents(start(spark), base)

@@ -13,7 +13,8 @@ from chatpulse.operators import lexicon as L
 from chatpulse.operators import replies as R
 from chatpulse.operators.metrics import with_share
 from chatpulse.operators.sketches import kll_quantiles
-from chatpulse.plans.common import scorer, start
+from chatpulse.operators.text_labels import label_table, lexicon_version
+from chatpulse.plans.common import scorer, start, store
 from chatpulse.plans.topic_jobs import first_delivery
 from chatpulse.session import run_folder
 from chatpulse.sources.streams import raw_chat_file_stream
@@ -57,6 +58,17 @@ def classify_cascade(spark: SparkSession, base: str) -> DataFrame:
                       F.when(empty, F.lit(labels.FAILED)).otherwise(F.col("sentimiento_scored")).alias("sentimiento"))
 
 
+def text_label_store(spark: SparkSession, base: str) -> DataFrame:
+    """Score every distinct chat text once: a lasting table of labels that each run extends.
+
+    Run 1 takes the valid texts of the input topic, run 2 those of the store that run 1 lacked.
+    """
+    table, offline = label_table(start(spark), "text_label_store"), scorer(spark, base)
+    table.extend(E.validated(read_topic(spark, base)).where(F.col("status") == E.OK), offline, run=1)
+    table.extend(store(spark, base, ["texto"]), offline, run=2)
+    return table.read(lexicon_version(offline.lexicon)).drop("text_digest")
+
+
 def cascade_model_calls(spark: SparkSession, base: str) -> DataFrame:
     """How many texts each model of the cascade scores, and how many it decides."""
     start(spark)

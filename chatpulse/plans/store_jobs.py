@@ -154,7 +154,26 @@ def store_top_authors(spark: SparkSession, base: str,
                       n: int = 10) -> DataFrame:
     """Interactive store query: in [start, end), each channel's top authors by messages."""
     start(spark)
-    return M.store_top_authors(store(spark, base, ["autor_id", "nombre_canal", "event_time"]), start_at, end_at, n)
+    days = [t.astimezone(dt.timezone.utc).date() for t in (start_at, end_at)]
+    return M.store_top_authors(store(spark, base, ["autor_id", "nombre_canal", "event_time"], *days), start_at, end_at, n)
+
+
+def author_day_lookup(spark: SparkSession, base: str, day: dt.date = dt.date(2026, 3, 16), author: str | None = None) -> DataFrame:
+    """Everything that one author wrote on one UTC day, in all channels, for moderators.
+
+    The store is brought up to date first; the look-up then opens only that day's files,
+    and of these reads only the row groups that can hold the author. By default it takes the
+    day's most active author (ties to the least id).
+    """
+    table = store_table(start(spark), "author_day_lookup")
+    table.merge(S.ingest_rows(read_topic(spark, base, "processed_feed"), keep=S.PUBLISH_ORDER))
+    rows = table.read(day, day)
+    if author is None:
+        counts = rows.where("autor_id IS NOT NULL").groupBy("autor_id").agg(F.count(F.lit(1)).alias("n"))
+        busiest = counts.orderBy(F.desc("n"), "autor_id").first()
+        author = busiest.autor_id if busiest else None
+    return rows.where(F.col("autor_id") == F.lit(author)).select(
+        "message_id", "autor_id", "event_time", "nombre_canal", "texto", "sentimiento", "status")
 
 
 def watermark_late_records(spark: SparkSession, base: str, delay_minutes: int = 10) -> DataFrame:

@@ -18,12 +18,13 @@ from chatpulse.plans.common import scorer, start
 from chatpulse.session import run_folder
 from chatpulse.sources.streams import topic_file_stream
 from chatpulse.streaming import jobs as J
+from chatpulse.streaming.closing import closed_hours_stream
 from chatpulse.streaming.sinks import latest_per_key, read_batches
 
 CAUGHT_UP = J.Trigger(available_now=True)
 
 
-def _drain(query) -> None:
+def drain(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(f"streaming job failed: {query.exception()}")
@@ -36,8 +37,8 @@ def chat_stream_enrich(spark: SparkSession, base: str, mode: str = labels.CORREC
     run = run_folder(spark, "chat_stream_enrich")
     q = J.scoring_stream(topic_file_stream(spark, base), scorer(spark, base), f"{run}/_checkpoint",
                          f"{run}/processed", f"{run}/debug", mode=mode, trigger=CAUGHT_UP)
-    _drain(q)
-    return read_batches(spark, f"{run}/processed").select("topic_partition", "topic_offset", "value")
+    drain(q)
+    return read_batches(spark, f"{run}/processed", schema=J.PROCESSED_SCHEMA).select("topic_partition", "topic_offset", "value")
 
 
 def live_processing_outcomes(spark: SparkSession, base: str) -> DataFrame:
@@ -46,8 +47,8 @@ def live_processing_outcomes(spark: SparkSession, base: str) -> DataFrame:
     run = run_folder(spark, "live_processing_outcomes")
     q = J.scoring_stream(topic_file_stream(spark, base), scorer(spark, base), f"{run}/_checkpoint",
                          f"{run}/processed", outcomes_path=f"{run}/outcomes", trigger=CAUGHT_UP)
-    _drain(q)
-    counts = read_batches(spark, f"{run}/outcomes")
+    drain(q)
+    counts = read_batches(spark, f"{run}/outcomes", schema=J.OUTCOMES_SCHEMA)
     return counts.groupBy("status", "error_class").agg(F.sum("n").cast("long").alias("n"))
 
 
@@ -57,8 +58,8 @@ def topic_to_store_stream(spark: SparkSession, base: str) -> DataFrame:
     run = run_folder(spark, "topic_to_store_stream")
     q = J.topic_to_store_stream(topic_file_stream(spark, base), scorer(spark, base), f"{run}/_checkpoint",
                                 f"{run}/store", f"{run}/quarantine", trigger=CAUGHT_UP)
-    _drain(q)
-    return read_batches(spark, f"{run}/store").select(*J.STORE_OUT)
+    drain(q)
+    return read_batches(spark, f"{run}/store", schema=f"{J.STORE_SCHEMA}, timestamp_ms long").select(*J.STORE_OUT)
 
 
 def processed_store_ingest(spark: SparkSession, base: str) -> DataFrame:
@@ -67,8 +68,8 @@ def processed_store_ingest(spark: SparkSession, base: str) -> DataFrame:
     run = run_folder(spark, "processed_store_ingest")
     q = J.store_ingest_stream(topic_file_stream(spark, base, "processed_feed"), f"{run}/_checkpoint",
                               f"{run}/store", f"{run}/quarantine", trigger=CAUGHT_UP)
-    _drain(q)
-    return read_batches(spark, f"{run}/store").select(*S.INGEST_COLUMNS)
+    drain(q)
+    return read_batches(spark, f"{run}/store", schema=J.STORE_SCHEMA).select(*S.INGEST_COLUMNS)
 
 
 def stream_store_upsert(spark: SparkSession, base: str) -> DataFrame:
@@ -78,7 +79,7 @@ def stream_store_upsert(spark: SparkSession, base: str) -> DataFrame:
     table = store_table(spark, "stream_store_upsert")
     q = J.store_upsert_stream(topic_file_stream(spark, base, "processed_feed"), f"{run}/_checkpoint", table,
                               f"{run}/quarantine", trigger=CAUGHT_UP)
-    _drain(q)
+    drain(q)
     return table.read().select(*S.STORE_COLUMNS)
 
 
@@ -88,8 +89,15 @@ def live_sentiment_timeline(spark: SparkSession, base: str) -> DataFrame:
     run = run_folder(spark, "live_sentiment_timeline")
     q = J.live_sentiment_timeline(topic_file_stream(spark, base, "processed_feed"), f"{run}/_checkpoint",
                                   f"{run}/counts", trigger=CAUGHT_UP)
-    _drain(q)
-    return latest_per_key(spark, f"{run}/counts", ["nombre_canal", "window_start", "sentimiento"])
+    drain(q)
+    return latest_per_key(spark, f"{run}/counts", ["nombre_canal", "window_start", "sentimiento"], J.SENTIMENT_SCHEMA)
+
+
+def closed_hour_sentiment(spark: SparkSession, base: str) -> DataFrame:
+    """Label counts per channel of each hour that has closed, written once and for good."""
+    run = run_folder(start(spark), "closed_hour_sentiment")
+    drain(closed_hours_stream(topic_file_stream(spark, base, "processed_feed"), f"{run}/_checkpoint", run, trigger=CAUGHT_UP))
+    return read_batches(spark, f"{run}/closed", schema=J.SENTIMENT_SCHEMA).select("nombre_canal", "window_start", "sentimiento", "n")
 
 
 def live_engagement_timeline(spark: SparkSession, base: str) -> DataFrame:
@@ -98,13 +106,13 @@ def live_engagement_timeline(spark: SparkSession, base: str) -> DataFrame:
     run = run_folder(spark, "live_engagement_timeline")
     q = J.live_engagement_timeline(topic_file_stream(spark, base, "processed_feed"), f"{run}/_checkpoint",
                                    f"{run}/counts", trigger=CAUGHT_UP)
-    _drain(q)
-    return latest_per_key(spark, f"{run}/counts", ["nombre_canal", "window_start"])
+    drain(q)
+    return latest_per_key(spark, f"{run}/counts", ["nombre_canal", "window_start"], J.ENGAGEMENT_SCHEMA)
 
 
 def stream_dedup_messages(spark: SparkSession, base: str) -> DataFrame:
     """Input-topic records kept after dropping redelivered copies within a one-hour watermark."""
     start(spark)
     run = run_folder(spark, "stream_dedup_messages")
-    _drain(J.dedup_stream(topic_file_stream(spark, base), f"{run}/_checkpoint", run, trigger=CAUGHT_UP))
-    return read_batches(spark, f"{run}/kept")
+    drain(J.dedup_stream(topic_file_stream(spark, base), f"{run}/_checkpoint", run, trigger=CAUGHT_UP))
+    return read_batches(spark, f"{run}/kept", schema=J.KEPT_SCHEMA)

@@ -15,7 +15,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from chatpulse.functions import labels
 from chatpulse.functions import payload as P
@@ -41,6 +40,15 @@ class Trigger:
         return writer.trigger(availableNow=True) if self.available_now else writer.trigger(processingTime=self.interval)
 
 
+#: What the jobs land, so that a topic without records yet reads as an empty table.
+PROCESSED_SCHEMA = "topic_partition int, topic_offset long, value string"
+OUTCOMES_SCHEMA = "status string, error_class string, n long"
+STORE_SCHEMA = ("topic_partition int, topic_offset long, message_id string, texto string, autor string, autor_id string, "
+                "nombre_canal string, event_time timestamp, event_date date, sentimiento string, status string, error string")
+SENTIMENT_SCHEMA = "window_start timestamp, nombre_canal string, sentimiento string, n long"
+ENGAGEMENT_SCHEMA = "nombre_canal string, window_start timestamp, messages long, authors_est double"
+KEPT_SCHEMA = "topic_partition int, topic_offset long, message_id string"
+
 STORE_OUT = ["topic_partition", "topic_offset", "message_id", "texto", "autor", "autor_id", "nombre_canal",
              "timestamp_ms", "event_time", "event_date", "sentimiento", "status", "error"]
 
@@ -192,17 +200,12 @@ def dedup_stream(records: DataFrame, checkpoint: str, path: str, trigger: Trigge
     """
     def keep_first(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        try:
-            state = read_batches(spark, f"{path}/state", keep_batch=True).where(F.col(BATCH) < batch_id)
-        except AnalysisException:  # the first batch
-            state = spark.createDataFrame([], f"message_id string, event_us long, {BATCH} long")
-        # the row without an id is the clock: the greatest event time so far
-        last = state.agg(F.max(BATCH)).first()[0]
-        state = state.where(F.col(BATCH) == F.lit(last)).drop(BATCH)
+        # only the batch before this one matters; its row without an id is the clock: the greatest event time so far
+        state = read_batches(spark, f"{path}/state/{BATCH}={batch_id - 1}", schema="message_id string, event_us long")
         clock = state.where("message_id IS NULL").agg(F.max("event_us")).first()[0]
         rows = dedup_candidates(batch)
         latest = rows.agg(F.max("event_us")).first()[0]
-        inside = rows if clock is None else rows.where(F.try_add("event_us", F.lit(delay_us)) >= clock)
+        inside = rows if clock is None else rows.where(F.col("event_us") >= max(clock - delay_us, -(1 << 63)))
         order = F.struct("publish_time", "topic_partition", "topic_offset", "event_us")
         first = inside.groupBy("message_id").agg(F.min(order).alias("r")).join(state, "message_id", "left_anti")
         kept = land(first.select("r.topic_partition", "r.topic_offset", "message_id", "r.event_us"), "dedup-kept")

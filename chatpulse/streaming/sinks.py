@@ -13,6 +13,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+from pyspark.sql.utils import AnalysisException
 
 from chatpulse.sources.sinks import gathered
 
@@ -28,15 +30,26 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str]
        .partitionBy(*cols).parquet(path))
 
 
-def read_batches(spark: SparkSession, path: str, keep_batch: bool = False) -> DataFrame:
-    """All rows written by :func:`write_batch` under ``path``."""
-    df = spark.read.option("basePath", path).parquet(path)
+def read_batches(spark: SparkSession, path: str, keep_batch: bool = False, schema: str | StructType | None = None) -> DataFrame:
+    """All rows written by :func:`write_batch` under ``path``.
+
+    With ``schema`` (without the batch column), no rows when no batch has had any yet.
+    """
+    reader = spark.read.option("basePath", path)
+    if schema is None:
+        df = reader.parquet(path)
+    else:
+        full = f"{schema if isinstance(schema, str) else schema.toDDL()}, {BATCH} long"
+        try:
+            df = reader.schema(full).parquet(path)
+        except AnalysisException:  # the folder comes with the first batch
+            df = spark.createDataFrame([], full)
     return df if keep_batch else df.drop(BATCH)
 
 
-def latest_per_key(spark: SparkSession, path: str, key: list[str]) -> DataFrame:
+def latest_per_key(spark: SparkSession, path: str, key: list[str], schema: str | StructType | None = None) -> DataFrame:
     """For update-mode aggregates: the row from the latest batch for every ``key``."""
-    df = read_batches(spark, path, keep_batch=True)
+    df = read_batches(spark, path, keep_batch=True, schema=schema)
     others = [c for c in df.columns if c not in key and c != BATCH]
     latest = df.groupBy(*key).agg(F.max_by(F.struct(*others), F.col(BATCH)).alias("_r"))
     return latest.select(*key, *[F.col(f"_r.{c}").alias(c) for c in others])

@@ -4,6 +4,7 @@ import glob
 import pytest
 from pyspark.sql import functions as F
 
+from chatpulse.operators.layout import AUTHOR_FILTERS, laid_out
 from chatpulse.operators.store import STORE_COLUMNS
 from chatpulse.operators.store_table import StoreTable
 from chatpulse.plans import store_jobs
@@ -87,3 +88,53 @@ def test_partitioned_writes_follow_the_data_not_the_tasks(spark, tmp_path):
     rows = spark.range(20_000).select("id", (F.col("id") % 28).alias("day")).repartition(64)
     write_partitioned(rows, str(tmp_path / "out"), "day")
     assert len(glob.glob(f"{tmp_path}/out/day=*/*.parquet")) <= 2 * 28
+
+
+def test_versions_count_up_without_a_clock(spark, table):
+    for second in (1, 2, 3):
+        table.merge(_rows(spark, [("a", 0, str(second), second)]))
+    assert sorted(r.version for r in spark.read.parquet(f"{table.path}/commits").collect()) == [1, 2, 3]
+    assert _state(table) == {"a": (2, "3")}
+
+
+def test_one_author_and_day_reads_few_files(spark, table):
+    made = [(f"{d}-{i}", d, f"author{i % 50}", i) for d in range(28) for i in range(200)]
+    rows = _rows(spark, [(m, d, author, i) for m, d, author, i in made]).withColumn("autor_id", F.col("sentimiento"))
+    table.merge(rows)
+    day = (DAY + dt.timedelta(days=5)).date()
+    found = table.read(day, day).where("autor_id = 'author7'")
+    assert len(found.inputFiles()) < len(table.read().inputFiles()) / 10
+    assert {r.message_id for r in found.collect()} == {m for m, d, author, _ in made if d == 5 and author == "author7"}
+
+
+def test_large_days_are_cut_along_the_curve(spark, tmp_path):
+    one = dt.datetime(2026, 3, 2)
+    rows = spark.range(40_000).select(
+        F.col("id").cast("string").alias("message_id"), F.lit(one.date()).alias("event_date"),
+        F.timestamp_seconds(F.unix_seconds(F.lit(one)) + F.col("id") % 86_400).alias("event_time"),
+        F.concat(F.lit("c"), F.xxhash64("id") % 40).alias("nombre_canal"), F.concat(F.lit("a"), F.xxhash64("id", F.lit(1)) % 300).alias("autor_id"))
+    before = {key: spark.conf.get(key) for key in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled")}
+    for key, value in zip(before, ("64", "false")):  # files as a day of many gigabytes would have
+        spark.conf.set(key, value)
+    try:
+        laid_out(rows).write.options(**AUTHOR_FILTERS).partitionBy("event_date").parquet(str(tmp_path / "day"))
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    stored = spark.read.parquet(str(tmp_path / "day")).withColumn("file", F.input_file_name())
+    files = stored.select("file").distinct().count()
+    for some in ("autor_id = 'a7'", "nombre_canal = 'c7'", "hour(event_time) = 7"):
+        assert 0 < stored.where(some).select("file").distinct().count() <= files / 2
+    assert stored.count() == 40_000 and files > 32
+
+
+def test_dashboards_read_the_lasting_store(spark, sf001, tmp_path):
+    from_feed = sorted(store_jobs.store_top_authors(spark, sf001).collect())
+    spark.conf.set("spark.chatpulse.store.dir", str(tmp_path / "lasting"))
+    try:
+        store_jobs.processed_store_upsert(spark, sf001)
+        answer = store_jobs.store_top_authors(spark, sf001)
+        assert sorted(answer.collect()) == from_feed
+        assert all("event_date=2026-03-" in f and "09" <= f.split("event_date=2026-03-")[1][:2] <= "16" for f in answer.inputFiles())
+    finally:
+        spark.conf.unset("spark.chatpulse.store.dir")
