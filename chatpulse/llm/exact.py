@@ -51,7 +51,7 @@ def keep_state(stream: DataFrame, path: str, key: str = "doc_id", text: str = "t
                  .foreachBatch(lambda batch, n: write_batch(batch, f"{path}/digests", n))
                  .trigger(availableNow=True).start())
         query.awaitTermination()
-    return latest_per_key(spark, f"{path}/digests", ["digest"])
+    return latest_per_key(spark, f"{path}/digests", ["digest"], seen.schema)
 
 
 def differing_texts(docs: DataFrame, hits: DataFrame, text: str = "text", digest=sha256) -> DataFrame:
@@ -71,7 +71,7 @@ def exact_duplicates(spark: SparkSession, base: str, name: str = "documents", ke
     Texts are equal when they are the same without ASCII white space; null
     counts as empty. Of equal texts, the longest original stays, then the least
     key (null last), then the first in storage, so exactly one row of a group is
-    ``kept`` even among repeated rows. Should different texts ever share a
+    ``kept`` even among repeated rows. An empty table gives no rows. Should different texts ever share a
     digest, the job stops rather than drop one of them.
     """
     state = keep_state(table_stream(spark, base, name), run_folder(spark, "exact"), key, text, digest)
