@@ -16,6 +16,7 @@ from chatpulse.operators.lexicon import Scorer
 from chatpulse.operators.lookup import lookup_enrich
 from chatpulse.operators.ordered import behind_watermark
 from chatpulse.operators.store_table import StoreTable, store_table
+from chatpulse.operators.summaries import daily_summaries
 from chatpulse.plans.common import scorer, start, store
 from chatpulse.session import run_folder
 from chatpulse.sources.sinks import land, overwrite_partitions, write_partitioned
@@ -176,6 +177,15 @@ def author_day_lookup(spark: SparkSession, base: str, day: dt.date = dt.date(202
         "message_id", "autor_id", "event_time", "nombre_canal", "texto", "sentimiento", "status")
 
 
+def trailing_week_metrics(spark: SparkSession, base: str) -> DataFrame:
+    """Records, weekly active authors and typical text lengths per channel and date, from stored daily summaries."""
+    summaries = daily_summaries(start(spark), "trailing_week_metrics")
+    for name in ("processed_feed", "processed_topic"):
+        rows = S.ingest_rows(read_topic(spark, base, name), ["nombre_canal", "event_date", "autor_id", "texto"])
+        summaries.load(rows, name)
+    return summaries.trailing(7)
+
+
 def watermark_late_records(spark: SparkSession, base: str, delay_minutes: int = 10) -> DataFrame:
     """Exact audit of processed records behind a 10-minute event-time watermark, per channel and day."""
     start(spark)
