@@ -142,6 +142,11 @@ def test_exact_keeps_one_of_repeated_rows(spark, tmp_path):
     assert sorted((str(r.keep_key), r.group_size) for r in found if r.kept) == [("3", 2), ("None", 2)]
 
 
+def test_exact_copies_of_nothing(spark, tmp_path):
+    spark.createDataFrame([], "doc_id long, text string").coalesce(1).write.parquet(f"{tmp_path}/documents.parquet")
+    assert exact.exact_duplicates(spark, str(tmp_path)).collect() == []
+
+
 def test_different_texts_with_one_digest_stop_the_job(spark, tmp_path):
     spark.createDataFrame([(1, "ab"), (2, "cd")], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
     with pytest.raises(ValueError):
