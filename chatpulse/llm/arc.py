@@ -7,8 +7,12 @@ ten. The converter makes up what ARC lacks: record ids, ISO timestamps, record
 types and digests. Of records with equal payloads, one stays a ``response``;
 the others become ``revisit`` records that point to it and leave the payload out.
 
-Records are written by Spark's text writer, which puts the two line breaks that
-end a WARC record between rows, so archives go to any storage that Spark writes.
+A record counts only if another one, or the end, follows where its length says.
+Else the bytes up to the next header line become a record of type ``damaged``,
+which WARC readers ignore, so one wrong length costs one page and loses no bytes.
+
+Each record is compressed on its own, as indexes of WARC files expect, and written
+by Spark's text writer, so archives go to any storage that Spark writes.
 """
 
 from __future__ import annotations
@@ -31,6 +35,9 @@ ARC_FIELDS = {
     1: ("url", "ip", "date", "type", "length"),
     2: ("url", "ip", "date", "type", "status", "checksum", "location", "offset", "filename", "length"),
 }
+#: A header line of each version. A url may hold blanks, so the other fields count from the right.
+ARC_HEADER = {version: re.compile(rb"^(\S[^\r\n]*) (\S+) (\d{1,14})" + rb" (\S+)" * (len(names) - 4) + rb" (\d+)\r?\n", re.M)
+              for version, names in ARC_FIELDS.items()}
 CRLF = "\r\n"
 ARC_RECORD = ("record_id string, record_type string, uri string, ip string, date string, http string, payload binary, "
               "digest string")
@@ -60,32 +67,43 @@ def _http_parts(content: bytes) -> tuple[str | None, bytes]:
 
 
 def arc_records(name: str, archive: bytes) -> Iterator[tuple]:
-    """The records of one ARC file as ``ARC_RECORD`` rows. A broken header line or length ends the file."""
-    version, at = 1, 0
+    """The records of one ARC file as ``ARC_RECORD`` rows; what can't be read is in rows of type ``damaged``."""
+    version, at = 1, _after_breaks(archive, 0)
     while at < len(archive):
-        end = archive.find(b"\n", at)
-        line = archive[at:end if end >= 0 else len(archive)]
-        if not line.strip():
-            at += len(line) + 1
-            continue
-        first = line.startswith(b"filedesc://")
-        fields = line.decode(errors="replace").rstrip("\r").split(" ")
+        first = archive.startswith(b"filedesc://", at)
         if first:
-            version = 2 if len(fields) >= len(ARC_FIELDS[2]) else 1
-        names = ARC_FIELDS[version]
-        if len(fields) < len(names) or not fields[-1].isdigit():
-            return
-        # a url may hold blanks: the other fields are counted from the right
-        spare = len(fields) - len(names)
-        named = dict(zip(names, [" ".join(fields[:spare + 1]), *fields[spare + 1:]]))
-        content = archive[end + 1:end + 1 + int(named["length"])]
-        if end < 0 or len(content) < int(named["length"]):
-            return
-        http, payload = (None, content) if first else _http_parts(content)
-        kind = "warcinfo" if first else "resource" if http is None else "response"
-        identity = uuid.UUID(bytes=hashlib.sha1(f"{name} {at} ".encode() + line).digest()[:16], version=5)
-        yield (f"urn:uuid:{identity}", kind, named["url"], named["ip"], iso_date(named["date"]), http, payload, digest(payload))
-        at = end + 1 + len(content)
+            version = 2 if ARC_HEADER[2].match(archive, at) else 1
+        header = ARC_HEADER[version].match(archive, at)
+        start = header.end() if header else at
+        stop = start + int(header[header.lastindex]) if header else at
+        # one line break parts records; the version block may end with it, or with more
+        following = _after_breaks(archive, stop) if first else stop + archive.startswith(b"\n", stop)
+        identity = uuid.UUID(bytes=hashlib.sha1(f"{name} {at} ".encode() + archive[at:start]).digest()[:16], version=5)
+        if header and (following == len(archive) or (first or following > stop) and ARC_HEADER[version].match(archive, following)):
+            named = dict(zip(ARC_FIELDS[version], (field.decode(errors="replace") for field in header.groups())))
+            http, payload = (None, _about(name, archive[start:stop])) if first else _http_parts(archive[start:stop])
+            kind = "warcinfo" if first else "resource" if http is None else "response"
+            uri, ip, date = named["url"], named["ip"], named["date"]
+        else:
+            found = ARC_HEADER[version].search(archive, max(start, at + 1))
+            following = found.start() if found else len(archive)
+            kind, http, payload = "damaged", None, archive[at:following]
+            uri, ip, date = f"{name}#{at}", "", ""
+        yield f"urn:uuid:{identity}", kind, uri, ip, iso_date(date), http, payload, digest(payload)
+        at = following
+
+
+def _after_breaks(archive: bytes, at: int) -> int:
+    """Where the line breaks at ``at`` end."""
+    while archive[at:at + 1] in (b"\r", b"\n"):
+        at += 1
+    return at
+
+
+def _about(name: str, block: bytes) -> bytes:
+    """The fields of a ``warcinfo`` record, the lines of the ARC version block among them."""
+    lines = [f"arc-version-block: {line}" for line in block.decode(errors="replace").splitlines() if line.strip()]
+    return "".join(line + CRLF for line in ["format: WARC File Format 1.1", f"description: converted from {name}", *lines]).encode()
 
 
 def read_arc(archives: DataFrame) -> DataFrame:
@@ -122,7 +140,7 @@ def mark_revisits(records: DataFrame, precedence: Column | None = None, least_by
 
 
 def warc_bytes(records: DataFrame) -> Column:
-    """Each record's WARC form, up to the line breaks that end it."""
+    """Each record's WARC form."""
     revisit = F.col("refers_to").isNotNull()
     http = F.when(F.col("http").isNull(), F.lit("")).otherwise(F.concat("http", F.lit(CRLF * 2)))
     payload = F.when(revisit, F.lit("")).otherwise(F.col("payload").cast("string"))
@@ -130,24 +148,40 @@ def warc_bytes(records: DataFrame) -> Column:
     kind = F.when(F.col("record_type") == "response", "application/http; msgtype=response").when(
         F.col("record_type") == "warcinfo", "application/warc-fields").otherwise("application/octet-stream")
 
+    about = F.col("record_type") == "warcinfo"
+
     def line(name: str, value: Column | str) -> Column:
         return F.concat(F.lit(f"{name}: "), F.col(value) if isinstance(value, str) else value, F.lit(CRLF))
 
     return F.concat(
         F.lit(f"WARC/1.1{CRLF}"), line("WARC-Type", F.when(revisit, "revisit").otherwise(F.col("record_type"))),
         line("WARC-Record-ID", F.concat(F.lit("<"), "record_id", F.lit(">"))), line("WARC-Date", "date"),
-        line("WARC-Target-URI", "uri"), line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "digest")),
-        F.coalesce(line("WARC-IP-Address", F.when(F.col("ip") != "", F.col("ip"))), F.lit("")),
+        F.when(about, line("WARC-Block-Digest", F.concat(F.lit("sha1:"), "digest"))).otherwise(
+            F.concat(line("WARC-Target-URI", "uri"), line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "digest")))),
+        F.coalesce(line("WARC-IP-Address", F.when((F.col("ip") != "") & ~about, F.col("ip"))), F.lit("")),
         F.when(revisit, F.concat(
             line("WARC-Refers-To", F.concat(F.lit("<"), "refers_to", F.lit(">"))),
             line("WARC-Profile", F.lit("http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")))).otherwise(""),
         line("Content-Type", kind), line("Content-Length", (F.octet_length(block) + F.octet_length(payload)).cast("string")),
-        F.lit(CRLF), block, payload)
+        F.lit(CRLF), block, payload, F.lit(CRLF * 2)).cast("binary")
+
+
+def _compressed(records: pd.Series) -> pd.Series:
+    """Each record as a gzip member without its last byte, a zero, which the text writer puts after each row.
+
+    That byte is the highest of the record's size. From 16 MiB on it isn't zero, and an empty member follows.
+    """
+    members = records.map(lambda record: gzip.compress(record, 6, mtime=0))
+    return members.map(lambda member: (member if member[-1] == 0 else member + gzip.compress(b"", mtime=0))[:-1])
 
 
 def write_warc(records: DataFrame, path: str) -> str:
-    """Write the records as gzipped WARC archives into the new folder ``path``; returns ``path``."""
-    records.select(warc_bytes(records).alias("value")).write.option("lineSep", CRLF * 2).option("compression", "gzip").text(path)
+    """Write the records as gzipped WARC archives into the new folder ``path``; returns ``path``.
+
+    Spark names the files ``part-*.txt``; rename them to ``*.warc.gz`` for tools that go by names.
+    """
+    packed = F.pandas_udf(_compressed, "binary")(warc_bytes(records)).cast("string").alias("value")
+    records.select(packed).write.option("lineSep", "\0").text(path)
     return path
 
 
@@ -159,10 +193,11 @@ def warc_records(archive: bytes) -> Iterator[tuple]:
             named = dict(line.split(": ", 1) for line in lines)
             http, payload = _http_parts(stream.read(int(named["Content-Length"])))
             stream.read(2 * len(CRLF))
-            refers, declared = named.get("WARC-Refers-To"), named["WARC-Payload-Digest"].removeprefix("sha1:")
+            refers = named.get("WARC-Refers-To")
+            declared = (named.get("WARC-Payload-Digest") or named["WARC-Block-Digest"]).removeprefix("sha1:")
             if refers is None and digest(payload) != declared:
                 raise ValueError(f"damaged record {named['WARC-Record-ID']}")
-            yield (named["WARC-Record-ID"].strip("<>"), named["WARC-Type"], named["WARC-Target-URI"], named["WARC-Date"],
+            yield (named["WARC-Record-ID"].strip("<>"), named["WARC-Type"], named.get("WARC-Target-URI"), named["WARC-Date"],
                    refers and refers.strip("<>"), declared, http, payload)
 
 
@@ -182,5 +217,5 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
                         rows, size = [], 0
                 yield pd.DataFrame(rows, columns=names)
 
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path)
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "{part-*,*.gz}").load(path)
     return files.select("content").mapInPandas(parse, WARC_RECORD)

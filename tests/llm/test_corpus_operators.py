@@ -4,6 +4,7 @@ import base64
 import gzip
 import hashlib
 import random
+import zlib
 
 import numpy as np
 import pytest
@@ -135,7 +136,7 @@ def test_archives_convert_and_read_back(spark, tmp_path):
     number = arc.http_header(F.col("http"), "X-Id").cast("int")
     records = arc.mark_revisits(arc.read_arc(archives), number)
     back = arc.read_warc(spark, arc.write_warc(records, f"{tmp_path}/warc")).withColumn("id", number).collect()
-    assert sorted(r.record_type for r in back) == ["resource", "response", "response", "response", "revisit", "revisit"] + ["warcinfo"] * 3
+    assert sorted(r.record_type for r in back) == ["damaged", "resource", "response", "response", "response", "revisit", "revisit"] + ["warcinfo"] * 3
     by_id = {r.id: r for r in back if r.id is not None}
     for i, body in enumerate(bodies):
         first = bodies.index(body)
@@ -151,13 +152,49 @@ def test_archives_convert_and_read_back(spark, tmp_path):
 def test_a_damaged_archive_is_noticed(spark, tmp_path):
     records = arc.read_arc(spark.createDataFrame([("a", _arc(1, [("u", b"HTTP/1.1 200 OK\r\n\r\nabc")]))], "path string, content binary"))
     arc.write_warc(arc.mark_revisits(records), f"{tmp_path}/warc")
-    whole = b"".join(gzip.decompress(part.read_bytes()) for part in (tmp_path / "warc").glob("*.gz"))
+    whole = b"".join(gzip.decompress(part.read_bytes()) for part in (tmp_path / "warc").glob("part-*"))
     assert len(list(arc.warc_records(gzip.compress(whole)))) == 2
     damaged = whole.replace(b"\r\n\r\nabc", b"\r\n\r\nabd")
     with pytest.raises(ValueError):
         list(arc.warc_records(gzip.compress(damaged)))
 
 
+@pytest.mark.parametrize("version", [1, 2])
+@pytest.mark.parametrize("change", [-30, -3, -1, 1, 2, 3, 30, 5000, 10 ** 9, None])
+def test_a_wrong_header_costs_two_pages_at_most_and_no_bytes(version, change):
+    pages = [(f"http://a.example/{i}", b"HTTP/1.1 200 OK\r\n\r\n<p>%d</p>\n<i>and a line 2003 x 5</i>\n" % i * 3) for i in range(1000)]
+    whole = _arc(version, pages)
+    at = whole.index(b"http://a.example/500 ")
+    end = whole.index(b"\n", at)
+    size = len(pages[500][1])
+    # the damage is made up here: a wrong length, or a header line cut short
+    line = whole[at:end - 12] if change is None else whole[at:end].removesuffix(b"%d" % size) + b"%d" % max(0, size + change)
+    records = list(arc.arc_records("a", whole[:at] + line + whole[end:]))
+    found = {uri: payload for _, kind, uri, _, _, _, payload, _ in records if kind == "response"}
+    expected = {uri: content.split(b"\r\n\r\n", 1)[1] for uri, content in pages}
+    assert len(found) >= 998 and found.items() <= expected.items()
+    damaged = b"".join(r[6] for r in records if r[1] == "damaged")
+    assert all(content in damaged for uri, content in pages if uri not in found)
+
+
+def test_records_are_compressed_one_by_one(spark, tmp_path):
+    big = bytes(17 << 20)  # its size doesn't fit three bytes
+    records = arc.read_arc(spark.createDataFrame([("a", _arc(1, [("u", b"HTTP/1.1 200 OK\r\n\r\nabc"), ("v", big), ("w", b"x")]))],
+                                                 "path string, content binary"))
+    arc.write_warc(arc.mark_revisits(records), f"{tmp_path}/warc")
+    rest, members = b"".join(part.read_bytes() for part in (tmp_path / "warc").glob("part-*")), []
+    while rest:
+        member = zlib.decompressobj(31)
+        members.append(member.decompress(rest))
+        assert member.eof
+        rest = member.unused_data
+    members = [m for m in members if m]
+    assert len(members) == 4 and all(m.startswith(b"WARC/1.1\r\n") and m.endswith(b"\r\n\r\n") for m in members)
+    about, = (m for m in members if b"WARC-Type: warcinfo" in m)
+    assert b"WARC-Target-URI" not in about and b"format: WARC File Format 1.1\r\n" in about
+    assert sorted(len(r.payload) for r in arc.read_warc(spark, f"{tmp_path}/warc").where("record_type <> 'warcinfo'").collect()) == [1, 3, len(big)]
+
+
 def test_quality_model_learns_shape_and_interaction():
     rnd = np.random.default_rng(0)
     values = rnd.random((4000, len(quality.MEASURES)))
