@@ -9,6 +9,10 @@ Windows that follow each other nearly always share their smallest hash of
 the same place, and a window costs eight bytes instead of a row. Windows that
 repeat within one task's chunk are settled there, so a passage that very many
 documents share is counted once per chunk, not once per document.
+
+A short phrase that many documents share, such as a cookie notice, can be the
+smallest hash of very many different windows. A first pass counts the windows of
+each such hash; crowded ones are split by the windows' own hashes.
 """
 
 from __future__ import annotations
@@ -28,6 +32,8 @@ from chatpulse.sources.sinks import land
 WINDOW = 50
 ANCHOR = 8
 CHUNK_WORDS = 400_000
+CROWD = 1 << 18  # windows under one anchor from which on they are split
+MOST_CROWDS = 1_000_000  # the largest ones; each one left out holds less than a millionth of all windows
 
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 _LAST = (1 << 63) - 1  # the key of rows without one
@@ -81,7 +87,13 @@ def _runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.append(starts[1:], size)[:len(starts)]
 
 
-def chunk_windows(texts: list[list[bytes]], docs: list[int], marks: list[int]) -> pd.DataFrame:
+def split_crowds(anchors: np.ndarray, hashes: np.ndarray, crowds: pd.Series) -> np.ndarray:
+    """``anchors``, those in the index of ``crowds`` split into as many as it says, by the windows' hashes."""
+    parts = crowds.reindex(anchors, fill_value=1).to_numpy(np.uint64)
+    return anchors ^ (hashes % parts * np.uint64(_BASE)).view(np.int64)
+
+
+def chunk_windows(texts: list[list[bytes]], docs: list[int], marks: list[int], crowds: pd.Series | None = None) -> pd.DataFrame:
     """Rows of ``_WINDOWS`` for some documents, given as words.
 
     A row without hashes says that its windows are repeats of another document here.
@@ -94,6 +106,8 @@ def chunk_windows(texts: list[list[bytes]], docs: list[int], marks: list[int]) -
     anchors = sliding_least(rolling_hashes(words, ANCHOR), WINDOW - ANCHOR + 1).view(np.int64)
     whole = owner[:len(hashes)] == owner[WINDOW - 1:]  # windows don't reach into the next document
     hashes, anchors, owner, place = (x[:len(whole)][whole] for x in (hashes, anchors, owner, place))
+    if crowds is not None and len(crowds):
+        anchors = split_crowds(anchors, hashes, crowds)
     settled = repeats(hashes, docs[owner])
     # settled windows need no meeting place: they travel as one row per passage, spread by document
     anchors = np.where(settled, (docs.astype(np.uint64) * np.uint64(_BASE)).view(np.int64)[owner], anchors)
@@ -106,7 +120,7 @@ def chunk_windows(texts: list[list[bytes]], docs: list[int], marks: list[int]) -
         "hashes": [None if done else raw[8 * a:8 * b] for a, b, done in zip(starts, stops, settled)]})
 
 
-def _cut_into_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _cut_into_windows(batches: Iterator[pd.DataFrame], crowds: pd.Series | None = None) -> Iterator[pd.DataFrame]:
     texts, docs, marks, size = [], [], [], 0
     for batch in batches:
         for doc, mark, text in zip(batch["doc"], batch["mark"], batch["text"]):
@@ -118,10 +132,10 @@ def _cut_into_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
             marks.append(mark)
             size += len(words)
             if size >= CHUNK_WORDS:
-                yield chunk_windows(texts, docs, marks)
+                yield chunk_windows(texts, docs, marks, crowds)
                 texts, docs, marks, size = [], [], [], 0
     if texts:
-        yield chunk_windows(texts, docs, marks)
+        yield chunk_windows(texts, docs, marks, crowds)
 
 
 def _find_repeats(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -168,17 +182,27 @@ def _kept_words(text: bytes | None, spans: np.ndarray | None) -> tuple[int, int,
     return len(words), len(words) - len(kept), kept
 
 
-def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def spread_windows(texts: DataFrame, crowd: int = CROWD) -> DataFrame:
+    """Rows of ``_WINDOWS`` for ``texts`` (doc, mark, text), with no more than about ``crowd`` windows to an anchor."""
+    met = texts.mapInPandas(_cut_into_windows, _WINDOWS).where("hashes IS NOT NULL")
+    counts = met.groupBy("anchor").agg(F.sum(F.col("stop") - F.col("start")).alias("n")).where(F.col("n") > crowd)
+    largest = counts.orderBy(F.desc("n"), "anchor").limit(MOST_CROWDS).toPandas()
+    crowds = pd.Series((4 * largest["n"] // crowd).to_numpy(np.int64), index=largest["anchor"].to_numpy(np.int64))
+    return texts.mapInPandas(lambda batches: _cut_into_windows(batches, crowds), _WINDOWS)
+
+
+def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", crowd: int = CROWD) -> DataFrame:
     """``docs`` with ``n_words``, ``n_removed`` and ``kept_text``, the words that stay, joined by one blank.
 
     Words are runs without ASCII white space, compared exactly. Windows are
     judged on the input, not on what is left of it. Null, empty and short texts
     lose nothing. Keys are integers; null counts as greatest. Rows with equal
     keys don't remove each other's text. Columns with these names are replaced.
+    An empty table gives an empty one. ``crowd`` only changes how windows are spread.
     """
     rows = docs.select(packed(docs, "input"), F.coalesce(F.col(key).cast("long"), F.lit(_LAST)).alias("doc"),
                        F.xxhash64(text).alias("mark"), F.col(text).cast("binary").alias("text"))
-    windows = rows.select("doc", "mark", "text").mapInPandas(_cut_into_windows, _WINDOWS)
+    windows = spread_windows(rows.select("doc", "mark", "text"), crowd)
     spans = windows.repartition("anchor").sortWithinPartitions("anchor", "doc").mapInPandas(_find_repeats, _SPANS)
     spans = land(spans.groupBy("doc", "mark").agg(F.collect_list(F.struct("start", "stop")).alias("spans")), "repeat-spans")
 

@@ -3,7 +3,9 @@
 import random
 import re
 
+import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from . import brute_force as plain
@@ -86,7 +88,28 @@ def test_repeated_passages(spark, documents, monkeypatch):
     for spread in (1, 5):  # copies within one task's chunk, and in different tasks
         rows = repeats.remove_repeats(documents.repartition(spread)).collect()
         assert {r.doc_id: (r.n_words, r.n_removed, r.kept_text) for r in rows} == expected
+        rows = repeats.remove_repeats(documents.repartition(spread), crowd=20).collect()
+        assert {r.doc_id: (r.n_words, r.n_removed, r.kept_text) for r in rows} == expected
     assert sum(v[1] for v in expected.values()) > 500
+    assert repeats.remove_repeats(documents.limit(0)).collect() == []
+
+
+def test_a_phrase_in_every_text_does_not_gather_windows(spark):
+    rnd = random.Random(3)
+    # of some phrases, the one with the smallest hash draws the most windows
+    phrase = min(([f"cookie{k}-{i}" for i in range(20)] for k in range(50)), key=lambda words: repeats.rolling_hashes(
+        np.array([xxhash.xxh64_intdigest(w) for w in words], np.uint64), repeats.ANCHOR).min())
+    texts = [[f"w{rnd.randrange(10 ** 6)}" for _ in range(200)] for _ in range(1000)]
+    rows = [(i, i, " ".join(t[:90] + phrase + t[90:]).encode()) for i, t in enumerate(texts)]
+    documents = spark.createDataFrame(rows, "doc long, mark long, text binary")
+
+    def fullest(crowd: int) -> int:
+        windows = repeats.spread_windows(documents, crowd).groupBy("anchor").agg(F.sum(F.col("stop") - F.col("start")).alias("n"))
+        total, most = windows.agg(F.sum("n"), F.max("n")).first()
+        assert total == 1000 * (220 - repeats.WINDOW + 1)
+        return most
+
+    assert fullest(10 ** 9) > 5_000 and fullest(1_000) < 600
 
 
 def test_repeats_that_span_batches(spark):
@@ -103,7 +126,6 @@ def test_repeats_that_span_batches(spark):
 
 
 def test_rolling_hashes_agree_with_equality():
-    import numpy as np
     words = np.array(random.Random(5).choices(range(1, 4), k=400), np.uint64)
     hashes = repeats.rolling_hashes(words, 5)
     runs = [tuple(words[i:i + 5]) for i in range(len(words) - 4)]
