@@ -19,6 +19,7 @@ from chatpulse.session import run_folder
 from chatpulse.sources.streams import topic_file_stream
 from chatpulse.streaming import jobs as J
 from chatpulse.streaming.closing import closed_hours_stream
+from chatpulse.streaming.sessions import SESSION_SCHEMA, author_sessions_stream
 from chatpulse.streaming.sinks import latest_per_key, read_batches
 
 CAUGHT_UP = J.Trigger(available_now=True)
@@ -100,6 +101,13 @@ def closed_hour_sentiment(spark: SparkSession, base: str) -> DataFrame:
     return read_batches(spark, f"{run}/closed", schema=J.SENTIMENT_SCHEMA).select("nombre_canal", "window_start", "sentimiento", "n")
 
 
+def live_author_sessions(spark: SparkSession, base: str) -> DataFrame:
+    """Each author's chat sessions that are surely over, reported once."""
+    run = run_folder(start(spark), "live_author_sessions")
+    drain(author_sessions_stream(topic_file_stream(spark, base, "processed_feed"), f"{run}/_checkpoint", run, trigger=CAUGHT_UP))
+    return read_batches(spark, f"{run}/sessions", schema=SESSION_SCHEMA)
+
+
 def live_engagement_timeline(spark: SparkSession, base: str) -> DataFrame:
     """Hourly messages and approximate active authors per channel on the processed stream."""
     start(spark)

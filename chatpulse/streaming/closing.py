@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chatpulse.operators import store as S
 from chatpulse.streaming.jobs import SENTIMENT_SCHEMA, Trigger
-from chatpulse.streaming.sinks import BATCH, read_batches, write_batch
+from chatpulse.streaming.sinks import read_state, write_batch, write_state
 
 LATE_SCHEMA = "topic_partition int, topic_offset long, nombre_canal string, event_time timestamp, sentimiento string"
 GROUP = ["nombre_canal", "window_start", "sentimiento"]
@@ -36,7 +36,7 @@ def closed_hours_stream(feed: DataFrame, checkpoint: str, path: str, delay: dt.t
     def count(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         # the row without a count is the clock
-        before = read_batches(spark, f"{path}/open/{BATCH}={batch_id - 1}", schema=_OPEN_SCHEMA)
+        before = read_state(spark, f"{path}/open", batch_id, _OPEN_SCHEMA)
         clock = before.agg(F.max("clock")).first()[0]
         rows = S.ingest_rows(batch, ["nombre_canal", "event_time", "sentimiento"]).withColumn(
             "window_start", F.date_trunc("hour", "event_time"))
@@ -51,7 +51,7 @@ def closed_hours_stream(feed: DataFrame, checkpoint: str, path: str, delay: dt.t
             write_batch(known.where(is_closed(now)).coalesce(1), f"{path}/closed", batch_id)
             tick = spark.createDataFrame([(None, None, None, None, now)], _OPEN_SCHEMA)
             still_open = known.where(~is_closed(now)).withColumn("clock", F.lit(None).cast("timestamp"))
-            write_batch(still_open.unionByName(tick).coalesce(1), f"{path}/open", batch_id)
+            write_state(still_open.unionByName(tick).coalesce(1), f"{path}/open", batch_id)
         finally:
             counts.unpersist()
 

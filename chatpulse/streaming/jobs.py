@@ -5,7 +5,7 @@ the started ``StreamingQuery``; progress lives in ``checkpointLocation`` so a
 stopped job resumes where it left off. The transforms are the same ones the
 batch jobs use. Sinks that must see one scoring pass per record (the
 processed topic plus a debug copy, the store plus quarantine, outcome counts)
-fan out inside one ``foreachBatch`` from a landed micro-batch.
+fan out inside one ``foreachBatch``; nothing but the sinks stays on disk.
 """
 
 from __future__ import annotations
@@ -23,9 +23,9 @@ from chatpulse.operators import feeds as FD
 from chatpulse.operators import store as S
 from chatpulse.operators.lexicon import Scorer
 from chatpulse.operators.store_table import StoreTable
-from chatpulse.sources.sinks import land, write_kafka_topic
+from chatpulse.sources.sinks import write_kafka_topic
 from chatpulse.sources.tables import spread
-from chatpulse.streaming.sinks import BATCH, read_batches, write_batch
+from chatpulse.streaming.sinks import BATCH, read_batches, read_state, write_batch, write_state
 
 
 @dataclass
@@ -60,17 +60,19 @@ def scoring_stream(records: DataFrame, scorer: Scorer, checkpoint: str, processe
     """The continuous scoring job: one processed JSON record per input record, errors included.
 
     Each micro-batch is spread over the cluster's cores when it arrives in
-    fewer splits, scored once, landed, and written to the processed sink,
-    the optional debug sink and the optional running outcome counts.
+    fewer splits, scored once and written to the processed sink, with each
+    record's ``status`` and ``error``. The optional debug sink and running
+    outcome counts are made from what was written.
     ``kafka=(bootstrap_servers, topic)`` also publishes the processed records
     to a Kafka topic (at least once; needs the Kafka connector).
     """
     def fan_out(batch: DataFrame, batch_id: int) -> None:
         scored = E.enrich(spread(batch), scorer, mode)
-        out = land(scored.select("topic_partition", "topic_offset", E.processed_value().alias("value"), "status", "error"),
-                   "scored")
+        write_batch(scored.select("topic_partition", "topic_offset", E.processed_value().alias("value"), "status", "error"),
+                    processed_path, batch_id)
+        out = read_batches(batch.sparkSession, f"{processed_path}/{BATCH}={batch_id}",
+                           schema=f"{PROCESSED_SCHEMA}, status string, error string")
         rows = out.select("topic_partition", "topic_offset", "value")
-        write_batch(rows, processed_path, batch_id)
         if debug_path:
             write_batch(rows, debug_path, batch_id)
         if kafka:
@@ -89,10 +91,9 @@ def topic_to_store_stream(records: DataFrame, scorer: Scorer, checkpoint: str, s
     """Score the input topic and land typed rows by UTC event date; dead letters to quarantine."""
     def route(batch: DataFrame, batch_id: int) -> None:
         scored = E.enrich(spread(batch), scorer).withColumn("event_date", F.to_date("event_time"))
-        out = land(scored.select(*STORE_OUT, "mensaje_original"), "scored")
-        write_batch(out.where(F.col("status") != E.DEAD_LETTER).select(*STORE_OUT), store_path, batch_id, ["event_date"])
-        write_batch(out.where(F.col("status") == E.DEAD_LETTER)
-                    .select("topic_partition", "topic_offset", "error", F.col("mensaje_original").alias("value")),
+        write_batch(scored.where(F.col("status") != E.DEAD_LETTER).select(*STORE_OUT), store_path, batch_id, ["event_date"])
+        dead = E.validated(batch).where(F.col("status") == E.DEAD_LETTER)  # known without scoring
+        write_batch(dead.select("topic_partition", "topic_offset", P.dead_letter_error(F.col("value")).alias("error"), "value"),
                     quarantine_path, batch_id)
 
     writer = records.writeStream.foreachBatch(route).option("checkpointLocation", checkpoint)
@@ -116,7 +117,6 @@ def store_ingest_stream(feed: DataFrame, checkpoint: str, store_path: str, quara
                         F.when(~F.col("is_store"), quarantine_error).alias("quarantine_error"))
 
     def route(batch: DataFrame, batch_id: int) -> None:
-        batch = land(batch, "parsed")
         write_batch(batch.where("is_store").select(*S.INGEST_COLUMNS, "publish_time"), store_path, batch_id, ["event_date"])
         write_batch(batch.where(~F.col("is_store")).select(
             "topic_partition", "topic_offset", "publish_time", F.col("quarantine_error").alias("error"),
@@ -195,27 +195,26 @@ def dedup_stream(records: DataFrame, checkpoint: str, path: str, trigger: Trigge
     Of each micro-batch, the first-published record of every message that is
     still inside the watermark is a candidate, unless its message id is among
     those kept before. ``path/state`` holds these ids, each until the watermark
-    passes its event time by the delay. A batch reads the state of the one
-    before it and writes its own, so a repeated batch gives the same rows.
+    passes its event time by the delay. A repeated batch gives the same rows.
     """
     def keep_first(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        # only the batch before this one matters; its row without an id is the clock: the greatest event time so far
-        state = read_batches(spark, f"{path}/state/{BATCH}={batch_id - 1}", schema="message_id string, event_us long")
+        # the row without an id is the clock: the greatest event time so far
+        state = read_state(spark, f"{path}/state", batch_id, "message_id string, event_us long")
         clock = state.where("message_id IS NULL").agg(F.max("event_us")).first()[0]
         rows = dedup_candidates(batch)
         latest = rows.agg(F.max("event_us")).first()[0]
         inside = rows if clock is None else rows.where(F.col("event_us") >= max(clock - delay_us, -(1 << 63)))
         order = F.struct("publish_time", "topic_partition", "topic_offset", "event_us")
         first = inside.groupBy("message_id").agg(F.min(order).alias("r")).join(state, "message_id", "left_anti")
-        kept = land(first.select("r.topic_partition", "r.topic_offset", "message_id", "r.event_us"), "dedup-kept")
-        write_batch(kept.drop("event_us"), f"{path}/kept", batch_id)
+        write_batch(first.select("r.topic_partition", "r.topic_offset", "message_id", "r.event_us"), f"{path}/kept", batch_id)
+        kept = read_batches(spark, f"{path}/kept/{BATCH}={batch_id}", schema=f"{KEPT_SCHEMA}, event_us long")
         clock = max((t for t in (clock, latest) if t is not None), default=None)
         known = state.where("message_id IS NOT NULL").unionByName(kept.select("message_id", "event_us"))
         if clock is not None:
             known = known.where(F.col("event_us") >= max(clock - 2 * delay_us, -(1 << 63)))
         now = spark.createDataFrame([(None, clock)], "message_id string, event_us long")
-        write_batch(known.unionByName(now), f"{path}/state", batch_id)
+        write_state(known.unionByName(now), f"{path}/state", batch_id)
 
     writer = records.writeStream.foreachBatch(keep_first).option("checkpointLocation", checkpoint)
     return trigger.apply(writer).start()

@@ -47,6 +47,20 @@ def read_batches(spark: SparkSession, path: str, keep_batch: bool = False, schem
     return df if keep_batch else df.drop(BATCH)
 
 
+def write_state(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write what the next micro-batch needs to know, in place of the state before last.
+
+    Two states lie under ``path`` at any time: a repeated batch finds the one it read, and
+    the disk holds no older ones. ``df`` must have a row, else the old state would stay.
+    """
+    write_batch(df, path, batch_id % 2)
+
+
+def read_state(spark: SparkSession, path: str, batch_id: int, schema: str) -> DataFrame:
+    """The state that the micro-batch before ``batch_id`` wrote; no rows for the first one."""
+    return read_batches(spark, f"{path}/{BATCH}={(batch_id - 1) % 2}", schema=schema)
+
+
 def latest_per_key(spark: SparkSession, path: str, key: list[str], schema: str | StructType | None = None) -> DataFrame:
     """For update-mode aggregates: the row from the latest batch for every ``key``."""
     df = read_batches(spark, path, keep_batch=True, schema=schema)

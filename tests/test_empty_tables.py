@@ -7,7 +7,8 @@ from chatpulse.sources.tables import TOPIC_SCHEMA
 
 JOBS = [stream_jobs.chat_stream_enrich, stream_jobs.live_processing_outcomes, stream_jobs.topic_to_store_stream,
         stream_jobs.processed_store_ingest, stream_jobs.stream_store_upsert, stream_jobs.live_sentiment_timeline,
-        stream_jobs.live_engagement_timeline, stream_jobs.closed_hour_sentiment, stream_jobs.stream_dedup_messages, stage_jobs.sink_fanout,
+        stream_jobs.live_engagement_timeline, stream_jobs.closed_hour_sentiment,
+        stream_jobs.live_author_sessions, stream_jobs.stream_dedup_messages, stage_jobs.sink_fanout,
         stage_jobs.stream_recovery, stage_jobs.stream_rate_limit]
 
 

@@ -242,7 +242,7 @@ def test_dedup_over_batches_and_a_restart(spark, tmp_path):
         J.dedup_stream(topic_file_stream(spark, str(tmp_path)), ckpt, out, trigger=DONE).awaitTermination()
     kept = {(r.message_id, r.topic_offset) for r in read_batches(spark, f"{out}/kept").collect()}
     assert kept == {("a", 1), ("b", 3), ("c", 12), ("e", 22), ("c", 31), ("f", 32)}
-    last = read_batches(spark, f"{out}/state", keep_batch=True).where("batch_id = 3 AND message_id IS NOT NULL")
+    last = read_batches(spark, f"{out}/state", keep_batch=True).where("batch_id = 1 AND message_id IS NOT NULL")  # in the place of the second
     assert {r.message_id for r in last.collect()} == {"c", "e", "f"}
 
 
