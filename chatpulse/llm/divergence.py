@@ -13,12 +13,12 @@ ids.
 
 from __future__ import annotations
 
-import itertools
-from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,53 +34,59 @@ BLOCK_CELLS = 250_000
 
 #: Makes ASCII letters small and every other ASCII character a blank, so that terms can be split at blanks.
 _LETTERS = bytes(b if b > 127 else b | 32 if chr(b).isalpha() else 32 for b in range(256))
-_COUNTS = "lang string, source string, term string, level int, docs long, n long"
-
-
-def _count_batch(texts: pd.Series, group: np.ndarray, names: pd.DataFrame) -> pd.DataFrame:
-    """Document and word counts of each term and level, by the number of the document's group in ``names``."""
-    number, sizes, ids, uses = defaultdict(itertools.count().__next__), [], [], []
-    for text in texts:
-        words = Counter(text.translate(_LETTERS).split())
-        sizes.append(len(words))
-        ids.append(np.fromiter(map(number.__getitem__, words), np.int64, len(words)))
-        uses.append(np.fromiter(words.values(), np.int64, len(words)))
-    terms = sorted(number)
-    place = np.empty(len(terms), np.int64)
-    place[[number[t] for t in terms]] = np.arange(len(terms))
-    doc, term, n = np.repeat(np.arange(len(sizes)), sizes), place[np.concatenate(ids)], np.concatenate(uses)
-    order = np.lexsort((term, doc))
-    doc, term, n = doc[order], term[order], n[order]
+_COUNTS = "lang string, source string, term binary, level int, docs long, n long"
+
+
+def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """The document and the term of each word, both as numbers, and the terms in the order of their bytes."""
+    _, ends, data = texts.buffers()
+    letters = pa.py_buffer(data.to_pybytes().translate(_LETTERS) if data else b"")
+    split = pc.ascii_split_whitespace(pa.Array.from_buffers(pa.string(), len(texts), [None, ends, letters], offset=texts.offset))
+    words = split.flatten().dictionary_encode()
+    order = pc.array_sort_indices(words.dictionary).to_numpy()
+    place = np.empty(len(order), np.int64)
+    place[order] = np.arange(len(order))
+    doc = np.repeat(np.arange(len(texts)), split.value_lengths())
+    return doc, place[words.indices], words.dictionary.take(pa.array(order)).cast(pa.binary())
+
+
+def _count_batch(batch: pa.RecordBatch) -> pa.Table:
+    """Document and word counts of each language, source, term and level."""
+    doc, term, terms = _words(batch["text"])
+    pairs, n = np.unique(doc * len(terms) + term, return_counts=True)
+    doc, term = np.divmod(pairs, max(1, len(terms)))
+    real = pc.binary_length(terms).to_numpy()[term] > 0  # splitting leaves empty words at both ends of a text
+    doc, term, n = doc[real], term[real], n[real]
 
     steps, length = np.zeros(len(term), np.int64), FIRST_LEVEL
     alike = np.flatnonzero(doc[1:] == doc[:-1]) + 1  # rows that have begun like the one before so far
     while len(alike):
-        prefix = pd.factorize(np.array([t[:length] for t in terms], object))[0]
+        prefix = pc.binary_slice(terms, 0, length).dictionary_encode().indices.to_numpy()
         alike = alike[prefix[term[alike]] == prefix[term[alike - 1]]]
         steps[alike] += 1
         length *= 2
 
-    rows = pd.DataFrame({"group": group[doc], "term": term, "level": FIRST_LEVEL << steps, "n": n})
-    counts = rows.groupby(["group", "term", "level"], sort=False)["n"].agg(["size", "sum"]).reset_index()
-    text = np.array([t.decode("latin-1") for t in terms], object)
-    return pd.DataFrame({"lang": names["lang"].to_numpy()[counts["group"]], "source": names["source"].to_numpy()[counts["group"]],
-                         "term": text[counts["term"]], "level": counts["level"], "docs": counts["size"], "n": counts["sum"]})
+    names = {c: batch[c].dictionary_encode() for c in ("lang", "source")}
+    rows = pa.table({**{c: found.indices.take(pa.array(doc)) for c, found in names.items()}, "term": term, "step": steps, "n": n})
+    counts = rows.group_by(["lang", "source", "term", "step"], use_threads=False).aggregate([("n", "count"), ("n", "sum")]).combine_chunks()
+    columns = [*(found.dictionary.take(counts[c]) for c, found in names.items()), terms.take(counts["term"]),
+               pa.array((FIRST_LEVEL << counts["step"].to_numpy()).astype(np.int32)), counts["n_count"], counts["n_sum"]]
+    return pa.table(columns, ["lang", "source", "term", "level", "docs", "n"])
 
 
 def count_terms(docs: DataFrame) -> DataFrame:
     """Rows (lang, source, term, level, docs, n) for all documents; null texts and names count as empty.
 
-    A term stands for its UTF-8 bytes, one character for each, so that any prefix is a string.
+    A term is given by its UTF-8 bytes, so that prefixes can be cut anywhere.
     """
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            group, names = pd.factorize(pd.MultiIndex.from_frame(batch[["lang", "source"]]))
-            yield _count_batch(batch["text"], group, names.to_frame(index=False).set_axis(["lang", "source"], axis=1))
+            yield from _count_batch(batch).to_batches()
 
     texts = docs.select(*(F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("lang", "source")),
                         F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"))
-    return texts.mapInPandas(count, _COUNTS).groupBy("lang", "source", "term", "level").agg(F.sum("docs").alias("docs"), F.sum("n").alias("n"))
+    return texts.mapInArrow(count, _COUNTS).groupBy("lang", "source", "term", "level").agg(F.sum("docs").alias("docs"), F.sum("n").alias("n"))
 
 
 def frequent_terms(counts: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
@@ -88,7 +94,7 @@ def frequent_terms(counts: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
     longest = counts.agg(F.max(F.length("term"))).first()[0] or 0
     level, rows = FIRST_LEVEL, counts
     while True:
-        prefix = F.left("term", F.lit(level)).alias("prefix")
+        prefix = F.substring("term", 1, level).alias("prefix")
         found = rows.where(F.col("level") <= level).groupBy("lang", prefix).agg(F.sum("docs").alias("docs"))
         kept = land(found.where(F.col("docs") >= min_docs).select("lang", "prefix"), "term-prefixes")
         if level >= longest:
@@ -142,7 +148,7 @@ def source_divergence(docs: DataFrame, min_docs: int = MIN_DOCS, top: int = TOP_
     shares = used.join(sources, ["lang", "source"]).withColumn("share", _share(F.col("n"), F.col("total"), F.col("terms")))
     usual = sources.withColumn("share", F.when(F.col("terms") > 0, _share(F.lit(0), F.col("total"), F.col("terms"))).otherwise(0))
     cells = shares.select("lang", "source", "term", "share", F.pmod(F.xxhash64("term"), "blocks").alias("block")).union(
-        usual.select("lang", "source", F.lit(None).cast("string"), "share", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))))
+        usual.select("lang", "source", F.lit(None).cast("binary"), "share", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))))
     pairs = (cells.groupBy("lang", "block").applyInPandas(_compare, "lang string, source string, item string, value long")
              .groupBy("lang", "source", "item").agg(F.sum("value").alias("value")))
 
@@ -150,9 +156,8 @@ def source_divergence(docs: DataFrame, min_docs: int = MIN_DOCS, top: int = TOP_
     all_words = totals.groupBy("lang").agg(F.sum("total").alias("all_words"))
     typical = shares.join(overall, ["lang", "term"]).join(all_words, "lang").withColumn(
         "value", F.col("share") - _share(F.col("all_n"), F.col("all_words"), F.col("terms"))).where("value > 0")
-    text = F.decode(F.encode("term", "ISO-8859-1"), "UTF-8")
     rank = F.row_number().over(Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item"))
     parts = [pairs.withColumn("rank", rank).withColumn("part", F.lit("pair")),
-             typical.withColumn("item", text).withColumn("rank", rank).where(F.col("rank") <= top).withColumn("part", F.lit("term"))]
+             typical.withColumn("item", F.col("term").cast("string")).withColumn("rank", rank).where(F.col("rank") <= top).withColumn("part", F.lit("term"))]
     columns = ["lang", "source", "part", "item", "value", "rank"]
     return parts[0].select(columns).union(parts[1].select(columns))
