@@ -107,7 +107,11 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
         return pd.Series([test(a, b) for a, b in zip(left, right)], dtype=bool)
 
-    found = (land(pairs, "minhash-pairs").join(sets.select(F.col("row").alias("a"), F.col("hashes").alias("left")), "a")
+    pairs = land(pairs, "minhash-pairs")
+    # hashes are most of the data: only those of sets in a pair move
+    paired = land(pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct(), "minhash-paired")
+    sets = sets.select("row", "hashes").join(paired, "row", "left_semi")
+    found = (pairs.join(sets.select(F.col("row").alias("a"), F.col("hashes").alias("left")), "a")
              .join(sets.select(F.col("row").alias("b"), F.col("hashes").alias("right")), "b"))
     return land(found.where(similar("left", "right")).select(F.col("a").alias("src"), F.col("b").alias("dst")), "minhash-links")
 
@@ -159,23 +163,24 @@ def _missed_pairs(rare: DataFrame, percent: int) -> DataFrame:
     return found[0].union(found[1]).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def similar_sets(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
+def similar_sets(sets: DataFrame, hashes: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Links (src, dst) between the ``row`` of sets, which join all that are similar, directly or through others.
 
-    ``sets`` has one row per different set, with the fields of :func:`set_column`.
+    ``sets`` has ``row``, ``n`` and ``buckets`` of each different set; ``hashes`` has ``row``, ``n`` and
+    ``hashes`` of these and maybe of others (see :func:`set_column`).
     """
     members = sets.select(F.col("row").alias("node"), "n", F.explode("buckets").alias("bucket"))
     centres = members.groupBy("bucket").agg(F.min(F.struct("node", "n")).alias("centre"), F.count(F.lit(1)).alias("members"))
     stars = land(members.join(centres.where("members > 1"), "bucket").drop("members"), "minhash-stars")
     sizes = 100 * F.least("n", "centre.n") >= percent * F.greatest("n", "centre.n")
     pairs = stars.where(sizes & (F.col("node") != F.col("centre.node")))
-    links = _confirmed(pairs.select(F.col("centre.node").alias("a"), F.col("node").alias("b")).distinct(), sets, percent)
+    links = _confirmed(pairs.select(F.col("centre.node").alias("a"), F.col("node").alias("b")).distinct(), hashes, percent)
     parts = connected_components(links)
     stars = stars.join(parts, F.col("node") == F.col("id"), "left").select("bucket", "node", F.coalesce("component", "node").alias("part"))
     stars = land(stars, "minhash-parts")
     split = stars.groupBy("bucket").agg(F.min("part").alias("x"), F.max("part").alias("y")).where("x != y").select("bucket")
-    apart = stars.join(split, "bucket", "left_semi").select("node", "part").distinct()
-    return links.union(_confirmed(_missed_pairs(_rare_shingles(apart, sets, percent), percent), sets, percent))
+    apart = land(stars.join(split, "bucket", "left_semi").select("node", "part").distinct(), "minhash-apart")
+    return links.union(_confirmed(_missed_pairs(_rare_shingles(apart, hashes, percent), percent), hashes, percent))
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle_words: int = SHINGLE_WORDS,
@@ -196,8 +201,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
     # equal sets are one node, named by the first of their rows
     first = F.min(F.struct(F.col("key").isNull().alias("last"), F.col("key"), F.col("row")))
     nodes = land(rows.where("n > 0").groupBy("digest").agg(first.alias("least")).withColumn("node", F.col("least.row")), "minhash-nodes")
-    sets = rows.join(nodes.select(F.col("node").alias("row")), "row", "left_semi")
-    parts = connected_components(similar_sets(sets, percent))
+    sets = rows.select("row", "n", "buckets").join(nodes.select(F.col("node").alias("row")), "row", "left_semi")
+    parts = connected_components(similar_sets(sets, rows, percent))
     named = nodes.join(parts, F.col("node") == F.col("id"), "left").select("digest", "least", F.coalesce("component", "node").alias("part"))
     heads = named.groupBy("part").agg(F.min("least").alias("head"))
     labels = land(named.join(heads, "part").select("digest", "head"), "minhash-labels")
