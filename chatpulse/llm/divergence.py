@@ -91,6 +91,7 @@ def count_terms(docs: DataFrame) -> DataFrame:
 
 def frequent_terms(counts: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
     """Rows (lang, term) for the terms in at least ``min_docs`` documents of a language."""
+    counts = land(counts.groupBy("lang", "term", "level").agg(F.sum("docs").alias("docs")), "term-documents")  # each level reads it again
     longest = counts.agg(F.max(F.length("term"))).first()[0] or 0
     level, rows = FIRST_LEVEL, counts
     while True:
