@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatpulse.operators.graph import connected_components
+from chatpulse.session import arrow_batches
 from chatpulse.sources.sinks import land
 
 SHINGLE_WORDS = 5
@@ -31,6 +32,7 @@ ROWS = 6
 BINS = 32 * ROWS
 
 _HASH_BYTES = 6  # of each shingle's hash: enough to tell the shingles of two documents apart
+_BATCH = "2m"  # of texts or hashes that a Python function gets at once
 _SET = "n long, digest binary, buckets array<long>, hashes binary"
 
 
@@ -95,6 +97,12 @@ def _unpacked(packed: bytes) -> np.ndarray:
     return wide.view(np.int64)[:, 0]
 
 
+def _land_computed(df: DataFrame, job: str) -> DataFrame:
+    """Land ``df``, whose Python functions take whole texts or sets."""
+    with arrow_batches(df.sparkSession, _BATCH):
+        return land(df, job)
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose full sets are similar enough, as links (src, dst)."""
 
@@ -113,7 +121,8 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     sets = sets.select("row", "hashes").join(paired, "row", "left_semi")
     found = (pairs.join(sets.select(F.col("row").alias("a"), F.col("hashes").alias("left")), "a")
              .join(sets.select(F.col("row").alias("b"), F.col("hashes").alias("right")), "b"))
-    return land(found.where(similar("left", "right")).select(F.col("a").alias("src"), F.col("b").alias("dst")), "minhash-links")
+    links = found.where(similar("left", "right")).select(F.col("a").alias("src"), F.col("b").alias("dst"))
+    return _land_computed(links, "minhash-links")
 
 
 def _rare_shingles(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -126,7 +135,7 @@ def _rare_shingles(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame
     def numbers(hashes: pd.Series) -> pd.Series:
         return hashes.map(_unpacked)
 
-    shingles = land(nodes.join(sets.select(F.col("row").alias("node"), "n", "hashes"), "node").select(
+    shingles = _land_computed(nodes.join(sets.select(F.col("row").alias("node"), "n", "hashes"), "node").select(
         "node", "part", "n", F.explode(numbers("hashes")).alias("shingle")), "minhash-shingles")
     counted = shingles.join(shingles.groupBy("shingle").agg(F.count(F.lit(1)).alias("sets")), "shingle")
     place = F.row_number().over(Window.partitionBy("node").orderBy("sets", "shingle")) - 1
@@ -196,8 +205,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
     empty table gives no rows.
     """
     columns = [F.col(f"`{c}`") for c in carry or [key]]
-    rows = land(docs.select(F.struct(*columns).alias("doc"), F.col(f"`{key}`").alias("key"), set_column(F.col(f"`{text}`"), shingle_words)
-                            .alias("set"), F.monotonically_increasing_id().alias("row")).select("doc", "key", "row", "set.*"), "minhash-rows")
+    rows = docs.select(F.struct(*columns).alias("doc"), F.col(f"`{key}`").alias("key"), F.monotonically_increasing_id().alias("row"),
+                       set_column(F.col(f"`{text}`"), shingle_words).alias("set"))
+    rows = _land_computed(rows.select("doc", "key", "row", "set.*"), "minhash-rows")
     # equal sets are one node, named by the first of their rows
     first = F.min(F.struct(F.col("key").isNull().alias("last"), F.col("key"), F.col("row")))
     nodes = land(rows.where("n > 0").groupBy("digest").agg(first.alias("least")).withColumn("node", F.col("least.row")), "minhash-nodes")

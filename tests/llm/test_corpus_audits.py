@@ -2,6 +2,7 @@
 
 import random
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -51,6 +52,26 @@ def test_sets_that_no_star_joins_are_still_compared(spark):
     assert {(a, b) for a, b in similar if own[a] != own[b]} <= got
 
 
+def test_sets_reach_python_in_small_batches(spark, monkeypatch):
+    name, used = "spark.sql.execution.arrow.maxBytesPerBatch", {}
+    before, land = spark.conf.get(name), minhash.land
+
+    @F.pandas_udf("long")
+    def together(texts: pd.Series) -> pd.Series:
+        return pd.Series([len(texts)] * len(texts))
+
+    def seen(df, job):
+        batches = spark.range(4000, numPartitions=1).select(together(F.repeat(F.lit("x"), 2000)).alias("n"))
+        used[job] = batches.agg(F.max("n")).first().n
+        return land(df, job)
+
+    monkeypatch.setattr(minhash, "land", seen)
+    docs = _families()
+    minhash.near_duplicates(spark.createDataFrame(list(docs.items()), "doc_id long, text string")).collect()
+    assert all(used[job] < 2000 for job in ("minhash-rows", "minhash-links", "minhash-shingles"))  # under 4 MB
+    assert spark.conf.get(name) == before
+
+
 def test_repeated_rows_without_keys_keep_one(spark):
     rows = spark.createDataFrame([(None, "a b c d e f"), (None, "a b c d e f"), (None, None)], "doc_id long, text string")
     got = minhash.near_duplicates(rows).collect()
