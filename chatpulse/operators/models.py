@@ -168,9 +168,8 @@ def remote_udf(url: str, timeout: float = 5.0, session_factory: Callable | None
     @F.pandas_udf(REPLY_TYPE)
     def call(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         if session_factory is None:
-            import requests
-            session = requests.Session()
-            session.headers.update({"Content-Type": "application/json"})
+            from chatpulse.operators.endpoint import EndpointSession
+            session = EndpointSession(url)
         else:
             session = session_factory()
         try:

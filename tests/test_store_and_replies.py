@@ -1,11 +1,14 @@
+import io
 import json
 import os
 import sys
 
 import pytest
+import urllib3
 from pyspark.sql import functions as F
 
 from chatpulse.operators import store as S
+from chatpulse.operators.endpoint import EndpointSession
 from chatpulse.plans import model_jobs, scoring_jobs, store_jobs
 
 import topic_rules as ref
@@ -147,6 +150,44 @@ def test_remote_endpoint_fallbacks(spark, tmp_path):
     assert out["lento"].status == "degraded" and out["lento"].error.startswith("Error de conexión: ")
 
 
+def test_endpoint_session_looks_up_its_surroundings_once(monkeypatch):
+    import requests
+    calls, lookup = [], requests.sessions.get_environ_proxies
+    monkeypatch.setattr(requests.sessions, "get_environ_proxies", lambda *a, **k: calls.append(a) or lookup(*a, **k))
+    url, failed = "http://localhost:1/analyze", []  # nothing listens on this port
+    with EndpointSession(url) as session, requests.Session() as plain:
+        for text in ("uno", "dos", "tres"):
+            with pytest.raises(requests.ConnectionError) as error:
+                session.post(url, data=text, timeout=5.0)
+            failed.append(str(error.value))
+        assert len(calls) == 1
+        with pytest.raises(requests.ConnectionError) as error:
+            plain.post(url, data="uno", timeout=5.0)
+    assert set(failed) == {str(error.value)}
+    with EndpointSession("localhost/analyze") as session, pytest.raises(requests.exceptions.MissingSchema):
+        session.post("localhost/analyze", data="uno", timeout=5.0)  # fails for each text, not for the whole task
+
+
+def test_endpoint_session_sends_each_body_and_its_cookies():
+    import requests
+    sent = []
+
+    class Echo(requests.adapters.HTTPAdapter):
+        def send(self, request, **kwargs):
+            sent.append(dict(request.headers))
+            return self.build_response(request, urllib3.HTTPResponse(io.BytesIO(request.body), status=200, preload_content=False))
+
+    url = "http://endpoint.test/analyze"
+    with EndpointSession(url) as session:
+        session.mount(url, Echo())
+        assert session.post(url, data="uno", timeout=5.0).content == b"uno"
+        session.cookies.set("node", "7")  # made up, as if a reply had set it
+        assert session.post(url, data="año", timeout=5.0).content == "año".encode()
+    assert [h["Content-Length"] for h in sent] == ["3", "4"]
+    assert {h["Content-Type"] for h in sent} == {"application/json"}
+    assert [h.get("Cookie") for h in sent] == [None, "node=7"]
+
+
 def test_merge_with_a_hot_message_id(spark):
     import datetime as dt
     import random
