@@ -62,7 +62,7 @@ def test_sets_reach_python_in_small_batches(spark, monkeypatch):
 
     def seen(df, job):
         batches = spark.range(4000, numPartitions=1).select(together(F.repeat(F.lit("x"), 2000)).alias("n"))
-        used[job] = batches.agg(F.max("n")).first().n
+        used[job] = batches.agg(F.max("n")).first()[0]
         return land(df, job)
 
     monkeypatch.setattr(minhash, "land", seen)
