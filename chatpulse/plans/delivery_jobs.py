Gap repair: read both topics' contents in one pass

Symptom: processed_gap_repair wrote the contents of all records to disk and read those of the inputs twice, once to count them and once to pick the missing ones.
Evidence: over 0.09 GB of topics it read 4,051,930 rows, shuffled 195 MB and took 0.21 GB of disk; counting and picking alone read 1.7 million rows.
Fix: inputs are numbered from the last one of each content, so the number of outputs alone tells which are missing; contents go straight into that step and are no longer written first.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 718 -> 644 s, shuffle 1.18 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 3.04 -> 1.77 GB, longest task 27 -> 23 s, peak JVM execution memory of a task 235 -> 218 MB; at 6 GB of input CPU 3018 -> 2509 s, shuffle 11.92 -> 9.48 GB, spill 0.00 -> 0.00 GB, read 18.34 -> 10.70 GB, longest task 41 -> 28 s, peak JVM execution memory of a task 189 -> 189 MB; with hot keys, at 1 GB of input CPU 657 -> 572 s, shuffle 1.18 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 3.04 -> 1.77 GB, longest task 23 -> 21 s, peak JVM execution memory of a task 235 -> 218 MB.

@@ -26,17 +26,23 @@ REPAIRS_DIR_CONF = "spark.chatpulse.repairs.dir"
 
 
 def _contents(spark: SparkSession, base: str, *more: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Content of each input and each output record, parsed once; ``more`` adds processed records."""
+    """Content of each input and each output record; ``more`` adds processed records."""
     inputs = D.input_content(read_topic(spark, base).select(*D.POSITION, "publish_time", "value")).drop("value")
     outputs = read_topic(spark, base, "processed_topic")
     for rows in more:
         outputs = outputs.unionByName(rows.select(*outputs.columns))
-    return land(inputs, "input-contents"), land(D.output_content(outputs), "output-contents")
+    return inputs, D.output_content(outputs)
+
+
+def _landed_contents(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
+    """The same for jobs that read contents several times, so that records are parsed once."""
+    inputs, outputs = _contents(spark, base)
+    return land(inputs, "input-contents"), land(outputs, "output-contents")
 
 
 def processed_reconciliation(spark: SparkSession, base: str) -> DataFrame:
     """For each input record, whether the processed topic holds exactly one output for it."""
-    inputs, outputs = _contents(start(spark), base)
+    inputs, outputs = _landed_contents(start(spark), base)
     counted = inputs.join(D.delivery_counts(inputs, outputs), "content")
     delivery = (F.when(F.col("outputs") < F.col("inputs"), "missing").when(F.col("outputs") > F.col("inputs"), "duplicated")
                 .otherwise("single"))
@@ -76,7 +82,7 @@ def missing_output_alarm(spark: SparkSession, base: str) -> DataFrame:
 
 def scoring_lag_timeline(spark: SparkSession, base: str) -> DataFrame:
     """Per hour, how long input records wait for their output in the processed topic."""
-    inputs, outputs = _contents(start(spark), base)
+    inputs, outputs = _landed_contents(start(spark), base)
     delays = land(D.first_output_delays(inputs, outputs).withColumn("hour", F.date_trunc("hour", "publish_time")), "delays")
     hours = inputs.groupBy(F.date_trunc("hour", "publish_time").alias("hour")).agg(F.count(F.lit(1)).alias("records"))
     timed = delays.groupBy("hour").agg(F.count(F.lit(1)).alias("timed"))

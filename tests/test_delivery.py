@@ -37,6 +37,27 @@ def test_outputs_find_their_inputs_by_content(spark):
     assert delays == {1: 2_000_000, 2: 4_000_000, 3: 3_000_000, 4: 1_000_000, 5: 0, 6: 2_000_000}
 
 
+def test_missing_records_come_from_one_pass_over_each_side(spark, capsys):
+    inputs, outputs = D.input_content(_records(spark, INPUTS)), D.output_content(_records(spark, OUTPUTS))
+    D.missing_inputs(inputs, outputs).explain()
+    assert capsys.readouterr().out.count("Scan ExistingRDD") == 2
+
+
+def test_first_records_of_a_content_are_the_missing_ones(spark):
+    # made-up records: (content, second of publishing or none, offset); one comes twice, one was never published
+    rows = [("a", 3, 1), ("a", 3, 1), ("a", 1, 2), ("a", None, 3), ("b", 5, 4), ("b", 5, None), ("c", 1, 6)]
+    inputs = spark.createDataFrame([(c, None if s is None else START + dt.timedelta(seconds=s), 0, o) for c, s, o in rows],
+                                   "content string, publish_time timestamp, topic_partition int, topic_offset long")
+
+    def missing(*contents):
+        outputs = spark.createDataFrame([(c,) for c in contents], "content string")
+        return sorted((r.topic_offset or 0 for r in D.missing_inputs(inputs, outputs).collect()))
+
+    assert missing() == [0, 1, 1, 2, 3, 4, 6]
+    assert missing("a", "b", "c", "c", "other") == [0, 1, 2, 3]
+    assert missing("a", "a", "a", "b", "b", "b") == [3, 6]
+
+
 def test_repair_leaves_no_gap(spark, sf001, tmp_path):
     audit = delivery_jobs.processed_reconciliation(spark, sf001).toPandas()
     short = audit[audit.delivery == "missing"].groupby(["inputs", "outputs"]).size()
