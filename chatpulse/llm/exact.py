Exact duplicates: shuffle only texts that have copies

Symptom: op7_exact_duplicates shuffled more than it read, since every document's text moved once to be compared with its copies.
Evidence: over 0.51 GB of documents it shuffled 608 MB, 512 of them texts, though only 32,468 of 256,410 documents have a copy.
Fix: the comparison's join now uses Spark's Bloom filter of the repeated digests, so other texts are dropped where they are read. The filter is sized by their number and takes 8 MB at most; nothing is broadcast. Digests are also marked as never null, which saves hashing each text again for a null check.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 431 -> 325 s, shuffle 0.73 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 1.84 -> 1.85 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 169 -> 101 MB; at 6 GB of input CPU 1857 -> 1526 s, shuffle 7.69 -> 2.04 GB, spill 0.00 -> 0.00 GB, read 18.40 -> 18.43 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 169 -> 273 MB; with hot keys, at 0.6 GB of input CPU 251 -> 272 s, shuffle 0.24 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 136 -> 102 MB.

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatpulse.llm.text import BLANKS
-from chatpulse.session import run_folder
+from chatpulse.session import filtered_joins, run_folder
 from chatpulse.sources.sinks import land
 from chatpulse.sources.streams import table_stream
 from chatpulse.sources.tables import read_table
@@ -55,10 +55,16 @@ def keep_state(stream: DataFrame, path: str, key: str = "doc_id", text: str = "t
 
 
 def differing_texts(docs: DataFrame, hits: DataFrame, text: str = "text", digest=sha256) -> DataFrame:
-    """The digests among ``hits`` whose documents don't all have the same normalised text, byte by byte."""
-    texts = docs.select(normalised(F.col(text)).alias("whole")).withColumn("digest", digest(F.col("whole")))
-    # "hit" is another column than the join's key: texts combine before they are shuffled again
-    groups = hits.select(F.col("digest").alias("of"), F.monotonically_increasing_id().alias("hit"))
+    """The digests among ``hits`` whose documents don't all have the same normalised text, byte by byte.
+
+    Planned under :func:`filtered_joins`, it moves hardly any text but those of hits.
+    """
+    # a digest is never null; if the planner knows, it needs no filter that hashes each text once more
+    texts = docs.select(normalised(F.col(text)).alias("whole")).withColumn(
+        "digest", F.coalesce(digest(F.col("whole")), F.lit("")))
+    # "hit" is another column than the join's key: texts combine before they are shuffled again.
+    # All hits have n > 1; saying so lets the planner filter texts by them
+    groups = hits.where("n > 1").select(F.col("digest").alias("of"), F.monotonically_increasing_id().alias("hit"))
     same = texts.join(groups.hint("merge"), F.col("digest") == F.col("of"))  # one plan, however few the hits
     ends = same.groupBy("hit").agg(F.min("whole").alias("least"), F.max("whole").alias("most"), F.first("of").alias("digest"))
     return ends.where("least != most").select("digest")
@@ -77,8 +83,9 @@ def exact_duplicates(spark: SparkSession, base: str, name: str = "documents", ke
     state = keep_state(table_stream(spark, base, name), run_folder(spark, "exact"), key, text, digest)
     hits = land(state.where("n > 1"), "exact-hits")
     docs = read_table(spark, base, name)
-    if not differing_texts(docs, hits, text, digest).isEmpty():
-        raise ValueError("different texts share a digest; use a stronger one")
+    with filtered_joins(spark, hits.count()):
+        if not differing_texts(docs, hits, text, digest).isEmpty():
+            raise ValueError("different texts share a digest; use a stronger one")
     known = hits.select(F.col("digest").alias("of"), "n", "least")
     rows = _fingerprints(docs, key, text, digest).join(known, F.col("digest") == F.col("of"), "left")
     return rows.select("key", F.when(F.col("n").isNull(), F.col("key")).otherwise(F.col("least.key")).alias("keep_key"),

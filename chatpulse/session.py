@@ -46,6 +46,31 @@ def arrow_batches(spark: SparkSession, size: str) -> Iterator[None]:
         spark.conf.set(name, before)
 
 
+@contextmanager
+def filtered_joins(spark: SparkSession, keys: int) -> Iterator[None]:
+    """Joins planned inside this block drop rows that match nothing before they shuffle them.
+
+    Where one side of a join has a filter of its own, Spark can make a Bloom filter of that
+    side's keys for the other one. By default it does so only for the largest scans. The filter
+    takes 10 bits for each of ``keys`` expected keys, and 8 MB at most. Beyond that more
+    rows pass it; the join's result is always the same. No side is broadcast, whatever its size.
+    """
+    name = "spark.sql.optimizer.runtime.bloomFilter"
+    keys = max(keys, 1)
+    wanted = {f"{name}.enabled": "true", f"{name}.applicationSideScanSizeThreshold": "0",
+              f"{name}.creationSideThreshold": str(2 ** 62), f"{name}.expectedNumItems": str(keys),
+              f"{name}.maxNumItems": str(keys), f"{name}.numBits": str(10 * keys), f"{name}.maxNumBits": str(2 ** 26),
+              "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {key: spark.conf.get(key) for key in wanted}
+    try:
+        for key, value in wanted.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def build_session(master: str = "local[*]", app: str = "chatpulse", shuffle_partitions: int = 8,
                   extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session for command-line runs and tests."""

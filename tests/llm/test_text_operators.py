@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from . import brute_force as plain
 from chatpulse.llm import decontaminate, exact, repeats, simhash
+from chatpulse.session import filtered_joins
+from chatpulse.sources.sinks import land
 
 VOCABULARY = "uno Dos tres cuatro ÇA cinco seis 7 ocho-nueve diez once doce".split()
 
@@ -173,3 +175,15 @@ def test_different_texts_with_one_digest_stop_the_job(spark, tmp_path):
     spark.createDataFrame([(1, "ab"), (2, "cd")], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
     with pytest.raises(ValueError):
         exact.exact_duplicates(spark, str(tmp_path), digest=lambda text: F.length(text).cast("string"))
+
+
+def test_only_texts_with_copies_move_to_be_compared(spark, documents, capsys):
+    digests = documents.select(exact.sha256(exact.normalised(F.col("text"))).alias("digest"))
+    hits = land(digests.groupBy("digest").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "hits")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    with filtered_joins(spark, hits.count()):
+        differing = exact.differing_texts(documents, hits)
+        differing.explain()
+        assert differing.isEmpty()
+    assert "might_contain" in capsys.readouterr().out  # a filter below the shuffle of the texts
+    assert spark.conf.get("spark.sql.autoBroadcastJoinThreshold") == before
