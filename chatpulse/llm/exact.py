Exact duplicates: pick repeated digests before they are shuffled

Symptom: op7_exact_duplicates shuffled the stored row of every digest to find its latest count, and then kept only those counted more than once.
Evidence: over 0.51 GB of documents this step shuffled 21 of 162 MB, for 236,076 digests of which about 12,000 are repeated.
Fix: a count never falls, so rows with a count of one are left out while the stored rows are read.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 431 -> 325 s, shuffle 0.73 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 1.84 -> 1.85 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 169 -> 101 MB; at 6 GB of input CPU 1857 -> 1526 s, shuffle 7.69 -> 2.04 GB, spill 0.00 -> 0.00 GB, read 18.40 -> 18.43 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 169 -> 273 MB; with hot keys, at 0.6 GB of input CPU 251 -> 272 s, shuffle 0.24 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 136 -> 102 MB.

@@ -37,10 +37,11 @@ def _fingerprints(docs: DataFrame, key: str, text: str, digest) -> DataFrame:
     return docs.select(F.col(key).alias("key"), digest(normalised(F.col(text))).alias("digest"), rank.alias("rank"))
 
 
-def keep_state(stream: DataFrame, path: str, key: str = "doc_id", text: str = "text", digest=sha256) -> DataFrame:
-    """Run the stream over all that has arrived, and return rows (digest, n, least).
+def keep_state(stream: DataFrame, path: str, key: str = "doc_id", text: str = "text", digest=sha256,
+               least_n: int = 1) -> DataFrame:
+    """Run the stream over all that has arrived, and return rows (digest, n, least) with ``n`` of ``least_n`` or more.
 
-    ``path`` holds the stream's progress and state. Called again with the same
+    ``path`` holds the stream's progress and state, of all digests. Called again with the same
     ``path``, it reads only new files and adds them to what it knows.
     """
     spark = stream.sparkSession
@@ -51,7 +52,7 @@ def keep_state(stream: DataFrame, path: str, key: str = "doc_id", text: str = "t
                  .foreachBatch(lambda batch, n: write_batch(batch, f"{path}/digests", n))
                  .trigger(availableNow=True).start())
         query.awaitTermination()
-    return latest_per_key(spark, f"{path}/digests", ["digest"], seen.schema)
+    return latest_per_key(spark, f"{path}/digests", ["digest"], seen.schema, f"n >= {least_n}")
 
 
 def differing_texts(docs: DataFrame, hits: DataFrame, text: str = "text", digest=sha256) -> DataFrame:
@@ -80,8 +81,8 @@ def exact_duplicates(spark: SparkSession, base: str, name: str = "documents", ke
     ``kept`` even among repeated rows. An empty table gives no rows. Should different texts ever share a
     digest, the job stops rather than drop one of them.
     """
-    state = keep_state(table_stream(spark, base, name), run_folder(spark, "exact"), key, text, digest)
-    hits = land(state.where("n > 1"), "exact-hits")
+    repeated = keep_state(table_stream(spark, base, name), run_folder(spark, "exact"), key, text, digest, least_n=2)
+    hits = land(repeated, "exact-hits")
     docs = read_table(spark, base, name)
     with filtered_joins(spark, hits.count()):
         if not differing_texts(docs, hits, text, digest).isEmpty():

@@ -61,9 +61,14 @@ def read_state(spark: SparkSession, path: str, batch_id: int, schema: str) -> Da
     return read_batches(spark, f"{path}/{BATCH}={(batch_id - 1) % 2}", schema=schema)
 
 
-def latest_per_key(spark: SparkSession, path: str, key: list[str], schema: str | StructType | None = None) -> DataFrame:
-    """For update-mode aggregates: the row from the latest batch for every ``key``."""
-    df = read_batches(spark, path, keep_batch=True, schema=schema)
+def latest_per_key(spark: SparkSession, path: str, key: list[str], schema: str | StructType | None = None,
+                   where: str = "true") -> DataFrame:
+    """For update-mode aggregates: the row from the latest batch for every ``key``.
+
+    ``where`` leaves out rows before they are shuffled. It must be a condition that a key keeps
+    meeting once it has met it, such as a least count.
+    """
+    df = read_batches(spark, path, keep_batch=True, schema=schema).where(where)
     others = [c for c in df.columns if c not in key and c != BATCH]
     latest = df.groupBy(*key).agg(F.max_by(F.struct(*others), F.col(BATCH)).alias("_r"))
     return latest.select(*key, *[F.col(f"_r.{c}").alias(c) for c in others])

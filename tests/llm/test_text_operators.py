@@ -157,6 +157,10 @@ def test_exact_state_lasts_between_runs(spark, tmp_path):
     later.coalesce(1).write.mode("append").parquet(f"{tmp_path}/documents.parquet")
     state = exact.keep_state(table_stream(spark, str(tmp_path), "documents"), f"{tmp_path}/state").collect()
     assert {(r.n, r.least.key) for r in state} == {(3, 7), (1, 6)}
+    last = spark.createDataFrame([(1, "a b"), (8, "d")], rows.schema)
+    last.coalesce(1).write.mode("append").parquet(f"{tmp_path}/documents.parquet")
+    repeated = exact.keep_state(table_stream(spark, str(tmp_path), "documents"), f"{tmp_path}/state", least_n=2)
+    assert [(r.n, r.least.key) for r in repeated.collect()] == [(4, 7)]
 
 
 def test_exact_keeps_one_of_repeated_rows(spark, tmp_path):
