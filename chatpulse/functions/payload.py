JSON records: parse each text twice instead of three times

Symptom: every job that reads topic records, processed_gap_repair among them, spent much of its time in JSON parsing.
Evidence: a text is tried in two places to find trailing text, and the plan parsed the second form once to see whether it is valid and again to read it. Parsing 642,638 records on four cores took 4.1 and 4.0 s.
Fix: the second form is only read; the value is null where it is not valid, as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 718 -> 644 s, shuffle 1.18 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 3.04 -> 1.77 GB, longest task 27 -> 23 s, peak JVM execution memory of a task 235 -> 218 MB; at 6 GB of input CPU 3018 -> 2509 s, shuffle 11.92 -> 9.48 GB, spill 0.00 -> 0.00 GB, read 18.34 -> 10.70 GB, longest task 41 -> 28 s, peak JVM execution memory of a task 189 -> 189 MB; with hot keys, at 1 GB of input CPU 657 -> 572 s, shuffle 1.18 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 3.04 -> 1.77 GB, longest task 23 -> 21 s, peak JVM execution memory of a task 235 -> 218 MB.

@@ -58,7 +58,8 @@ def strict_json(value: Column) -> Column:
     """VARIANT of ``value`` when it is exactly one JSON text, else null."""
     as_array = F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
     as_field = F.try_parse_json(F.concat(F.lit('{"v":'), value, F.lit("}")))
-    return F.when(as_array.isNotNull() & as_field.isNotNull(), F.variant_get(as_field, "$.v", "variant"))
+    # null where as_field is: to ask for that first would parse the text a third time
+    return F.when(as_array.isNotNull(), F.variant_get(as_field, "$.v", "variant"))
 
 
 def with_parsed(df: DataFrame, value: str = "value") -> DataFrame:

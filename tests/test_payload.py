@@ -122,3 +122,12 @@ def test_error_class():
                                 (None,)], "e string")
     got = [r[0] for r in df.select(P.error_class(F.col("e"))).collect()]
     assert got == ["Error:", "Error de conexión:", "HTTP error: 500", None]
+
+
+def test_each_text_is_parsed_twice_at_most(spark, capsys):
+    # made-up texts: the second and third are valid in only one of the two places they are tried in
+    rows = spark.createDataFrame([("[1]",), ("1,2",), ('1,"w":2',), (None,), ("",)], "value string")
+    parsed = P.with_parsed(rows)
+    assert [r[0] for r in parsed.select(F.to_json("payload")).collect()] == ["[1]", None, None, None, None]
+    parsed.explain()
+    assert capsys.readouterr().out.count("parseJson(") == 2
